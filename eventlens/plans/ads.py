@@ -88,3 +88,52 @@ def watermark_ascending(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("max_seen").alias("max_seen_s"),
         (F.col("max_seen") - F.col("epoch_s")).alias("behind_s"),
     )
+
+
+# Reference SQL (DuckDB dialect; needs ``file_row_number`` for stored order):
+# every valid click with its position in its (user, ad, UTC+8 day) group.
+_RANKED_CLICKS_CTE = """
+WITH c AS (
+  SELECT *, CAST(make_timestamp((epoch_s + 28800) * 1000000) AS DATE) AS day
+  FROM ad_clicks
+  WHERE user_id IS NOT NULL AND advert_id IS NOT NULL AND epoch_s IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, advert_id, day ORDER BY epoch_s, file_row_number) AS k
+  FROM c
+)
+"""
+
+# Reference SQL: clicks that pass the daily cap.
+CLICK_CAP_FILTER_SQL = _RANKED_CLICKS_CTE + """
+SELECT user_id, advert_id, province, city, epoch_s, make_timestamp(epoch_s * 1000000) AS ts
+FROM r WHERE k <= 100
+"""
+
+# Reference SQL: every click tagged passed, blacklisted or dropped.
+SPLIT_OUTPUTS_SQL = _RANKED_CLICKS_CTE + """
+SELECT user_id, advert_id, day, epoch_s,
+       CASE WHEN k <= 100 THEN 'passed' WHEN k = 101 THEN 'blacklisted' ELSE 'dropped' END AS tag
+FROM r
+"""
+
+# Reference SQL: passed clicks per province and 1-hour window sliding by 5 s.
+AD_CLICK_PROVINCE_SQL = _RANKED_CLICKS_CTE + """
+, w AS (
+  SELECT province, unnest(range(epoch_s - epoch_s % 5 + 5, epoch_s - epoch_s % 5 + 3605, 5)) AS e
+  FROM r WHERE k <= 100 AND province IS NOT NULL
+)
+SELECT province, make_timestamp((e - 3600) * 1000000) AS window_start,
+       make_timestamp(e * 1000000) AS window_end, count(*) AS count
+FROM w GROUP BY province, e
+"""
+
+# Reference SQL: clicks stamped below the largest earlier stored click time.
+WATERMARK_ASCENDING_SQL = """
+WITH s AS (
+  SELECT user_id, advert_id, epoch_s,
+         max(epoch_s) OVER (ORDER BY file_row_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM ad_clicks WHERE epoch_s IS NOT NULL
+)
+SELECT user_id, advert_id, epoch_s, m AS max_seen_s, m - epoch_s AS behind_s
+FROM s WHERE epoch_s < m
+"""

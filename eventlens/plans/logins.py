@@ -56,3 +56,74 @@ def watermark_bounded(spark: SparkSession, data_dir: str, *, delay_s: int = 3) -
         F.col("watermark").alias("watermark_s"),
         (F.col("watermark") - F.col("epoch_s")).alias("behind_s"),
     )
+
+
+# Reference SQL (DuckDB dialect; needs ``file_row_number`` for stored order):
+# each attempt with the two attempts before it of the same user.
+_ATTEMPTS_CTE = """
+WITH a AS (
+  SELECT user_id, epoch_s, coalesce(event_type = 'fail', false) AS f,
+         lag(coalesce(event_type = 'fail', false), 1) OVER w AS f1,
+         lag(epoch_s, 1) OVER w AS t1,
+         lag(coalesce(event_type = 'fail', false), 2) OVER w AS f2,
+         lag(epoch_s, 2) OVER w AS t2
+  FROM login_events
+  WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, file_row_number)
+)
+"""
+
+# Reference SQL: two consecutive failures under 2 s apart.
+LOGIN_FAIL_PAIRS_SQL = _ATTEMPTS_CTE + """
+SELECT user_id, make_timestamp(t1 * 1000000) AS first_fail_ts, make_timestamp(epoch_s * 1000000) AS last_fail_ts
+FROM a WHERE f AND f1 AND epoch_s - t1 < 2
+"""
+
+# Reference SQL: three consecutive failures spanning under 2 s.
+LOGIN_FAIL_STREAKS_SQL = _ATTEMPTS_CTE + """
+SELECT user_id, make_timestamp(t2 * 1000000) AS first_fail_ts, make_timestamp(epoch_s * 1000000) AS last_fail_ts
+FROM a WHERE f AND f1 AND f2 AND epoch_s - t2 < 2
+"""
+
+# Reference SQL: pair alerts under the stuck-anchor rule.
+LOGIN_FAIL_PAIRS_STICKY_SQL = """
+WITH a AS (
+  SELECT user_id, epoch_s, file_row_number AS rn, coalesce(event_type = 'fail', false) AS f,
+         lag(coalesce(event_type = 'fail', false), 1, false) OVER w AS f1,
+         lag(epoch_s, 1) OVER w AS t1,
+         sum(CASE WHEN coalesce(event_type = 'fail', false) THEN 0 ELSE 1 END) OVER w AS run
+  FROM login_events
+  WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, file_row_number)
+), b AS (
+  SELECT *, f AND f1 AND epoch_s - t1 >= 2 AS slow FROM a
+), c AS (
+  SELECT *, sum(CASE WHEN slow THEN 1 ELSE 0 END) OVER (
+           PARTITION BY user_id, run ORDER BY epoch_s, rn) AS slow_so_far
+  FROM b
+)
+SELECT user_id, make_timestamp(t1 * 1000000) AS first_fail_ts, make_timestamp(epoch_s * 1000000) AS last_fail_ts
+FROM c WHERE f AND f1 AND slow_so_far = 0
+"""
+
+# Reference SQL: login attempts per event type and 1-hour window sliding by 5 s.
+LOGIN_SLIDING_COUNTS_SQL = """
+WITH w AS (
+  SELECT event_type, unnest(range(epoch_s - epoch_s % 5 + 5, epoch_s - epoch_s % 5 + 3605, 5)) AS e
+  FROM login_events WHERE epoch_s IS NOT NULL
+)
+SELECT event_type, make_timestamp((e - 3600) * 1000000) AS window_start,
+       make_timestamp(e * 1000000) AS window_end, count(*) AS count
+FROM w GROUP BY event_type, e
+"""
+
+# Reference SQL: login events behind a 3-second bounded-disorder watermark.
+WATERMARK_BOUNDED_SQL = """
+WITH s AS (
+  SELECT user_id, event_type, epoch_s,
+         max(epoch_s) OVER (ORDER BY file_row_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm
+  FROM login_events WHERE epoch_s IS NOT NULL
+)
+SELECT user_id, event_type, epoch_s, wm AS watermark_s, wm - epoch_s AS behind_s
+FROM s WHERE epoch_s < wm
+"""

@@ -89,3 +89,48 @@ def order_reconciliation_prompt(spark: SparkSession, data_dir: str) -> DataFrame
 def order_reconciliation_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciliation with the one-hour grace the streaming job keeps."""
     return orders.reconcile_orders(_orders(spark, data_dir), grace_s=GRACE_STREAM_S)
+
+
+# Reference SQL (DuckDB dialect; needs ``file_row_number`` for stored order):
+# each create with the first later pay of its order.
+ORDER_PATTERN_SQL = """
+WITH e AS (
+  SELECT order_id, trim(event_type, E' \\t\\r') AS t, epoch_s, file_row_number AS rn
+  FROM order_events WHERE order_id IS NOT NULL AND epoch_s IS NOT NULL
+), m AS (
+  SELECT c.order_id, c.epoch_s AS cs,
+         (SELECT min(p.epoch_s) FROM e p
+          WHERE p.order_id = c.order_id AND p.t = 'pay'
+            AND (p.epoch_s > c.epoch_s OR (p.epoch_s = c.epoch_s AND p.rn > c.rn))) AS ps
+  FROM e c WHERE c.t = 'create'
+)
+SELECT order_id,
+       CASE WHEN ps IS NOT NULL AND ps - cs < 900 THEN 'paid' ELSE 'timeout' END AS status,
+       make_timestamp(cs * 1000000) AS create_ts,
+       CASE WHEN ps IS NOT NULL AND ps - cs < 900 THEN make_timestamp(ps * 1000000) END AS pay_ts,
+       make_timestamp((cs + 900) * 1000000) AS deadline
+FROM m
+"""
+
+
+def reconciliation_sql(grace_s: int) -> str:
+    """Reference SQL (DuckDB dialect): reconciliation with a finite grace."""
+    return f"""
+WITH e AS (
+  SELECT order_id, trim(event_type, E' \\t\\r') AS t, epoch_s FROM order_events
+  WHERE order_id IS NOT NULL AND epoch_s IS NOT NULL
+), o AS (
+  SELECT order_id, min(epoch_s) FILTER (WHERE t = 'create') AS c,
+         min(epoch_s) FILTER (WHERE t = 'pay') AS p
+  FROM e WHERE t IN ('create', 'pay') GROUP BY order_id
+), k AS (
+  SELECT *, c IS NOT NULL AND p IS NOT NULL AND p >= c - {grace_s} AND p <= c + 900 + {grace_s} AS paired FROM o
+)
+SELECT order_id, CASE WHEN p < c + 900 THEN 'paid' ELSE 'paid_late' END AS status,
+       make_timestamp(c * 1000000) AS create_ts, make_timestamp(p * 1000000) AS pay_ts
+FROM k WHERE paired
+UNION ALL
+SELECT order_id, 'timeout', make_timestamp(c * 1000000), NULL FROM k WHERE NOT paired AND c IS NOT NULL
+UNION ALL
+SELECT order_id, 'pay_without_create', NULL, make_timestamp(p * 1000000) FROM k WHERE NOT paired AND p IS NOT NULL
+"""

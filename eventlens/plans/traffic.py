@@ -87,3 +87,31 @@ def hot_items_top_n(
     ).select("item_id", "epoch_s")
     counts = sliding_counts(views, ["item_id"], "epoch_s", size, slide)
     return top_n_per_window(counts.select("window_end", "item_id", "count"), "item_id", top_n)
+
+
+# Reference SQL (DuckDB dialect): top 3 viewed items per 1-hour window sliding by 5 minutes.
+HOT_ITEMS_SQL = """
+WITH v AS (
+  SELECT item_id, epoch_s AS t FROM user_behavior
+  WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
+), w AS (SELECT item_id, unnest(range(t - t % 300 + 300, t - t % 300 + 3900, 300)) AS e FROM v)
+, c AS (SELECT e, item_id, count(*) AS count FROM w GROUP BY e, item_id)
+, r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY count DESC, item_id) AS rank FROM c)
+SELECT make_timestamp(e * 1000000) AS window_end, CAST(rank AS INTEGER) AS rank, item_id, count
+FROM r WHERE rank <= 3
+"""
+
+# Reference SQL (DuckDB dialect; needs ``file_row_number`` for stored order):
+# page views dropped by an ascending watermark, per hour.
+LATE_EVENT_DROP_SQL = """
+WITH s AS (
+  SELECT behavior, epoch_s,
+         max(epoch_s) OVER (ORDER BY file_row_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM user_behavior WHERE epoch_s IS NOT NULL
+)
+SELECT make_timestamp((epoch_s - epoch_s % 3600) * 1000000) AS window_start,
+       make_timestamp((epoch_s - epoch_s % 3600 + 3600) * 1000000) AS window_end,
+       count(*) AS dropped
+FROM s WHERE behavior = 'pv' AND epoch_s - epoch_s % 3600 + 3600 < m
+GROUP BY 1, 2
+"""

@@ -98,3 +98,51 @@ def hot_ips_top_n(
     parsed, _ = requests(spark, feed(data_dir, "access_log"))
     counts = sliding_counts(parsed.select("ip", "epoch_s"), ["ip"], "epoch_s", size, slide)
     return top_n_per_window(counts.select("window_end", "ip", "count"), "ip", top_n)
+
+
+# Reference SQL (DuckDB dialect) over ``access_log``: loaded requests with
+# their epoch second, shared by the web-log checks below.
+_REQUESTS_CTE = """
+WITH s AS (
+  SELECT file_name, line_no, string_split(regexp_replace(line, '\\r$', ''), ' ') AS f
+  FROM access_log
+), parsed AS (
+  SELECT file_name, line_no, f[1] AS ip, f[2] AS user_id, f[6] AS method, f[7] AS url,
+         try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS ts
+  FROM s
+  WHERE len(f) >= 7 AND regexp_full_match(f[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+), q AS (
+  SELECT *, CAST(epoch(ts) AS BIGINT) AS t FROM parsed WHERE ts IS NOT NULL
+)
+"""
+
+# Reference SQL: typed requests of the access log.
+INGEST_ACCESS_LOG_SQL = _REQUESTS_CTE + """
+SELECT file_name, line_no, ip, user_id, ts, method, url FROM q
+"""
+
+# Reference SQL: hits per URL and 10-minute window sliding by 5 s, by expansion.
+URL_SLIDING_COUNTS_SQL = _REQUESTS_CTE + """
+, w AS (SELECT url, unnest(range(t - t % 5 + 5, t - t % 5 + 605, 5)) AS e FROM q)
+SELECT url, make_timestamp((e - 600) * 1000000) AS window_start,
+       make_timestamp(e * 1000000) AS window_end, count(*) AS count
+FROM w GROUP BY url, e
+"""
+
+# Reference SQL: top 3 URLs per window end.
+HOT_PAGES_SQL = _REQUESTS_CTE + """
+, w AS (SELECT url, unnest(range(t - t % 5 + 5, t - t % 5 + 605, 5)) AS e FROM q)
+, c AS (SELECT e, url, count(*) AS count FROM w GROUP BY e, url)
+, r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY count DESC, url) AS rank FROM c)
+SELECT make_timestamp(e * 1000000) AS window_end, CAST(rank AS INTEGER) AS rank, url, count
+FROM r WHERE rank <= 3
+"""
+
+# Reference SQL: top 5 client addresses per 1-minute window sliding by 5 s.
+HOT_IPS_SQL = _REQUESTS_CTE + """
+, w AS (SELECT ip, unnest(range(t - t % 5 + 5, t - t % 5 + 65, 5)) AS e FROM q)
+, c AS (SELECT e, ip, count(*) AS count FROM w GROUP BY e, ip)
+, r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY count DESC, ip) AS rank FROM c)
+SELECT make_timestamp(e * 1000000) AS window_end, CAST(rank AS INTEGER) AS rank, ip, count
+FROM r WHERE rank <= 5
+"""
