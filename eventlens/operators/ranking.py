@@ -36,3 +36,53 @@ def leaderboard_report(ranked: DataFrame, item: str, *, window_col: str = "windo
         "\n",
     )
     return lines.select(window_col, F.size("_rows").cast("int").alias("entries"), text.alias("report"))
+
+
+def top_n_from_runs(
+    runs: DataFrame,
+    item: str,
+    n: int,
+    slide: int,
+    *,
+    light_max: int = 1,
+    block_ends: int = 128,
+) -> DataFrame:
+    """Top ``n`` items per window end, from per-item runs of window ends.
+
+    ``runs`` has ``item, first_end, last_end, count`` (epochs; every end
+    from first to last, step ``slide``, has ``count``). Returns ``_end, rank,
+    item, count`` with ``_end`` an epoch.
+
+    Long-tail items (count at most ``light_max``, typically one hit) dominate
+    the rows of a full expansion, yet they can only reach the top ``n`` of a
+    window where fewer than ``n`` heavier items exist. So heavy runs are
+    expanded and ranked; windows whose top ``n`` are all heavy are collected
+    per block of ``block_ends`` window ends; and each light run is expanded
+    only over the ends of its blocks that are not full. The result equals
+    ranking the full expansion.
+    """
+    block_len = block_ends * slide
+    ends = F.explode(F.sequence("first_end", "last_end", F.lit(slide).cast("bigint")))
+    heavy = runs.where(F.col("count") > light_max).select(item, "count", ends.alias("_end"))
+    heavy_top = top_n_per_window(heavy, item, n, window_col="_end")
+    full = (
+        heavy_top.where(F.col("rank") == n)
+        .groupBy((F.col("_end") - F.pmod("_end", F.lit(block_len))).alias("_block"))
+        .agg(F.collect_list("_end").alias("_full"))
+    )
+    first_block = F.col("first_end") - F.pmod("first_end", F.lit(block_len))
+    last_block = F.col("last_end") - F.pmod("last_end", F.lit(block_len))
+    pieces = runs.where(F.col("count") <= light_max).select(
+        item,
+        "count",
+        "first_end",
+        "last_end",
+        F.explode(F.sequence(first_block, last_block, F.lit(block_len).cast("bigint"))).alias("_block"),
+    )
+    lo = F.greatest(F.col("first_end"), F.col("_block"))
+    hi = F.least(F.col("last_end"), F.col("_block") + F.lit(block_len - slide))
+    span = F.sequence(lo, hi, F.lit(slide).cast("bigint"))
+    open_ends = F.when(F.col("_full").isNull(), span).otherwise(F.array_except(span, F.col("_full")))
+    light = pieces.join(full, on="_block", how="left").select(item, "count", F.explode(open_ends).alias("_end"))
+    candidates = heavy_top.select("_end", item, "count").unionByName(light.select("_end", item, "count"))
+    return top_n_per_window(candidates, item, n, window_col="_end")

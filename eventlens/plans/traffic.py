@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import traffic
 from eventlens.operators.lateness import dropped_page_views
+from eventlens.operators.ranking import top_n_from_runs
+from eventlens.operators.windows import sliding_count_runs
 from eventlens.plans.common import feed, output_for, prepare, write_and_read
 from eventlens.sources.tables import read_feed, with_stored_order
 from eventlens.sources.sinks import write_table
@@ -78,15 +80,13 @@ def hot_items_top_n(
     spark: SparkSession, data_dir: str, *, size: int = 3600, slide: int = 300, top_n: int = 3
 ) -> DataFrame:
     """The most-viewed items in every sliding window: ``window_end, rank, item_id, count``."""
-    from eventlens.operators.ranking import top_n_per_window
-    from eventlens.operators.windows import sliding_counts
-
     events = _behavior(spark, data_dir)
     views = events.where(
         (F.col("behavior") == traffic.PAGE_VIEW) & F.col("item_id").isNotNull() & F.col("epoch_s").isNotNull()
     ).select("item_id", "epoch_s")
-    counts = sliding_counts(views, ["item_id"], "epoch_s", size, slide)
-    return top_n_per_window(counts.select("window_end", "item_id", "count"), "item_id", top_n)
+    runs = sliding_count_runs(views, ["item_id"], "epoch_s", size, slide)
+    ranked = top_n_from_runs(runs, "item_id", top_n, slide)
+    return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "item_id", "count")
 
 
 # Reference SQL (DuckDB dialect): top 3 viewed items per 1-hour window sliding by 5 minutes.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.ranking import leaderboard_report, top_n_per_window
-from eventlens.operators.windows import expand_runs, runs_as_timestamps, sliding_count_runs, sliding_counts
+from eventlens.operators.ranking import leaderboard_report, top_n_from_runs
+from eventlens.operators.windows import runs_as_timestamps, sliding_count_runs, sliding_counts
 from eventlens.plans.common import fail_if_rejected, feed, output_for, prepare, write_and_read
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.sinks import write_table
@@ -30,8 +30,8 @@ def url_count_runs(parsed: DataFrame, size: int, slide: int) -> DataFrame:
 
 def hot_pages(parsed: DataFrame, *, size: int = PAGE_WINDOW_S, slide: int = PAGE_SLIDE_S, top_n: int = TOP_PAGES) -> DataFrame:
     """Top URLs per sliding window: ``window_end, rank, url, count``."""
-    counts = expand_runs(url_count_runs(parsed, size, slide), ["url"], size, slide)
-    return top_n_per_window(counts.select("window_end", "url", "count"), "url", top_n)
+    ranked = top_n_from_runs(url_count_runs(parsed, size, slide), "url", top_n, slide)
+    return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "url", "count")
 
 
 def run_hot_pages_job(
@@ -96,8 +96,9 @@ def hot_ips_top_n(
     """Client addresses with most requests per 1-minute window sliding by 5 s."""
     prepare(spark)
     parsed, _ = requests(spark, feed(data_dir, "access_log"))
-    counts = sliding_counts(parsed.select("ip", "epoch_s"), ["ip"], "epoch_s", size, slide)
-    return top_n_per_window(counts.select("window_end", "ip", "count"), "ip", top_n)
+    runs = sliding_count_runs(parsed.select("ip", "epoch_s"), ["ip"], "epoch_s", size, slide)
+    ranked = top_n_from_runs(runs, "ip", top_n, slide)
+    return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "ip", "count")
 
 
 # Reference SQL (DuckDB dialect) over ``access_log``: loaded requests with
