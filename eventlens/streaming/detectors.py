@@ -1,10 +1,11 @@
 """Streaming detectors: logins, sensors, orders and the ad-click cap.
 
 Each job reads its feed as a stream in stored order, sets the feed's
-watermark, and runs a stateful processor per key (user, sensor, order, or
-user-ad-day) with ``transformWithStateInPandas`` in event-time mode. Rows
-with a NULL key still pass through, so they move the watermark as in the
-feed's time declaration; the processors ignore them.
+watermark, and applies a per-key rule (user, sensor, order, or user-ad-day)
+with ``transformWithStateInPandas`` in event-time mode, its state grouped by
+a hash bucket of the key. Rows with a NULL key still pass through, so they
+move the watermark as in the feed's time declaration; the processors ignore
+them.
 """
 
 from __future__ import annotations
@@ -30,11 +31,15 @@ from eventlens.streaming.sliding import stream_sliding_counts
 ALERTS = "user_id BIGINT, first_fail_ts TIMESTAMP, last_fail_ts TIMESTAMP"
 
 
-def _ordered_input(df: DataFrame, key: str, kind, value, delay: str) -> DataFrame:
-    """``key, t, f, r, kind, v`` plus the watermarked ``ts``, ready for an OrderedProcessor."""
+BUCKETS = 64
+
+
+def _ordered_input(df: DataFrame, key: str, kind, value, delay: str, buckets: int = BUCKETS) -> DataFrame:
+    """``bucket, k, t, f, r, kind, v`` plus the watermarked ``ts``, ready for an OrderedProcessor."""
     timed = df.where(F.col("epoch_s").isNotNull()).withColumn("ts", F.timestamp_seconds("epoch_s"))
     return timed.withWatermark("ts", delay).select(
-        F.col(key),
+        F.pmod(F.hash(F.col(key)), F.lit(buckets)).alias("bucket"),
+        F.col(key).cast("string").alias("k"),
         F.col("epoch_s").alias("t"),
         F.col("src_file").alias("f"),
         F.col("src_row").alias("r"),
@@ -44,8 +49,8 @@ def _ordered_input(df: DataFrame, key: str, kind, value, delay: str) -> DataFram
     )
 
 
-def _apply(df: DataFrame, key: str, processor, output: str) -> DataFrame:
-    return df.groupBy(key).transformWithStateInPandas(
+def _apply(df: DataFrame, processor, output: str) -> DataFrame:
+    return df.groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode="EventTime"
     )
 
@@ -73,8 +78,8 @@ def run_login_failure_stream(
 ) -> DataFrame:
     """Two consecutive failures under 2 s, in event-time order, tolerating 3 s of disorder."""
     configure(spark)
-    alerts = _apply(_login_stream(spark, input_path, max_files), "user_id", FailPairs(2), "user_id LONG, first_s LONG, last_s LONG")
-    rows = alerts.select("user_id", F.timestamp_seconds("first_s").alias("first_fail_ts"), F.timestamp_seconds("last_s").alias("last_fail_ts"))
+    alerts = _apply(_login_stream(spark, input_path, max_files), FailPairs(2), "user_id STRING, first_s LONG, last_s LONG")
+    rows = alerts.select(F.col("user_id").cast("bigint").alias("user_id"), F.timestamp_seconds("first_s").alias("first_fail_ts"), F.timestamp_seconds("last_s").alias("last_fail_ts"))
     query = _sink(rows, f"{output}/alerts", f"{output}/_checkpoint", available_now)
     if available_now:
         write_report(spark, f"{output}/report", {"late_rows_dropped": dropped_by_watermark(query)})
@@ -88,12 +93,11 @@ def run_login_fail_bursts_stream(
     configure(spark)
     bursts = _apply(
         _login_stream(spark, input_path, max_files),
-        "user_id",
         FailBursts(2, 2),
-        "user_id LONG, first_s LONG, last_s LONG, fail_count LONG",
+        "user_id STRING, first_s LONG, last_s LONG, fail_count LONG",
     )
     rows = bursts.select(
-        "user_id",
+        F.col("user_id").cast("bigint").alias("user_id"),
         F.timestamp_seconds("first_s").alias("first_fail_ts"),
         F.timestamp_seconds("last_s").alias("last_fail_ts"),
         "fail_count",
@@ -110,7 +114,7 @@ def run_temperature_alert_stream(
     readings = read_stream(spark, input_path, "sensor_readings", max_files_per_trigger=max_files)
     readings = readings.withColumn("sensor_id", trim_blanks(F.col("sensor_id"))).where(F.col("temperature").isNotNull())
     ordered = _ordered_input(readings, "sensor_id", F.lit("reading"), F.col("temperature"), "1 second")
-    alerts = _apply(ordered, "sensor_id", TemperatureRises(1, 1), "sensor_id STRING, rise_s LONG, alert_s LONG")
+    alerts = _apply(ordered, TemperatureRises(1, 1), "sensor_id STRING, rise_s LONG, alert_s LONG")
     rows = alerts.select(
         "sensor_id", F.timestamp_seconds("rise_s").alias("rise_ts"), F.timestamp_seconds("alert_s").alias("alert_ts")
     )
@@ -133,12 +137,11 @@ def run_order_pattern_stream(
     configure(spark)
     matched = _apply(
         _order_stream(spark, input_path, max_files),
-        "order_id",
         CreateThenPay(900),
-        "order_id LONG, status STRING, create_s LONG, pay_s LONG, deadline_s LONG",
+        "order_id STRING, status STRING, create_s LONG, pay_s LONG, deadline_s LONG",
     )
     rows = matched.select(
-        "order_id",
+        F.col("order_id").cast("bigint").alias("order_id"),
         "status",
         F.timestamp_seconds("create_s").alias("create_ts"),
         F.timestamp_seconds("pay_s").alias("pay_ts"),
@@ -162,12 +165,11 @@ def run_order_state_stream(
     configure(spark)
     settled = _apply(
         _order_stream(spark, input_path, max_files),
-        "order_id",
         Reconcile(900, grace_s),
-        "order_id LONG, status STRING, create_s LONG, pay_s LONG",
+        "order_id STRING, status STRING, create_s LONG, pay_s LONG",
     )
     rows = settled.select(
-        "order_id",
+        F.col("order_id").cast("bigint").alias("order_id"),
         "status",
         F.timestamp_seconds("create_s").alias("create_ts"),
         F.timestamp_seconds("pay_s").alias("pay_ts"),
@@ -203,7 +205,8 @@ def run_ad_click_stream(
         F.col("src_row").alias("r"),
         "ts",
     ).where(F.col("user_id").isNotNull() & F.col("advert_id").isNotNull())
-    tagged = keyed.groupBy("user_id", "advert_id", "day").transformWithStateInPandas(
+    bucket = F.pmod(F.hash("user_id", "advert_id", "day"), F.lit(BUCKETS)).alias("bucket")
+    tagged = keyed.select(bucket, "*").groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=ClickCap(100, 8 * 3600), outputStructType=TAGGED, outputMode="Append", timeMode="EventTime"
     )
     _sink(tagged, f"{output}/tagged", f"{output}/_checkpoint_tagged", available_now)

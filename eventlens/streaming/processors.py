@@ -14,36 +14,42 @@ Python workers by value.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from datetime import date
 
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-PENDING = "t LONG, f STRING, r LONG, kind STRING, v DOUBLE"
+PENDING = "k STRING, t LONG, f STRING, r LONG, kind STRING, v DOUBLE"
+KEYSTATE = "k STRING, st STRING"
 TIMER = "at LONG"
 
 
 class OrderedProcessor(StatefulProcessor):
-    """Buffer rows, release them in order behind the watermark, run ``step``.
+    """Buffer rows, release them in order behind the watermark, run ``step`` per key.
 
-    Subclasses define ``STATE`` (a DDL schema), ``OUTPUT`` column names,
-    ``initial()``, ``step(key, st, ev, out)``, ``on_watermark(key, st, wm_ms,
-    out)``, ``deadline(st)`` (ms, or None) and ``empty(st)``.
-    Input rows: ``t, f, r, kind, v`` (time in s, stored order, payload).
+    State is grouped by a hash bucket of the key: per micro-batch a bucket
+    reads and writes its pending rows and its keys' states once, instead of
+    making several state calls per key. Rows are ``k, t, f, r, kind, v``
+    (key as text, time in s, stored order, payload).
+
+    Subclasses define ``OUTPUT`` column names, ``initial()``,
+    ``step(key, st, ev, out)``, ``on_watermark(key, st, wm_ms, out)``,
+    ``deadline(st)`` (ms, or None) and ``empty(st)``; ``st`` is a list of
+    plain values, ``key`` a one-element tuple.
     """
 
-    STATE = ""
     OUTPUT: tuple[str, ...] = ()
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.pending = handle.getListState("pending", PENDING)
-        self.state = handle.getValueState("state", self.STATE)
+        self.states = handle.getListState("states", KEYSTATE)
         self.timer = handle.getValueState("timer", TIMER)
 
-    def _advance(self, key, fresh: pd.DataFrame | None, wm_ms: int) -> Iterator[pd.DataFrame]:
-        cols = ["t", "f", "r", "kind", "v"]
+    def _advance(self, fresh: pd.DataFrame | None, wm_ms: int) -> Iterator[pd.DataFrame]:
+        cols = ["k", "t", "f", "r", "kind", "v"]
         parts = []
         if self.pending.exists():
             parts.append(pd.DataFrame(list(self.pending.get()), columns=cols))
@@ -51,26 +57,38 @@ class OrderedProcessor(StatefulProcessor):
             parts.append(fresh[cols])
         pending = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
         pending = pending.astype({"t": "int64", "r": "int64", "v": "float64"})
-        pending = pending.sort_values(["t", "f", "r"], kind="mergesort")
+        pending = pending[pending["k"].notna()].sort_values(["k", "t", "f", "r"], kind="mergesort")
         ready = pending[pending["t"] * 1000 < wm_ms]
         rest = pending[pending["t"] * 1000 >= wm_ms]
-        st = list(self.state.get()) if self.state.exists() else self.initial()
+        states = {k: json.loads(st) for k, st in self.states.get()} if self.states.exists() else {}
         out: list[tuple] = []
-        if key[0] is not None:
-            for ev in ready.itertuples(index=False):
-                self.step(key, st, ev, out)
-            self.on_watermark(key, st, wm_ms, out)
+        for k, events in ready.groupby("k", sort=False):
+            st = states.get(k) or self.initial()
+            for ev in events.itertuples(index=False):
+                self.step((k,), st, ev, out)
+            states[k] = st
+        due = []
+        for k in list(states):
+            st = states[k]
+            self.on_watermark((k,), st, wm_ms, out)
+            if self.empty(st):
+                del states[k]
+            else:
+                d = self.deadline(st)
+                if d is not None:
+                    due.append(d)
         self.pending.clear()
         if len(rest):
-            self.pending.put([(int(a), b, int(c), d, None if pd.isna(e) else float(e)) for a, b, c, d, e in rest.itertuples(index=False)])
-        if self.empty(st):
-            self.state.clear()
-        else:
-            self.state.update(tuple(st))
+            self.pending.put(
+                [(a, int(b), c, int(d), e, None if pd.isna(v) else float(v)) for a, b, c, d, e, v in rest.itertuples(index=False)]
+            )
+            due.append(int(rest["t"].min()) * 1000)
+        self.states.clear()
+        if states:
+            self.states.put([(k, json.dumps(st)) for k, st in states.items()])
         if self.timer.exists():
             self.handle.deleteTimer(self.timer.get()[0])
             self.timer.clear()
-        due = [v for v in (self.deadline(st), int(rest["t"].min()) * 1000 if len(rest) else None) if v is not None]
         if due:
             at = min(due)
             self.handle.registerTimer(at)
@@ -80,11 +98,11 @@ class OrderedProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         fresh = pd.concat(list(rows), ignore_index=True)
-        yield from self._advance(key, fresh, timerValues.getCurrentWatermarkInMs())
+        yield from self._advance(fresh, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self.timer.clear()
-        yield from self._advance(key, None, timerValues.getCurrentWatermarkInMs())
+        yield from self._advance(None, timerValues.getCurrentWatermarkInMs())
 
     def close(self) -> None:
         pass
@@ -93,7 +111,6 @@ class OrderedProcessor(StatefulProcessor):
 class FailPairs(OrderedProcessor):
     """Alert when a failure follows a failure of the same user under ``gap_s``."""
 
-    STATE = "last_fail BOOLEAN, last_t LONG"
     OUTPUT = ("user_id", "first_s", "last_s")
 
     def __init__(self, gap_s: int = 2):
@@ -126,7 +143,6 @@ class SpanFold(OrderedProcessor):
     its end is applied or the watermark passes its end.
     """
 
-    STATE = "prev DOUBLE, start LONG, end LONG, last LONG, cnt LONG"
 
     def __init__(self, span_s: int, min_hits: int):
         self.span_s, self.min_hits = span_s, min_hits
@@ -201,7 +217,6 @@ class TemperatureRises(SpanFold):
 class CreateThenPay(OrderedProcessor):
     """Each create with the first later pay; a timeout once the deadline passes."""
 
-    STATE = "opens ARRAY<LONG>"
     OUTPUT = ("order_id", "status", "create_s", "pay_s", "deadline_s")
 
     def __init__(self, timeout_s: int = 900):
@@ -244,7 +259,6 @@ class CreateThenPay(OrderedProcessor):
 class Reconcile(OrderedProcessor):
     """Earliest create and pay of an order, reconciled with a finite grace."""
 
-    STATE = "c LONG, p LONG, c_done BOOLEAN, p_done BOOLEAN, until LONG"
     OUTPUT = ("order_id", "status", "create_s", "pay_s")
 
     def __init__(self, timeout_s: int = 900, grace_s: int = 3600):
@@ -305,46 +319,66 @@ class Reconcile(OrderedProcessor):
 
 
 class ClickCap(StatefulProcessor):
-    """Per (user, ad, day): tag clicks passed, blacklisted (cap + 1) or dropped.
+    """Tag clicks passed, blacklisted (cap + 1) or dropped per (user, ad, day).
 
     With an ascending watermark every on-time click of a later batch comes
     after the earlier ones, so each batch is applied at once, in (time,
-    stored order). The count is cleared once the watermark passes the end of
-    the key's day.
+    stored order). State is grouped by a hash bucket of the (user, ad, day)
+    key: one list of running counts per bucket, each dropped once the
+    watermark passes the end of its day.
     """
 
-    STATE = "n LONG"
-
     def __init__(self, cap: int = 100, offset_s: int = 8 * 3600):
         self.cap, self.offset_s = cap, offset_s
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.count = handle.getValueState("count", self.STATE)
+        self.counts = handle.getListState("counts", "k STRING, n LONG, day_end LONG")
+        self.timer = handle.getValueState("timer", TIMER)
+
+    def _day_end(self, day: date) -> int:
+        return ((day - date(1970, 1, 1)).days + 1) * 86400 - self.offset_s
+
+    def _save(self, counts: dict, wm_ms: int) -> None:
+        live = {k: v for k, v in counts.items() if v[1] * 1000 > wm_ms}
+        self.counts.clear()
+        if live:
+            self.counts.put([(k, n, end) for k, (n, end) in live.items()])
+        if self.timer.exists():
+            self.handle.deleteTimer(self.timer.get()[0])
+            self.timer.clear()
+        if live:
+            at = min(end for _, end in live.values()) * 1000
+            self.handle.registerTimer(at)
+            self.timer.update((at,))
+
+    def _load(self) -> dict:
+        return {k: [n, end] for k, n, end in self.counts.get()} if self.counts.exists() else {}
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values(["epoch_s", "f", "r"], kind="mergesort")
-        n = self.count.get()[0] if self.count.exists() else 0
-        if not self.count.exists():
-            day = key[2]
-            day_end = ((day - date(1970, 1, 1)).days + 1) * 86400 - self.offset_s
-            self.handle.registerTimer(day_end * 1000)
-        pos = n + pd.RangeIndex(1, len(batch) + 1).to_numpy()
-        tag = ["passed" if k <= self.cap else "blacklisted" if k == self.cap + 1 else "dropped" for k in pos]
-        self.count.update((int(n + len(batch)),))
+        batch["k"] = batch["user_id"].astype(str) + "|" + batch["advert_id"].astype(str) + "|" + batch["day"].astype(str)
+        counts = self._load()
+        before = batch["k"].map(lambda k: counts[k][0] if k in counts else 0).astype("int64")
+        pos = before + batch.groupby("k", sort=False).cumcount() + 1
+        tag = pos.map(lambda p: "passed" if p <= self.cap else "blacklisted" if p == self.cap + 1 else "dropped")
+        for k, n, day in zip(batch["k"], pos, batch["day"]):
+            counts[k] = [int(n), self._day_end(day)]
+        self._save(counts, timerValues.getCurrentWatermarkInMs())
         yield pd.DataFrame(
             {
-                "user_id": key[0],
-                "advert_id": key[1],
-                "day": key[2],
+                "user_id": batch["user_id"].astype("int64").to_numpy(),
+                "advert_id": batch["advert_id"].astype("int64").to_numpy(),
+                "day": batch["day"].to_numpy(),
                 "epoch_s": batch["epoch_s"].astype("int64").to_numpy(),
                 "province": batch["province"].to_numpy(),
-                "tag": tag,
+                "tag": tag.to_numpy(),
             }
         )
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.count.clear()
+        self.timer.clear()
+        self._save(self._load(), timerValues.getCurrentWatermarkInMs())
         return iter(())
 
     def close(self) -> None:
