@@ -222,3 +222,31 @@ def test_bad_lines_are_rejected(spark):
     ok, bad = parse_access_log(log)
     assert [(r.url, int(r.ts.timestamp())) for r in ok.collect()] == [("/x", T0 + 36000)]
     assert sorted(r.line_no for r in bad.collect()) == [2, 3, 4]
+
+
+def test_span_fold_across_many_small_blocks_matches_model(spark):
+    import random
+
+    from eventlens.operators.spans import fold_spans
+    from tests import models
+
+    rng = random.Random(7)
+    events, t = [], 0
+    for i in range(600):
+        t += rng.choice([0, 1, 1, 1, 2, 2, 3, 5])
+        kind = "stop" if rng.random() < 0.03 else "hit"
+        events.append(("u", t, i, kind))
+    expected = sorted(models.spans_model(events, 2, 2))
+    rows, run = [], 0
+    for _, sec, _, kind in events:
+        if kind == "stop":
+            rows.append(("u", run, sec, "stop"))
+            run += 1
+        else:
+            rows.append(("u", run, sec, "hit"))
+    df = spark.createDataFrame(rows, "user_id STRING, run_id BIGINT, sec BIGINT, kind STRING")
+    hits = df.where("kind = 'hit'").groupBy("user_id", "run_id", "sec").agg(F.count("*").alias("n"))
+    stops = df.where("kind = 'stop'").select("user_id", "run_id", F.col("sec").alias("stop_s"))
+    for block_s in (3, 7, 3600):
+        got = fold_spans(hits, stops, ["user_id"], 2, min_hits=2, block_s=block_s)
+        assert sorted(map(tuple, got.select("user_id", "start_s", "last_s", "hits").collect())) == expected
