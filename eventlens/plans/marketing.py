@@ -39,3 +39,9 @@ def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     events = read_feed(spark, feed(data_dir, "market_events"), "market_events")
     return events.withColumn("ts", F.timestamp_millis("epoch_ms"))
+
+
+# Reference SQL (DuckDB dialect): every marketing event with its timestamp.
+ASSIGN_EVENT_TIME_SQL = """
+SELECT user_id, behavior, channel, epoch_ms, make_timestamp(epoch_ms * 1000) AS ts FROM market_events
+"""

@@ -147,3 +147,11 @@ HOT_IPS_SQL = _REQUESTS_CTE + """
 SELECT make_timestamp(e * 1000000) AS window_end, CAST(rank AS INTEGER) AS rank, ip, count
 FROM r WHERE rank <= 5
 """
+
+# Reference SQL: the leaderboard text per window end.
+HOT_PAGES_REPORT_SQL = """
+WITH h AS (""" + HOT_PAGES_SQL + """)
+SELECT window_end, CAST(count(*) AS INTEGER) AS entries,
+       string_agg('No.' || rank || ' count=' || count || chr(9) || 'url= ' || url, chr(10) ORDER BY rank) AS report
+FROM h GROUP BY window_end
+"""

@@ -117,3 +117,64 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]
 def feed_lines(landed: DataFrame, feed: str) -> DataFrame:
     """The landed lines of one feed."""
     return landed.where(F.col("feed") == feed).select("file_name", "line_no", "line")
+
+
+# Reference SQL (DuckDB dialect) for loading landed lines of each feed.
+# ``f`` holds the split fields (1-based); whole numbers must match
+# [+-]?[0-9]+ and fit their type; trimmed feeds strip characters <= U+0020.
+_SPLIT_RAW = "string_split(regexp_replace(line, '\\r$', ''), ',')"
+_WHOLE = "regexp_full_match({0}, '[+-]?[0-9]+')"
+_TRIM = "regexp_replace({0}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+INGEST_USER_BEHAVIOR_SQL = f"""
+WITH s AS (SELECT file_name, line_no, {_SPLIT_RAW} AS f FROM landed_lines WHERE feed = 'user_behavior')
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS item_id,
+       CAST(f[3] AS INTEGER) AS category_id, f[4] AS behavior, CAST(f[5] AS BIGINT) AS epoch_s
+FROM s
+WHERE len(f) >= 5 AND {_WHOLE.format('f[1]')} AND {_WHOLE.format('f[2]')} AND {_WHOLE.format('f[3]')}
+  AND {_WHOLE.format('f[5]')} AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+  AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL
+"""
+
+INGEST_AD_CLICKS_SQL = f"""
+WITH s AS (SELECT file_name, line_no, {_SPLIT_RAW} AS f FROM landed_lines WHERE feed = 'ad_clicks')
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS advert_id,
+       f[3] AS province, f[4] AS city, CAST(f[5] AS BIGINT) AS epoch_s
+FROM s
+WHERE len(f) >= 5 AND {_WHOLE.format('f[1]')} AND {_WHOLE.format('f[2]')} AND {_WHOLE.format('f[5]')}
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+  AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL
+"""
+
+INGEST_LOGINS_SQL = f"""
+WITH s AS (SELECT file_name, line_no, {_SPLIT_RAW} AS f FROM landed_lines WHERE feed = 'logins')
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS user_id, f[2] AS ip, f[3] AS event_type,
+       CAST(f[4] AS BIGINT) AS epoch_s
+FROM s
+WHERE len(f) >= 4 AND {_WHOLE.format('f[1]')} AND {_WHOLE.format('f[4]')}
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+"""
+
+INGEST_ORDER_EVENTS_SQL = f"""
+WITH s AS (
+  SELECT file_name, line_no, list_transform(string_split(line, ','), lambda x: {_TRIM.format('x')}) AS f
+  FROM landed_lines WHERE feed = 'order_events'
+)
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS order_id, f[2] AS event_type,
+       nullif(f[3], '') AS tx_id, CAST(f[4] AS BIGINT) AS epoch_s
+FROM s
+WHERE len(f) >= 4 AND {_WHOLE.format('f[1]')} AND {_WHOLE.format('f[4]')}
+  AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
+"""
+
+INGEST_SENSOR_READINGS_SQL = f"""
+WITH s AS (
+  SELECT file_name, line_no, list_transform(string_split(line, ','), lambda x: {_TRIM.format('x')}) AS f
+  FROM landed_lines WHERE feed = 'sensor_readings'
+)
+SELECT file_name, line_no, f[1] AS sensor_id, CAST(f[2] AS BIGINT) AS epoch_s, CAST(f[3] AS DOUBLE) AS temperature
+FROM s
+WHERE len(f) >= 3 AND {_WHOLE.format('f[2]')} AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+  AND regexp_full_match(f[3], '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+  AND isfinite(TRY_CAST(f[3] AS DOUBLE))
+"""

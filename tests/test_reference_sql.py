@@ -18,7 +18,15 @@ from eventlens.operators.traffic import (
     PV_UV_HOURLY_SQL,
     UNIQUE_VISITORS_HOURLY_SQL,
 )
-from eventlens.plans import ads, logins, orders, sensors, traffic, web
+from eventlens.plans import ads, landing, logins, marketing, orders, sensors, traffic, web
+from eventlens.plans.marketing import ASSIGN_EVENT_TIME_SQL
+from eventlens.sources.landed import (
+    INGEST_AD_CLICKS_SQL,
+    INGEST_LOGINS_SQL,
+    INGEST_ORDER_EVENTS_SQL,
+    INGEST_SENSOR_READINGS_SQL,
+    INGEST_USER_BEHAVIOR_SQL,
+)
 from eventlens.plans.ads import AD_CLICK_PROVINCE_SQL, CLICK_CAP_FILTER_SQL, SPLIT_OUTPUTS_SQL, WATERMARK_ASCENDING_SQL
 from eventlens.plans.logins import (
     LOGIN_FAIL_PAIRS_SQL,
@@ -29,7 +37,13 @@ from eventlens.plans.logins import (
 )
 from eventlens.plans.orders import ORDER_PATTERN_SQL, reconciliation_sql
 from eventlens.plans.traffic import HOT_ITEMS_SQL, LATE_EVENT_DROP_SQL
-from eventlens.plans.web import HOT_IPS_SQL, HOT_PAGES_SQL, INGEST_ACCESS_LOG_SQL, URL_SLIDING_COUNTS_SQL
+from eventlens.plans.web import (
+    HOT_IPS_SQL,
+    HOT_PAGES_REPORT_SQL,
+    HOT_PAGES_SQL,
+    INGEST_ACCESS_LOG_SQL,
+    URL_SLIDING_COUNTS_SQL,
+)
 from eventlens.sources.tables import read_feed
 from tests import models
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -61,6 +75,13 @@ CASES = [
     ("order_state_job", orders.order_state_job, RECONCILE_ORDERS_SQL),
     ("order_reconciliation_prompt", orders.order_reconciliation_prompt, reconciliation_sql(0)),
     ("order_reconciliation_grace", orders.order_reconciliation_grace, reconciliation_sql(3600)),
+    ("hot_pages_report", web.hot_pages_report, HOT_PAGES_REPORT_SQL),
+    ("assign_event_time", marketing.assign_event_time, ASSIGN_EVENT_TIME_SQL),
+    ("ingest_user_behavior", landing.ingest_user_behavior, INGEST_USER_BEHAVIOR_SQL),
+    ("ingest_ad_clicks", landing.ingest_ad_clicks, INGEST_AD_CLICKS_SQL),
+    ("ingest_logins", landing.ingest_logins, INGEST_LOGINS_SQL),
+    ("ingest_order_events", landing.ingest_order_events, INGEST_ORDER_EVENTS_SQL),
+    ("ingest_sensor_readings", landing.ingest_sensor_readings, INGEST_SENSOR_READINGS_SQL),
 ]
 
 
