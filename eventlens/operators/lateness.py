@@ -5,14 +5,15 @@ all rows stored earlier, minus 1 ms; a bounded-disorder watermark subtracts
 the allowed delay instead. These operators say which rows an event-time
 engine would see as late, and what an hourly count would leave out.
 
-The running maximum over stored order is computed per block of rows
-(``block_rows`` consecutive rows of a file) and stitched across blocks, so it
-runs in parallel and only one small row per block is ordered globally.
+The running maximum over stored order is computed in two levels, so it
+runs in parallel: inside each file, per block of ``block_rows`` consecutive
+rows stitched by a window over the file's block summaries; across files, by
+a window over one summary row per file (files in name order).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.scans import running_aggregate
@@ -23,10 +24,17 @@ BLOCK_ROWS = 1 << 16
 def _max_seen_before(df: DataFrame, epoch: str, block_rows: int) -> DataFrame:
     """Add ``max_seen``: the largest ``epoch`` among rows stored before each row."""
     timed = df.where(F.col(epoch).isNotNull())
-    block = F.struct(F.col("src_file"), (F.col("src_row") - F.pmod("src_row", F.lit(block_rows))))
-    return running_aggregate(
-        timed, [], ["src_file", "src_row"], epoch, "max_seen", how="max", bucket=block, inclusive=False
+    block = F.col("src_row") - F.pmod("src_row", F.lit(block_rows))
+    in_file = running_aggregate(
+        timed, ["src_file"], ["src_row"], epoch, "_in_file", how="max", bucket=block, inclusive=False
     )
+    earlier_files = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
+    per_file = timed.groupBy("src_file").agg(F.max(epoch).alias("_file_max")).select(
+        "src_file", F.max("_file_max").over(earlier_files).alias("_before_file")
+    )
+    return in_file.join(per_file, on="src_file", how="left").withColumn(
+        "max_seen", F.greatest(F.col("_in_file"), F.col("_before_file"))
+    ).drop("_in_file", "_before_file")
 
 
 def late_rows(df: DataFrame, epoch: str, delay: int, *, block_rows: int = BLOCK_ROWS) -> DataFrame:

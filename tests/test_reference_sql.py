@@ -136,3 +136,24 @@ def test_temperature_alerts_match_model(spark, folder):
 
     assert expected
     assert_same_rows(actual, Counter(expected))
+
+
+def test_lateness_across_files_follows_file_name_order(spark):
+    import tempfile
+
+    import pyarrow.parquet as pq
+
+    from eventlens.operators.lateness import dropped_page_views
+    from tests.conftest import data_root
+
+    src = f"{data_root()}/sf0.01/user_behavior.parquet"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = pq.read_table(src)
+    step = -(-table.num_rows // 4)
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), f"{folder}/part-{i:03d}.parquet")
+    events = read_feed(spark, folder, "user_behavior", stored_order=True)
+    actual = rows_of_spark(dropped_page_views(events))
+    expected = rows_of_duck(duck(f"{data_root()}/sf0.01"), LATE_EVENT_DROP_SQL)
+    assert expected
+    assert_same_rows(actual, expected)
