@@ -60,9 +60,9 @@ def split_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_split_outputs(spark, feed(data_dir, "ad_clicks"), output_for(spark, "split_outputs", None))
 
 
-def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _clicks(spark: SparkSession, data_dir: str, *, stored_order: bool = True) -> DataFrame:
     prepare(spark)
-    return read_feed(spark, feed(data_dir, "ad_clicks"), "ad_clicks", stored_order=True)
+    return read_feed(spark, feed(data_dir, "ad_clicks"), "ad_clicks", stored_order=stored_order)
 
 
 def click_cap_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +71,11 @@ def click_cap_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ads.click_blacklist(_clicks(spark, data_dir))
+    return ads.click_blacklist(_clicks(spark, data_dir, stored_order=False))
 
 
 def click_cap_no_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ads.click_cap_totals(_clicks(spark, data_dir))
+    return ads.click_cap_totals(_clicks(spark, data_dir, stored_order=False))
 
 
 def watermark_ascending(spark: SparkSession, data_dir: str) -> DataFrame:

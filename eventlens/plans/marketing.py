@@ -45,3 +45,11 @@ def assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 ASSIGN_EVENT_TIME_SQL = """
 SELECT user_id, behavior, channel, epoch_ms, make_timestamp(epoch_ms * 1000) AS ts FROM market_events
 """
+
+
+def channel_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices per day and channel at each promotion step, with step rates."""
+    from eventlens.operators.funnels import channel_funnel_daily as funnel
+
+    prepare(spark)
+    return funnel(read_feed(spark, feed(data_dir, "market_events"), "market_events"))

@@ -115,3 +115,10 @@ SELECT make_timestamp((epoch_s - epoch_s % 3600) * 1000000) AS window_start,
 FROM s WHERE behavior = 'pv' AND epoch_s - epoch_s % 3600 + 3600 < m
 GROUP BY 1, 2
 """
+
+
+def category_hourly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts, favourites and buys per category and hour, with buys per view."""
+    from eventlens.operators.funnels import category_hourly_conversion as conversion
+
+    return conversion(_behavior(spark, data_dir))

@@ -19,6 +19,7 @@ from eventlens.operators.traffic import (
     UNIQUE_VISITORS_HOURLY_SQL,
 )
 from eventlens.plans import ads, landing, logins, marketing, orders, sensors, traffic, web
+from eventlens.operators.funnels import CATEGORY_HOURLY_CONVERSION_SQL, CHANNEL_FUNNEL_DAILY_SQL
 from eventlens.plans.marketing import ASSIGN_EVENT_TIME_SQL
 from eventlens.sources.landed import (
     INGEST_AD_CLICKS_SQL,
@@ -77,6 +78,8 @@ CASES = [
     ("order_reconciliation_grace", orders.order_reconciliation_grace, reconciliation_sql(3600)),
     ("hot_pages_report", web.hot_pages_report, HOT_PAGES_REPORT_SQL),
     ("assign_event_time", marketing.assign_event_time, ASSIGN_EVENT_TIME_SQL),
+    ("channel_funnel_daily", marketing.channel_funnel_daily, CHANNEL_FUNNEL_DAILY_SQL),
+    ("category_hourly_conversion", traffic.category_hourly_conversion, CATEGORY_HOURLY_CONVERSION_SQL),
     ("ingest_user_behavior", landing.ingest_user_behavior, INGEST_USER_BEHAVIOR_SQL),
     ("ingest_ad_clicks", landing.ingest_ad_clicks, INGEST_AD_CLICKS_SQL),
     ("ingest_logins", landing.ingest_logins, INGEST_LOGINS_SQL),
