@@ -11,7 +11,6 @@ from eventlens.functions.text import (
 from eventlens.functions.time import (
     day_at_offset,
     epoch_floor,
-    render_ts,
     ts_from_millis,
     ts_from_seconds,
 )
@@ -25,7 +24,6 @@ __all__ = [
     "whole_number",
     "day_at_offset",
     "epoch_floor",
-    "render_ts",
     "ts_from_millis",
     "ts_from_seconds",
 ]

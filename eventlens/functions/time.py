@@ -29,8 +29,3 @@ def day_at_offset(epoch_s: Column, offset_s: int) -> Column:
     """Calendar date of ``epoch_s`` in a fixed UTC offset (UTC+8 is 28800)."""
     shifted = epoch_s + F.lit(offset_s)
     return F.date_from_unix_date(((shifted - F.pmod(shifted, F.lit(86400))) / 86400).cast("int"))
-
-
-def render_ts(ts: Column) -> Column:
-    """Timestamp rendered as ``yyyy-MM-dd HH:mm:ss.S`` text."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.S")

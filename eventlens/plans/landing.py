@@ -15,7 +15,7 @@ from eventlens.operators import logins, orders, traffic
 from eventlens.operators.sensors import temperature_alerts
 from eventlens.plans.ads import ad_click_outputs
 from eventlens.plans.common import fail_if_rejected, feed, output_for, prepare, write_and_read
-from eventlens.plans.orders import STATUSES, write_by_status
+from eventlens.plans.orders import write_by_status
 from eventlens.sources.landed import INGEST_RULES, feed_lines, parse_feed_lines
 from eventlens.sources.sinks import write_table
 from eventlens.sources.tables import read_feed
@@ -136,12 +136,12 @@ def run_login_failure_from_files(spark: SparkSession, input_path: str, output: s
 
 def run_order_pattern_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     rows = _from_files(spark, input_path, output, "order_events")
-    return write_by_status(spark, orders.creates_followed_by_pay(rows), output, ("paid", "timeout"))
+    return write_by_status(spark, orders.creates_followed_by_pay(rows), output)
 
 
 def run_order_state_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     rows = _from_files(spark, input_path, output, "order_events")
-    return write_by_status(spark, orders.reconcile_orders(rows), output, STATUSES)
+    return write_by_status(spark, orders.reconcile_orders(rows), output)
 
 
 def run_temperature_alert_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:

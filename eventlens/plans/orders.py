@@ -15,19 +15,22 @@ STATUSES = ("paid", "paid_late", "timeout", "pay_without_create")
 GRACE_STREAM_S = 3600
 
 
-def write_by_status(spark: SparkSession, rows: DataFrame, output: str, statuses) -> DataFrame:
-    """Write each status to ``output/<status>`` (overwriting) and return all rows."""
+def write_by_status(spark: SparkSession, rows: DataFrame, output: str) -> DataFrame:
+    """Write each status under its own label, ``output/by_status/status=<label>``.
+
+    The folder is overwritten, so a rerun replaces earlier output. Returns
+    all written rows, columns in their original order.
+    """
     path = f"{output}/by_status"
     write_table(rows, path, partition_by=["status"])
-    back = spark.read.parquet(path)
-    return back.select(*[c for c in rows.columns])
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def run_order_pattern_job(spark: SparkSession, input_path: str, output: str, *, timeout_s: int = orders.TIMEOUT_S) -> DataFrame:
     """Creates matched to a pay within ``timeout_s``: labels ``paid`` and ``timeout``."""
     prepare(spark)
     events = read_feed(spark, input_path, "order_events", stored_order=True)
-    return write_by_status(spark, orders.creates_followed_by_pay(events, timeout_s=timeout_s), output, ("paid", "timeout"))
+    return write_by_status(spark, orders.creates_followed_by_pay(events, timeout_s=timeout_s), output)
 
 
 def run_order_state_job(
@@ -37,7 +40,7 @@ def run_order_state_job(
     prepare(spark)
     events = read_feed(spark, input_path, "order_events")
     rows = orders.reconcile_orders(events, timeout_s=timeout_s, grace_s=grace_s)
-    return write_by_status(spark, rows, output, STATUSES)
+    return write_by_status(spark, rows, output)
 
 
 def run_labelled_sinks(spark: SparkSession, input_path: str, output: str) -> DataFrame:
