@@ -31,7 +31,8 @@ from eventlens.streaming.sliding import stream_sliding_counts
 ALERTS = "user_id BIGINT, first_fail_ts TIMESTAMP, last_fail_ts TIMESTAMP"
 
 
-BUCKETS = 64
+# Key buckets of the state; fixed for the life of a checkpoint.
+BUCKETS = 256
 
 
 def _ordered_input(df: DataFrame, key: str, kind, value, delay: str, buckets: int = BUCKETS) -> DataFrame:
@@ -62,7 +63,7 @@ def _sink(rows: DataFrame, path: str, checkpoint: str, available_now: bool, part
     return run(writer, checkpoint, available_now=available_now)
 
 
-def _login_stream(spark, input_path, max_files):
+def _login_stream(spark, input_path, max_files, buckets):
     events = read_stream(spark, input_path, "login_events", max_files_per_trigger=max_files)
     return _ordered_input(
         events,
@@ -70,15 +71,17 @@ def _login_stream(spark, input_path, max_files):
         F.when(F.col("event_type") == "fail", "fail").otherwise("other"),
         F.lit(None),
         "3 seconds",
+        buckets,
     )
 
 
 def run_login_failure_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Two consecutive failures under 2 s, in event-time order, tolerating 3 s of disorder."""
     configure(spark)
-    alerts = _apply(_login_stream(spark, input_path, max_files), FailPairs(2), "user_id STRING, first_s LONG, last_s LONG")
+    alerts = _apply(_login_stream(spark, input_path, max_files, buckets), FailPairs(2), "user_id STRING, first_s LONG, last_s LONG")
     rows = alerts.select(F.col("user_id").cast("bigint").alias("user_id"), F.timestamp_seconds("first_s").alias("first_fail_ts"), F.timestamp_seconds("last_s").alias("last_fail_ts"))
     query = _sink(rows, f"{output}/alerts", f"{output}/_checkpoint", available_now)
     if available_now:
@@ -87,12 +90,13 @@ def run_login_failure_stream(
 
 
 def run_login_fail_bursts_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Bursts of 2+ failures within 2 s of the first, one deadline per burst."""
     configure(spark)
     bursts = _apply(
-        _login_stream(spark, input_path, max_files),
+        _login_stream(spark, input_path, max_files, buckets),
         FailBursts(2, 2),
         "user_id STRING, first_s LONG, last_s LONG, fail_count LONG",
     )
@@ -107,13 +111,14 @@ def run_login_fail_bursts_stream(
 
 
 def run_temperature_alert_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Rises not undone within a 1 s hold, tolerating 1 s of disorder."""
     configure(spark)
     readings = read_stream(spark, input_path, "sensor_readings", max_files_per_trigger=max_files)
     readings = readings.withColumn("sensor_id", trim_blanks(F.col("sensor_id"))).where(F.col("temperature").isNotNull())
-    ordered = _ordered_input(readings, "sensor_id", F.lit("reading"), F.col("temperature"), "1 second")
+    ordered = _ordered_input(readings, "sensor_id", F.lit("reading"), F.col("temperature"), "1 second", buckets)
     alerts = _apply(ordered, TemperatureRises(1, 1), "sensor_id STRING, rise_s LONG, alert_s LONG")
     rows = alerts.select(
         "sensor_id", F.timestamp_seconds("rise_s").alias("rise_ts"), F.timestamp_seconds("alert_s").alias("alert_ts")
@@ -122,13 +127,14 @@ def run_temperature_alert_stream(
     return read_sink(spark, f"{output}/alerts", "sensor_id STRING, rise_ts TIMESTAMP, alert_ts TIMESTAMP")
 
 
-def _order_stream(spark, input_path, max_files):
+def _order_stream(spark, input_path, max_files, buckets):
     events = read_stream(spark, input_path, "order_events", max_files_per_trigger=max_files)
-    return _ordered_input(events, "order_id", trim_blanks(F.col("event_type")), F.lit(None), "1 millisecond")
+    return _ordered_input(events, "order_id", trim_blanks(F.col("event_type")), F.lit(None), "1 millisecond", buckets)
 
 
 def run_order_pattern_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Creates matched to the next pay within 15 min; timeouts at their deadline.
 
@@ -136,7 +142,7 @@ def run_order_pattern_stream(
     """
     configure(spark)
     matched = _apply(
-        _order_stream(spark, input_path, max_files),
+        _order_stream(spark, input_path, max_files, buckets),
         CreateThenPay(900),
         "order_id STRING, status STRING, create_s LONG, pay_s LONG, deadline_s LONG",
     )
@@ -160,11 +166,12 @@ def run_order_state_stream(
     grace_s: int = 3600,
     max_files: int | None = 1,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Order reconciliation with a finite grace; ``paid`` and each other status under its own label."""
     configure(spark)
     settled = _apply(
-        _order_stream(spark, input_path, max_files),
+        _order_stream(spark, input_path, max_files, buckets),
         Reconcile(900, grace_s),
         "order_id STRING, status STRING, create_s LONG, pay_s LONG",
     )
@@ -183,7 +190,8 @@ TAGGED = "user_id BIGINT, advert_id BIGINT, day DATE, epoch_s BIGINT, province S
 
 
 def run_ad_click_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Daily click cap with a blacklist side table, then passed clicks per province.
 
@@ -205,7 +213,7 @@ def run_ad_click_stream(
         F.col("src_row").alias("r"),
         "ts",
     ).where(F.col("user_id").isNotNull() & F.col("advert_id").isNotNull())
-    bucket = F.pmod(F.hash("user_id", "advert_id", "day"), F.lit(BUCKETS)).alias("bucket")
+    bucket = F.pmod(F.hash("user_id", "advert_id", "day"), F.lit(buckets)).alias("bucket")
     tagged = keyed.select(bucket, "*").groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=ClickCap(100, 8 * 3600), outputStructType=TAGGED, outputMode="Append", timeMode="EventTime"
     )
@@ -220,7 +228,7 @@ def run_ad_click_stream(
     )
     counts = stream_sliding_counts(
         passed, F.col("province"), F.col("epoch_s"), F.col("province").isNotNull(),
-        event_time="ts", size=3600, slide=5, unit_ms=1000,
+        event_time="ts", size=3600, slide=5, unit_ms=1000, buckets=buckets,
     )
     rows = counts.select(
         F.col("key").alias("province"),

@@ -25,6 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+# Key buckets of the state; fixed for the life of a checkpoint, since it
+# decides which state group a key's panes live in.
+DEFAULT_BUCKETS = 256
+
 PANES = "key STRING, pane LONG, n LONG"
 MARK = "emitted LONG, timer LONG"
 OUTPUT = "key STRING, window_end LONG, count LONG"
@@ -139,7 +143,7 @@ def stream_sliding_counts(
     size: int,
     slide: int,
     unit_ms: int,
-    buckets: int = 64,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """``key, window_end, count`` (``window_end`` in the time unit) for a watermarked stream.
 

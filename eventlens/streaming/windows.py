@@ -18,7 +18,7 @@ from eventlens.streaming.common import (
     run,
     write_report,
 )
-from eventlens.streaming.sliding import key_struct_json, stream_sliding_counts
+from eventlens.streaming.sliding import DEFAULT_BUCKETS, key_struct_json, stream_sliding_counts
 
 HOURLY = "window_start TIMESTAMP, window_end TIMESTAMP, count BIGINT"
 HOURLY_UV = "window_start TIMESTAMP, window_end TIMESTAMP, uv BIGINT"
@@ -81,7 +81,13 @@ def run_unique_visitor_stream(
 
 
 def run_app_marketing_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    *,
+    max_files: int | None = 1,
+    available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Events per (channel, behaviour) over one-day windows sliding by 5 s, from pane state."""
     configure(spark)
@@ -97,6 +103,7 @@ def run_app_marketing_stream(
         size=86_400_000,
         slide=5_000,
         unit_ms=1,
+        buckets=buckets,
     )
     parsed = F.from_json("key", "channel STRING, behavior STRING")
     rows = counts.select(
@@ -124,7 +131,13 @@ def _rank_batch(batch: DataFrame) -> DataFrame:
 
 
 def run_hot_pages_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    *,
+    max_files: int | None = 1,
+    available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Top 3 URLs per 10-minute window sliding by 5 s, tolerating 1 s of disorder.
 
@@ -153,6 +166,7 @@ def run_hot_pages_stream(
         size=600,
         slide=5,
         unit_ms=1000,
+        buckets=buckets,
     ).withColumnRenamed("key", "url")
     writer = counts.writeStream.foreachBatch(batch_folder_writer(f"{output}/ranked", transform=_rank_batch))
     query = run(writer, f"{output}/_checkpoint", available_now=available_now)
