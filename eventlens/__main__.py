@@ -75,8 +75,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = SparkSession.builder.appName(f"eventlens-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.input, args.output, **{k: _value(v) for k, v in params.items()})
+    spark = (
+        SparkSession.builder.appName(f"eventlens-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    )
+    values = {k: _value(v) for k, v in params.items()}
+    result = JOBS[args.job](spark, args.input, args.output, **values)
+    if values.get("available_now") is False:
+        # A continuous stream: keep the process alive while its queries run.
+        spark.streams.awaitAnyTermination()
     if args.show:
         result.show(args.show, truncate=False)
 
