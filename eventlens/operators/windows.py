@@ -61,20 +61,30 @@ def sliding_count_runs(
         .groupBy(*keys, (epoch_floor(t, slide) + F.lit(slide)).alias("_pane"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    changes = (
-        panes.select(*keys, F.col("_pane").alias("_at"), F.col("_n").alias("_d"))
-        .unionByName(panes.select(*keys, (F.col("_pane") + F.lit(size)).alias("_at"), (-F.col("_n")).alias("_d")))
-        .groupBy(*keys, "_at")
-        .agg(F.sum("_d").alias("_d"))
-        .where(F.col("_d") != 0)
-    )
+    # Each pane adds its count at its end and removes it one window later.
+    changes = panes.select(
+        *keys,
+        F.explode(
+            F.array(
+                F.struct(F.col("_pane").alias("at"), F.col("_n").alias("d")),
+                F.struct((F.col("_pane") + F.lit(size)).alias("at"), (-F.col("_n")).alias("d")),
+            )
+        ).alias("_c"),
+    ).select(*keys, F.col("_c.at").alias("_at"), F.col("_c.d").alias("_d"))
+    # All per-key windows share one partitioning: a single shuffle by key.
     by_key = Window.partitionBy(*keys).orderBy("_at")
-    runs = changes.select(
+    level = changes.select(
         *keys,
         "_at",
-        F.sum("_d").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("count"),
-        F.lead("_at").over(by_key).alias("_next"),
+        # RANGE frame: changes at the same instant are summed together.
+        F.sum("_d").over(by_key.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("count"),
+        F.lead("_at").over(by_key).alias("_next_row"),
+    )
+    instants = level.where(F.col("_next_row").isNull() | (F.col("_next_row") != F.col("_at")))
+    starts = instants.withColumn("_prev", F.lag("count").over(by_key)).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("count"))
     )
+    runs = starts.select(*keys, "_at", "count", F.lead("_at").over(by_key).alias("_next"))
     return runs.where(F.col("count") > 0).select(
         *keys,
         F.col("_at").alias("first_end"),
