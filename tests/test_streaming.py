@@ -164,3 +164,93 @@ def test_same_second_across_batches_is_kept_and_late_hour_is_dropped(spark, n_fi
     assert got[t0 + 3600] == 1 and got[t0 + 7200] == 1
     report = spark.read.json(f"{out}/report").collect()
     assert sum(r.late_rows_dropped for r in report) == 1
+
+
+def test_unique_visitor_stream(spark):
+    streamed, events = replay(spark, "user_behavior", windows.run_unique_visitor_stream)
+    batch = {r.window_start: r.uv for r in traffic.unique_visitors_hourly(events).collect()}
+    start = F.timestamp_seconds(F.col("epoch_s") - F.pmod("epoch_s", F.lit(3600)))
+    late_hours = {r.h for r in late_rows(events, "epoch_s", 0).where(F.col("behavior") == "pv").select(start.alias("h")).collect()}
+    got = {r.window_start: r.uv for r in streamed.collect()}
+    assert got and len(got) >= len(batch) - 1
+    for hour, uv in got.items():
+        assert uv <= batch[hour]
+        if hour not in late_hours:
+            assert uv == batch[hour]
+
+
+def test_hot_pages_stream(spark):
+    from eventlens.plans.web import hot_pages, requests
+    from eventlens.sources.access_log import parse_access_log
+
+    streamed, _ = replay(spark, "access_log", windows.run_hot_pages_stream)
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    split_feed(f"{data_root()}/sf0.01/access_log.parquet", scratch)
+    lines = read_feed(spark, scratch, "access_log", stored_order=True)
+    # A line is late when below the largest earlier parsed time minus 1 s, in arrival order.
+    parsed = parse_access_log(lines)[0].join(lines.select("file_name", "line_no", "src_file", "src_row"), ["file_name", "line_no"])
+    late = late_rows(parsed.withColumn("epoch_s", F.unix_seconds("ts")), "epoch_s", 1)
+    late_ends = set()
+    for r in late.select("epoch_s").collect():
+        first = r.epoch_s - r.epoch_s % 5 + 5
+        late_ends.update(range(first, first + 600, 5))
+    batch = hot_pages(requests(spark, f"{data_root()}/sf0.01/access_log.parquet")[0])
+    expected = {(int(r.window_end.timestamp()), r.rank, r.url, r["count"]) for r in batch.collect()}
+    got = {(int(r.window_end.timestamp()), r.rank, r.url, r["count"]) for r in streamed.collect()}
+    assert got and len(got) == streamed.count()
+    clean = {row for row in got if row[0] not in late_ends}
+    assert clean <= expected
+    emitted_ends = {row[0] for row in got}
+    assert {row for row in expected if row[0] in emitted_ends and row[0] not in late_ends} == clean
+
+
+def test_app_marketing_stream(spark):
+    streamed, events = replay(spark, "market_events", windows.run_app_marketing_stream)
+    from eventlens.plans.marketing import channel_behavior_counts
+
+    batch = {(r.channel, r.behavior, r.window_end): r["count"] for r in channel_behavior_counts(events).collect()}
+    late = late_rows(events.withColumn("epoch_s", F.col("epoch_ms")), "epoch_s", 0)
+    late_ms = [r.epoch_ms for r in late.select("epoch_ms").collect()]
+    got = {(r.channel, r.behavior, r.window_end): r["count"] for r in streamed.collect()}
+    assert got and len(got) == streamed.count()
+    for key, count in got.items():
+        end = int(key[2].timestamp() * 1000)
+        touched = any(end - 86_400_000 <= t < end for t in late_ms)
+        assert count <= batch[key]
+        if not touched:
+            assert count == batch[key]
+
+
+def test_ad_click_stream_tags_match_batch_for_on_time_groups(spark):
+    from eventlens.operators.ads import tag_clicks
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    staged = split_feed(f"{data_root()}/sf0.01/ad_clicks.parquet", f"{scratch}/staged")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    land(staged[: PARTS // 2], landing)
+    detectors.run_ad_click_stream(spark, landing, f"{scratch}/out")
+    land(staged[PARTS // 2:], landing, PARTS // 2)
+    detectors.run_ad_click_stream(spark, landing, f"{scratch}/out")
+    clicks = read_feed(spark, landing, "ad_clicks", stored_order=True)
+    batch = tag_clicks(clicks)
+    group = ["user_id", "advert_id", "day"]
+    late_groups = late_rows(batch, "epoch_s", 0).select(*group).distinct()
+    on_time = batch.select(*group).distinct().join(late_groups, group, "left_anti")
+    tagged = spark.read.parquet(f"{scratch}/out/tagged").join(on_time, group)
+    expected = batch.join(on_time, group).groupBy(*group, "tag").count()
+    got = tagged.groupBy(*group, "tag").count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    black = detectors.blacklist_table(spark, f"{scratch}/out").join(on_time, group)
+    assert black.count() == expected.where(F.col("tag") == "blacklisted").count()
+
+
+def test_login_fail_bursts_stream(spark):
+    streamed, events = replay(spark, "login_events", detectors.run_login_fail_bursts_stream)
+    final_wm = events.agg(F.max("epoch_s")).collect()[0][0] - 3
+    quiet = _on_time_keys(events, "user_id", 3)
+    settled = events.groupBy("user_id").agg(F.max("epoch_s").alias("m")).where(F.col("m") + 2 < final_wm).select("user_id")
+    keys = quiet.join(settled, "user_id")
+    expected = sorted(map(tuple, logins.fail_bursts(events).join(keys, "user_id").collect()))
+    got = sorted(map(tuple, streamed.join(keys, "user_id").collect()))
+    assert expected and got == expected
