@@ -106,6 +106,15 @@ def fail_pairs_sticky(logins: DataFrame, *, gap_s: int = 2, order: Sequence[str]
     )
 
 
+def _burst_spans(attempts_with_runs: DataFrame, min_fails: int, span_s: int) -> DataFrame:
+    runs = attempts_with_runs
+    hits = runs.where("is_fail").groupBy("user_id", "run_id", F.col("epoch_s").alias("sec")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    stops = runs.where(~F.col("is_fail")).select("user_id", "run_id", F.col("epoch_s").alias("stop_s"))
+    return fold_spans(hits, stops, ["user_id"], span_s, min_hits=min_fails, with_run=True)
+
+
 def fail_bursts(
     logins: DataFrame, *, min_fails: int = 2, span_s: int = 2, order: Sequence[str] = ORDER
 ) -> DataFrame:
@@ -115,13 +124,50 @@ def fail_bursts(
     burst of its run; a non-failure at or before the end cancels the burst.
     Returns ``user_id, first_fail_ts, last_fail_ts, fail_count``.
     """
-    attempts = _attempts(logins)
-    runs = _runs(attempts, ~F.col("is_fail"), order)
-    hits = runs.where("is_fail").groupBy("user_id", "run_id", F.col("epoch_s").alias("sec")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    stops = runs.where(~F.col("is_fail")).select("user_id", "run_id", F.col("epoch_s").alias("stop_s"))
-    spans = fold_spans(hits, stops, ["user_id"], span_s, min_hits=min_fails)
+    runs = _runs(_attempts(logins), ~F.col("is_fail"), order)
+    spans = _burst_spans(runs, min_fails, span_s)
     return spans.select(
         *_alert_cols(F.col("start_s"), F.col("last_s")), F.col("hits").cast("bigint").alias("fail_count")
     )
+
+
+def burst_sources(
+    logins: DataFrame, *, min_fails: int = 2, span_s: int = 2, order: Sequence[str] = ORDER
+) -> DataFrame:
+    """Client addresses behind alerting login bursts, per UTC day.
+
+    Each failure of an alerting burst (rule of ``fail_bursts``) is tied to
+    its burst: the latest burst of the same run starting at or before it,
+    if the failure lies within that burst's span. That as-of lookup is a
+    running maximum per (user, run), so an attacked account with millions of
+    failures is still split across tasks. Returns ``day, ip, bursts,
+    accounts, failures``: distinct bursts and accounts the address took part
+    in, and its failures inside them; the day is the burst start's UTC date.
+    """
+    runs = _runs(_attempts(logins), ~F.col("is_fail"), order)
+    spans = _burst_spans(runs, min_fails, span_s)
+    # Burst starts are marks sorted before the failures of the same second.
+    fails = runs.where("is_fail").select(
+        "user_id", "run_id", "epoch_s", "ip", F.lit(1).alias("_o"), F.lit(None).cast("long").alias("_start")
+    )
+    marks = spans.select(
+        "user_id",
+        "run_id",
+        F.col("start_s").alias("epoch_s"),
+        F.lit(None).cast("string").alias("ip"),
+        F.lit(0).alias("_o"),
+        F.col("start_s").alias("_start"),
+    )
+    tagged = running_aggregate(
+        fails.unionByName(marks), ["user_id", "run_id"], ["epoch_s", "_o"], "_start", "_burst", how="max"
+    )
+    members = (
+        tagged.where(F.col("_o") == 1)
+        .join(spans.select("user_id", "run_id", F.col("start_s").alias("_burst"), "end_s"), ["user_id", "run_id", "_burst"])
+        .where(F.col("epoch_s") <= F.col("end_s"))
+    )
+    return members.groupBy(F.to_date(F.timestamp_seconds("_burst")).alias("day"), "ip").agg(
+        F.count_distinct("user_id", "_burst").alias("bursts"),
+        F.count_distinct("user_id").alias("accounts"),
+        F.count(F.lit(1)).alias("failures"),
+    )

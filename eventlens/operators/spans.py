@@ -85,13 +85,15 @@ def fold_spans(
     *,
     min_hits: int = 1,
     block_s: int = 3600,
+    with_run: bool = False,
 ) -> DataFrame:
     """Spans of each run, from per-second hit counts and run stop times.
 
     ``hits``: ``keys, run_id, sec, n`` -- one row per second with hits.
     ``stops``: ``keys, run_id, stop_s`` -- the time of the stop ending a run.
     Returns ``keys, start_s, end_s, last_s, hits`` for kept spans holding at
-    least ``min_hits`` hits. ``block_s`` must exceed ``span``.
+    least ``min_hits`` hits (and ``run_id`` when ``with_run`` is set).
+    ``block_s`` must exceed ``span``.
     """
     if block_s <= span:
         raise ValueError("block_s must be longer than the span")
@@ -171,4 +173,4 @@ def fold_spans(
     kept = folded.join(stops, on=run_keys, how="left").where(
         F.col("stop_s").isNull() | (F.col("stop_s") > F.col("end_s"))
     )
-    return kept.select(*keys, "start_s", "end_s", "last_s", "hits")
+    return kept.select(*(run_keys if with_run else keys), "start_s", "end_s", "last_s", "hits")

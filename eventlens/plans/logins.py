@@ -127,3 +127,8 @@ WITH s AS (
 SELECT user_id, event_type, epoch_s, wm AS watermark_s, wm - epoch_s AS behind_s
 FROM s WHERE epoch_s < wm
 """
+
+
+def login_attack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client addresses behind login-failure bursts, per UTC day."""
+    return logins.burst_sources(_logins(spark, data_dir))

@@ -69,3 +69,39 @@ def temperature_alerts(rows, hold=1):
             events.append((sid, t, seq, kind))
             prev = temp
     return [(k, s, s + hold) for k, s, _, _ in spans_model(events, hold, 1)]
+
+
+def burst_sources(rows, span=2, min_hits=2):
+    """rows: (user_id, ip, event_type, epoch_s, seq) -> {(day, ip): (bursts, accounts, failures)}."""
+    import datetime as dt
+
+    by_user = defaultdict(list)
+    for u, ip, et, t, seq in rows:
+        if u is not None and t is not None:
+            by_user[u].append((t, seq, et == "fail", ip))
+    members = []  # (user, burst start, ip)
+    for u, evs in by_user.items():
+        evs.sort(key=lambda e: (e[0], e[1]))
+        spans = []  # [start, end, hits, ips]
+        def close(stop_t):
+            for s in spans:
+                if s[2] >= min_hits and (stop_t is None or stop_t > s[1]):
+                    members.extend((u, s[0], ip) for ip in s[3])
+        for t, _, fail, ip in evs:
+            if not fail:
+                close(t)
+                spans = []
+            elif spans and t <= spans[-1][1]:
+                spans[-1][2] += 1
+                spans[-1][3].append(ip)
+            else:
+                spans.append([t, t + span, 1, [ip]])
+        close(None)
+    out = defaultdict(lambda: [set(), set(), 0])
+    for u, start, ip in members:
+        day = dt.datetime.fromtimestamp(start, dt.timezone.utc).date().isoformat()
+        cell = out[(day, ip)]
+        cell[0].add((u, start))
+        cell[1].add(u)
+        cell[2] += 1
+    return {k: (len(v[0]), len(v[1]), v[2]) for k, v in out.items()}

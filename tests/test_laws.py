@@ -97,3 +97,18 @@ def test_split_outputs_agrees_with_cap_and_blacklist(spark, folder):
     tags = {r.tag: r.n for r in ads.split_outputs(spark, data_dir).groupBy("tag").agg(F.count("*").alias("n")).collect()}
     assert tags.get("passed", 0) == ads.click_cap_filter(spark, data_dir).count()
     assert tags.get("blacklisted", 0) == ads.click_blacklist(spark, data_dir).count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_burst_sources_match_model(spark, folder):
+    from tests import models
+
+    data_dir = f"{data_root()}/{folder}"
+    raw = read_feed(spark, f"{data_dir}/login_events.parquet", "login_events", stored_order=True)
+    rows = [(r.user_id, r.ip, r.event_type, r.epoch_s, r.src_row) for r in raw.collect()]
+    expected = models.burst_sources(rows)
+    got = {
+        (r.day.isoformat(), r.ip): (r.bursts, r.accounts, r.failures)
+        for r in logins.login_attack_sources(spark, data_dir).collect()
+    }
+    assert expected and got == expected
