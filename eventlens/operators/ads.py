@@ -12,8 +12,9 @@ rank of a click is never computed by sorting its group. Instead:
    per group is bounded by the seconds in a day;
 2. a running sum over those per-second counts gives, for every second, the
    number of the group's clicks before it;
-3. that offset is joined back to the clicks. Only the one second per group
-   that holds click cap+1 needs its clicks ranked by stored order.
+3. that offset is joined back to the clicks, and clicks are ranked by
+   stored order within their second only. Only the one second per group
+   that holds click cap+1 decides anything by that rank.
 """
 
 from __future__ import annotations
@@ -73,17 +74,20 @@ def tag_clicks(
     joined = valid.join(seconds, on=[*group, "epoch_s"], how="inner") if reset_offset_s is not None else (
         valid.join(seconds.drop("day"), on=["user_id", "advert_id", "epoch_s"], how="inner")
     )
-    straddles = (F.col("before") <= cap) & (F.col("before") + F.col("n") > cap)
-    easy = joined.where(~straddles).withColumn(
-        "tag", F.when(F.col("before") + F.col("n") <= cap, F.lit("passed")).otherwise(F.lit("dropped"))
-    )
+    # The join already partitions clicks by (group, second); ranking within
+    # that partition adds a sort, no shuffle. Only the second holding click
+    # cap + 1 has ranks that matter.
     w = Window.partitionBy(*group, "epoch_s").orderBy(*order)
     pos = F.col("before") + F.row_number().over(w)
-    hard = joined.where(straddles).withColumn(
+    tagged = joined.withColumn(
         "tag",
-        F.when(pos <= cap, F.lit("passed")).when(pos == cap + 1, F.lit("blacklisted")).otherwise(F.lit("dropped")),
+        F.when(F.col("before") + F.col("n") <= cap, F.lit("passed"))
+        .when(F.col("before") > cap, F.lit("dropped"))
+        .when(pos <= cap, F.lit("passed"))
+        .when(pos == cap + 1, F.lit("blacklisted"))
+        .otherwise(F.lit("dropped")),
     )
-    return easy.unionByName(hard).drop("n", "before", "total")
+    return tagged.drop("n", "before", "total")
 
 
 def capped_clicks(clicks: DataFrame, *, cap: int = DEFAULT_CAP, reset_offset_s: int | None = UTC8) -> DataFrame:

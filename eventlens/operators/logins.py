@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.scans import previous_rows, running_aggregate
+from eventlens.operators.scans import materialize, previous_rows, running_aggregate
 from eventlens.operators.spans import fold_spans
 
 FAIL = "fail"
@@ -67,15 +67,20 @@ def fail_streaks(logins: DataFrame, *, n: int = 3, gap_s: int = 2, order: Sequen
 
 
 def _runs(attempts: DataFrame, is_stop: Column, order: Sequence[str]) -> DataFrame:
-    """Number each user's runs: ``run_id`` counts stop events strictly before a row."""
-    return running_aggregate(
-        attempts.withColumn("_stop", is_stop.cast("long")),
-        ["user_id"],
-        list(order),
-        "_stop",
-        "run_id",
-        how="sum",
-        inclusive=False,
+    """Number each user's runs: ``run_id`` counts stop events strictly before a row.
+
+    The result is materialized: every detector reads it more than once.
+    """
+    return materialize(
+        running_aggregate(
+            attempts.withColumn("_stop", is_stop.cast("long")),
+            ["user_id"],
+            list(order),
+            "_stop",
+            "run_id",
+            how="sum",
+            inclusive=False,
+        ).drop("_stop")
     )
 
 
@@ -86,10 +91,18 @@ def fail_pairs_sticky(logins: DataFrame, *, gap_s: int = 2, order: Sequence[str]
     k - 1, only if every gap between consecutive failures of the run up to k
     is under ``gap_s``: after one slow gap the run gives no more alerts.
     """
-    attempts = _attempts(logins)
+    attempts = _attempts(logins).select("user_id", "is_fail", *order)
     prev = previous_rows(attempts, ["user_id"], list(order), ["is_fail", "epoch_s"], "_prev", k=1)
     last = F.try_element_at("_prev", F.lit(-1))
-    prev = prev.withColumn("_pfail", F.coalesce(last["is_fail"], F.lit(False))).withColumn("_pts", last["epoch_s"])
+    prev = materialize(
+        prev.select(
+            "user_id",
+            "is_fail",
+            *order,
+            F.coalesce(last["is_fail"], F.lit(False)).alias("_pfail"),
+            last["epoch_s"].alias("_pts"),
+        )
+    )
     chained = F.col("is_fail") & F.col("_pfail")
     slow = chained & (F.col("epoch_s") - F.col("_pts") >= gap_s)
     runs = _runs(prev, ~F.col("is_fail"), order).withColumn("_slow", slow).withColumn("_chained", chained)
@@ -124,7 +137,7 @@ def fail_bursts(
     burst of its run; a non-failure at or before the end cancels the burst.
     Returns ``user_id, first_fail_ts, last_fail_ts, fail_count``.
     """
-    runs = _runs(_attempts(logins), ~F.col("is_fail"), order)
+    runs = _runs(_attempts(logins).select("user_id", "is_fail", *order), ~F.col("is_fail"), order)
     spans = _burst_spans(runs, min_fails, span_s)
     return spans.select(
         *_alert_cols(F.col("start_s"), F.col("last_s")), F.col("hits").cast("bigint").alias("fail_count")
@@ -144,8 +157,8 @@ def burst_sources(
     accounts, failures``: distinct bursts and accounts the address took part
     in, and its failures inside them; the day is the burst start's UTC date.
     """
-    runs = _runs(_attempts(logins), ~F.col("is_fail"), order)
-    spans = _burst_spans(runs, min_fails, span_s)
+    runs = _runs(_attempts(logins).select("user_id", "ip", "is_fail", *order), ~F.col("is_fail"), order)
+    spans = materialize(_burst_spans(runs, min_fails, span_s))
     # Burst starts are marks sorted before the failures of the same second.
     fails = runs.where("is_fail").select(
         "user_id", "run_id", "epoch_s", "ip", F.lit(1).alias("_o"), F.lit(None).cast("long").alias("_start")

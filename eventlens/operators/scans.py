@@ -25,6 +25,18 @@ from pyspark.sql import functions as F
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into ``spark.checkpoint.dir`` and read it from there.
+
+    A bucketed scan reads its input twice (rows and per-bucket summaries),
+    and a chain of scans would multiply those reads down to the source.
+    Detectors therefore checkpoint the narrow result of each scan before the
+    next one; the checkpoint lives on shared storage, so a lost executor
+    does not send the work back to the source either.
+    """
+    return df.checkpoint(eager=True)
+
+
 def _combine(how: str, inner: Column, carried: Column) -> Column:
     if how == "sum":
         return F.coalesce(inner, F.lit(0)) + F.coalesce(carried, F.lit(0))

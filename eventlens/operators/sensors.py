@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import trim_blanks
-from eventlens.operators.scans import previous_rows, running_aggregate
+from eventlens.operators.scans import materialize, previous_rows, running_aggregate
 from eventlens.operators.spans import fold_spans
 
 HOLD_S = 1
@@ -32,20 +32,27 @@ def readings(raw: DataFrame) -> DataFrame:
 
 def temperature_alerts(raw: DataFrame, *, hold_s: int = HOLD_S, order: Sequence[str] = ORDER) -> DataFrame:
     """``sensor_id, rise_ts, alert_ts`` for every rise not undone within ``hold_s``."""
-    r = readings(raw)
+    r = readings(raw).select("sensor_id", "temperature", *order)
     prev = previous_rows(r, ["sensor_id"], list(order), ["temperature"], "_prev", k=1)
     before = F.try_element_at("_prev", F.lit(-1))["temperature"]
-    prev = prev.withColumn("_rise", F.coalesce(F.col("temperature") > before, F.lit(False))).withColumn(
-        "_fall", F.coalesce(F.col("temperature") < before, F.lit(False))
+    flags = materialize(
+        prev.select(
+            "sensor_id",
+            *order,
+            F.coalesce(F.col("temperature") > before, F.lit(False)).alias("_rise"),
+            F.coalesce(F.col("temperature") < before, F.lit(False)).alias("_fall"),
+        )
     )
-    runs = running_aggregate(
-        prev.withColumn("_stop", F.col("_fall").cast("long")),
-        ["sensor_id"],
-        list(order),
-        "_stop",
-        "run_id",
-        how="sum",
-        inclusive=False,
+    runs = materialize(
+        running_aggregate(
+            flags.withColumn("_stop", F.col("_fall").cast("long")),
+            ["sensor_id"],
+            list(order),
+            "_stop",
+            "run_id",
+            how="sum",
+            inclusive=False,
+        ).select("sensor_id", "run_id", "epoch_s", "_rise", "_fall")
     )
     hits = runs.where("_rise").groupBy("sensor_id", "run_id", F.col("epoch_s").alias("sec")).agg(
         F.count(F.lit(1)).alias("n")

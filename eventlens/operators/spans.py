@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.scans import materialize
+
 NONE = -(2**62)
 SPAN_T = "struct<start:bigint,end:bigint,last:bigint,cnt:bigint>"
 
@@ -98,8 +100,10 @@ def fold_spans(
     if block_s <= span:
         raise ValueError("block_s must be longer than the span")
     run_keys = [*keys, "run_id"]
-    blocks = hits.groupBy(*run_keys, (F.col("sec") - F.pmod("sec", F.lit(block_s))).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("seq")
+    blocks = materialize(
+        hits.groupBy(*run_keys, (F.col("sec") - F.pmod("sec", F.lit(block_s))).alias("block")).agg(
+            F.sort_array(F.collect_list(F.struct("sec", "n"))).alias("seq")
+        )
     )
     # Exit of every block for every entry state: only the open span's end
     # matters, so this fold keeps one number.

@@ -23,11 +23,15 @@ def province_sliding_counts(passed: DataFrame, *, size: int = PROVINCE_WINDOW_S,
 
 
 def ad_click_outputs(clicks: DataFrame, *, cap: int = ads.DEFAULT_CAP, reset_offset_s: int = ads.UTC8) -> tuple[DataFrame, DataFrame]:
-    """(province counts, blacklist) of the ad-click job over stored-order clicks."""
+    """(province counts, blacklist) of the ad-click job over stored-order clicks.
+
+    The blacklist needs only per-second click counts, so it does not repeat
+    the tagging of every click that the province counts need.
+    """
     tagged = ads.tag_clicks(clicks, cap=cap, reset_offset_s=reset_offset_s)
     passed = tagged.where(F.col("tag") == "passed")
-    blacklist = tagged.where(F.col("tag") == "blacklisted").select(
-        "user_id", "advert_id", "day", F.timestamp_seconds("epoch_s").alias("flagged_ts")
+    blacklist = ads.click_blacklist(clicks, cap=cap, reset_offset_s=reset_offset_s).select(
+        "user_id", "advert_id", "day", "flagged_ts"
     )
     return province_sliding_counts(passed), blacklist
 

@@ -31,3 +31,4 @@ def fail_if_rejected(rejects: DataFrame, what: str) -> None:
     """Strict mode: raise when any line was rejected."""
     if rejects.limit(1).count():
         raise ValueError(f"{what}: input has lines that do not parse (strict mode)")
+

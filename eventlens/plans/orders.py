@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import trim_blanks
 from eventlens.operators import orders
+from eventlens.operators.scans import materialize
 from eventlens.plans.common import feed, output_for, prepare
 from eventlens.sources.sinks import write_table
 from eventlens.sources.tables import read_feed
@@ -51,7 +52,7 @@ def run_labelled_sinks(spark: SparkSession, input_path: str, output: str) -> Dat
     """
     prepare(spark)
     events = read_feed(spark, input_path, "order_events")
-    rows = orders.reconcile_orders(events)
+    rows = materialize(orders.reconcile_orders(events))
     counts = {}
     for status in STATUSES:
         path = f"{output}/{status}"

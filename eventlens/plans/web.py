@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.ranking import leaderboard_report, top_n_from_runs
 from eventlens.operators.windows import runs_as_timestamps, sliding_count_runs, sliding_counts
+from eventlens.operators.scans import materialize
 from eventlens.plans.common import fail_if_rejected, feed, output_for, prepare, write_and_read
 from eventlens.sources.access_log import parse_access_log
 from eventlens.sources.sinks import write_table
@@ -29,8 +30,12 @@ def url_count_runs(parsed: DataFrame, size: int, slide: int) -> DataFrame:
 
 
 def hot_pages(parsed: DataFrame, *, size: int = PAGE_WINDOW_S, slide: int = PAGE_SLIDE_S, top_n: int = TOP_PAGES) -> DataFrame:
-    """Top URLs per sliding window: ``window_end, rank, url, count``."""
-    ranked = top_n_from_runs(url_count_runs(parsed, size, slide), "url", top_n, slide)
+    """Top URLs per sliding window: ``window_end, rank, url, count``.
+
+    The per-URL count runs feed three branches of the ranking, so they are
+    materialized once.
+    """
+    ranked = top_n_from_runs(materialize(url_count_runs(parsed, size, slide)), "url", top_n, slide)
     return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "url", "count")
 
 
@@ -97,7 +102,7 @@ def hot_ips_top_n(
     prepare(spark)
     parsed, _ = requests(spark, feed(data_dir, "access_log"))
     runs = sliding_count_runs(parsed.select("ip", "epoch_s"), ["ip"], "epoch_s", size, slide)
-    ranked = top_n_from_runs(runs, "ip", top_n, slide)
+    ranked = top_n_from_runs(materialize(runs), "ip", top_n, slide)
     return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "ip", "count")
 
 
