@@ -47,12 +47,15 @@ def run_landing_ingest_job(spark: SparkSession, input_path: str, output: str, *,
     """
     prepare(spark)
     landed = _landed(spark, input_path)
+    parsed = {name: parse_feed_lines(feed_lines(landed, name), name) for name in INGEST_RULES}
     all_rejects = None
+    for _, rejects in parsed.values():
+        all_rejects = rejects if all_rejects is None else all_rejects.unionByName(rejects)
+    if strict:
+        fail_if_rejected(all_rejects, "landed feeds")
     report = []
-    for name in INGEST_RULES:
-        typed, rejects = parse_feed_lines(feed_lines(landed, name), name)
+    for name, (typed, _) in parsed.items():
         write_table(typed, f"{output}/{name}")
-        all_rejects = rejects if all_rejects is None else all_rejects.unionByName(rejects)
         report.append(
             spark.read.parquet(f"{output}/{name}").agg(F.count(F.lit(1)).alias("lines")).select(
                 F.lit(name).alias("feed"), F.lit("loaded").alias("outcome"), "lines"
@@ -60,8 +63,6 @@ def run_landing_ingest_job(spark: SparkSession, input_path: str, output: str, *,
         )
     write_table(all_rejects, f"{output}/rejects")
     written = spark.read.parquet(f"{output}/rejects")
-    if strict:
-        fail_if_rejected(written, "landed feeds")
     rejected = written.groupBy("feed").agg(F.count(F.lit(1)).alias("lines")).select(
         "feed", F.lit("rejected").alias("outcome"), "lines"
     )

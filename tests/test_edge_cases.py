@@ -250,3 +250,20 @@ def test_span_fold_across_many_small_blocks_matches_model(spark):
     for block_s in (3, 7, 3600):
         got = fold_spans(hits, stops, ["user_id"], 2, min_hits=2, block_s=block_s)
         assert sorted(map(tuple, got.select("user_id", "start_s", "last_s", "hits").collect())) == expected
+
+
+def test_strict_ingest_fails_before_writing(spark):
+    import os
+
+    from eventlens.plans.landing import run_landing_ingest_job
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [{"feed": "logins", "file_name": "logins-a.csv", "line_no": 1, "line": "1,192.0.2.1,fail,100"},
+            {"feed": "logins", "file_name": "logins-a.csv", "line_no": 2, "line": "1,192.0.2.1"}]
+    schema = pa.schema([("feed", pa.string()), ("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), f"{folder}/landed_lines.parquet")
+    with pytest.raises(ValueError):
+        run_landing_ingest_job(spark, f"{folder}/landed_lines.parquet", f"{folder}/out", strict=True)
+    assert not os.path.exists(f"{folder}/out")
+    report = {(r.feed, r.outcome): r.lines for r in run_landing_ingest_job(spark, f"{folder}/landed_lines.parquet", f"{folder}/out").collect()}
+    assert report == {("logins", "loaded"): 1, ("logins", "rejected"): 1}
