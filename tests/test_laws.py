@@ -112,3 +112,48 @@ def test_burst_sources_match_model(spark, folder):
         for r in logins.login_attack_sources(spark, data_dir).collect()
     }
     assert expected and got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_repartitioning_the_input_changes_nothing(spark, folder):
+    from eventlens.operators import ads as ads_ops
+    from eventlens.operators import logins as login_ops
+    from eventlens.operators import orders as order_ops
+    from eventlens.operators import sensors as sensor_ops
+
+    data_dir = f"{data_root()}/{folder}"
+    clicks = read_feed(spark, f"{data_dir}/ad_clicks.parquet", "ad_clicks", stored_order=True)
+    attempts = read_feed(spark, f"{data_dir}/login_events.parquet", "login_events", stored_order=True)
+    events = read_feed(spark, f"{data_dir}/order_events.parquet", "order_events", stored_order=True)
+    readings = read_feed(spark, f"{data_dir}/sensor_readings.parquet", "sensor_readings", stored_order=True)
+    cases = [
+        (ads_ops.tag_clicks, clicks),
+        (login_ops.fail_pairs, attempts),
+        (login_ops.fail_bursts, attempts),
+        (order_ops.creates_followed_by_pay, events),
+        (sensor_ops.temperature_alerts, readings),
+    ]
+    from collections import Counter
+
+    for op, df in cases:
+        plain = Counter(map(tuple, op(df).collect()))
+        shuffled = Counter(map(tuple, op(df.repartition(7, "epoch_s")).collect()))
+        assert plain and plain == shuffled, op.__name__
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_outcomes_account_for_their_inputs(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
+    pattern = orders.order_pattern_job(spark, data_dir)
+    events = read_feed(spark, f"{data_dir}/order_events.parquet", "order_events").where(
+        F.col("order_id").isNotNull() & F.col("epoch_s").isNotNull()
+    )
+    creates = events.where(F.regexp_replace("event_type", r"^[ \t\r]+|[ \t\r]+\z", "") == "create").count()
+    assert pattern.count() == creates
+    tags = ads.split_outputs(spark, data_dir).count()
+    clicks = read_feed(spark, f"{data_dir}/ad_clicks.parquet", "ad_clicks").where(
+        F.col("user_id").isNotNull() & F.col("advert_id").isNotNull() & F.col("epoch_s").isNotNull()
+    )
+    assert tags == clicks.count()
+    for r in traffic.pv_uv_hourly(spark, data_dir).collect():
+        assert 0 <= r.uv <= r.pv

@@ -51,15 +51,15 @@ def land(paths, landing: str, first_index: int = 0) -> None:
         os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-def replay(spark, feed_name, run_job):
+def replay(spark, feed_name, run_job, parts: int = PARTS):
     """Run ``run_job(spark, landing, output)`` on half the parts, then again on all."""
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    staged = split_feed(f"{data_root()}/sf0.01/{feed_name}.parquet", f"{scratch}/staged")
+    staged = split_feed(f"{data_root()}/sf0.01/{feed_name}.parquet", f"{scratch}/staged", parts)
     landing = f"{scratch}/landing"
     os.makedirs(landing)
-    land(staged[: PARTS // 2], landing)
+    land(staged[: parts // 2], landing)
     run_job(spark, landing, f"{scratch}/out")
-    land(staged[PARTS // 2:], landing, PARTS // 2)
+    land(staged[parts // 2:], landing, parts // 2)
     result = run_job(spark, landing, f"{scratch}/out")
     return result, read_feed(spark, landing, feed_name, stored_order=True)
 
@@ -71,8 +71,9 @@ def test_stream_ingest_equals_batch_ingest(spark):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
-def test_page_view_stream(spark):
-    streamed, events = replay(spark, "user_behavior", windows.run_page_view_stream)
+@pytest.mark.parametrize("parts", [2, PARTS, 7])
+def test_page_view_stream(spark, parts):
+    streamed, events = replay(spark, "user_behavior", windows.run_page_view_stream, parts)
     batch = {r.window_start: r["count"] for r in traffic.page_views_hourly(events).collect()}
     start = F.timestamp_seconds(F.col("epoch_s") - F.pmod("epoch_s", F.lit(3600)))
     late = late_rows(events, "epoch_s", 0).where(F.col("behavior") == "pv")
