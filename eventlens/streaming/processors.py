@@ -109,7 +109,11 @@ class OrderedProcessor(StatefulProcessor):
 
 
 class FailPairs(OrderedProcessor):
-    """Alert when a failure follows a failure of the same user under ``gap_s``."""
+    """Alert when a failure follows a failure of the same user under ``gap_s``.
+
+    A user's last attempt is kept only while a later attempt could still
+    pair with it: once the watermark is ``gap_s`` past it, it is dropped.
+    """
 
     OUTPUT = ("user_id", "first_s", "last_s")
 
@@ -126,7 +130,8 @@ class FailPairs(OrderedProcessor):
         st[0], st[1] = fail, int(ev.t)
 
     def on_watermark(self, key, st, wm_ms, out):
-        pass
+        if st[1] is not None and (st[1] + self.gap_s) * 1000 <= wm_ms:
+            st[0], st[1] = False, None
 
     def deadline(self, st):
         return None

@@ -255,3 +255,19 @@ def test_login_fail_bursts_stream(spark):
     expected = sorted(map(tuple, logins.fail_bursts(events).join(keys, "user_id").collect()))
     got = sorted(map(tuple, streamed.join(keys, "user_id").collect()))
     assert expected and got == expected
+
+
+def test_login_pair_state_is_dropped_once_no_pair_can_form():
+    import pandas as pd
+
+    from eventlens.streaming.processors import FailPairs
+
+    proc = FailPairs(2)
+    st = proc.initial()
+    out = []
+    ev = pd.DataFrame([{"t": 100, "f": "a", "r": 0, "kind": "fail", "v": None}]).itertuples(index=False)
+    proc.step(("u",), st, next(ev), out)
+    proc.on_watermark(("u",), st, 101_000, out)
+    assert not proc.empty(st)
+    proc.on_watermark(("u",), st, 102_000, out)
+    assert proc.empty(st) and out == []
