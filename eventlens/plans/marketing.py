@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators import funnels
 from eventlens.operators.windows import sliding_counts
 from eventlens.plans.common import feed, output_for, prepare, write_and_read
 from eventlens.sources.tables import read_feed
@@ -49,7 +50,5 @@ SELECT user_id, behavior, channel, epoch_ms, make_timestamp(epoch_ms * 1000) AS
 
 def channel_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct devices per day and channel at each promotion step, with step rates."""
-    from eventlens.operators.funnels import channel_funnel_daily as funnel
-
     prepare(spark)
-    return funnel(read_feed(spark, feed(data_dir, "market_events"), "market_events"))
+    return funnels.channel_funnel_daily(read_feed(spark, feed(data_dir, "market_events"), "market_events"))

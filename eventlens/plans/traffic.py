@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators import traffic
+from eventlens.operators import funnels, traffic
 from eventlens.operators.lateness import dropped_page_views
 from eventlens.operators.ranking import top_n_from_runs
 from eventlens.operators.windows import sliding_count_runs
@@ -120,6 +120,4 @@ GROUP BY 1, 2
 
 def category_hourly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, carts, favourites and buys per category and hour, with buys per view."""
-    from eventlens.operators.funnels import category_hourly_conversion as conversion
-
-    return conversion(_behavior(spark, data_dir))
+    return funnels.category_hourly_conversion(_behavior(spark, data_dir))

@@ -13,10 +13,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# State store of the streaming jobs; transformWithStateInPandas needs RocksDB.
+STATE_STORE_CONF = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
 
 def apply_conf(spark: SparkSession) -> None:
     """Pin the session time zone to UTC and enable adaptive execution.
@@ -25,8 +29,6 @@ def apply_conf(spark: SparkSession) -> None:
     shared session.
     """
     for key, value in RECOMMENDED_CONF.items():
-        if key.startswith("spark.sql.streaming.stateStore"):
-            continue
         spark.conf.set(key, value)
 
 

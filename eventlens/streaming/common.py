@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.session import RECOMMENDED_CONF, apply_conf
+from eventlens.session import STATE_STORE_CONF, apply_conf
 from eventlens.sources.tables import FEED_SCHEMAS, ORDER_COLS
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def ship_processors() -> None:
@@ -32,7 +31,7 @@ def configure(spark: SparkSession) -> None:
     """UTC, adaptive execution, and the RocksDB state store that
     ``transformWithStateInPandas`` needs (set before a query first starts)."""
     apply_conf(spark)
-    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    spark.conf.set(*STATE_STORE_CONF)
     ship_processors()
 
 
