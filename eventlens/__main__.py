@@ -67,6 +67,7 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="eventlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True, help="feed location (Parquet file or folder)")

@@ -57,10 +57,12 @@ def run_split_outputs(spark: SparkSession, input_path: str, output: str, *, cap:
 
 
 def ad_click_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily click cap, blacklist side table and per-province sliding counts for a data folder."""
     return run_ad_click_job(spark, feed(data_dir, "ad_clicks"), output_for(spark, "ad_click_job", None))
 
 
 def split_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every click tagged passed, blacklisted or dropped, one output per tag, for a data folder."""
     return run_split_outputs(spark, feed(data_dir, "ad_clicks"), output_for(spark, "split_outputs", None))
 
 
@@ -75,10 +77,12 @@ def click_cap_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One blacklist record per user, ad and UTC+8 day with more than 100 clicks."""
     return ads.click_blacklist(_clicks(spark, data_dir, stored_order=False))
 
 
 def click_cap_no_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks passing a cap of 100 per user and ad over all time, with first and last passed times."""
     return ads.click_cap_totals(_clicks(spark, data_dir, stored_order=False))
 
 

@@ -10,14 +10,17 @@ from eventlens.sources.sinks import write_table
 
 
 def prepare(spark: SparkSession) -> None:
+    """Apply the session settings every job relies on."""
     apply_conf(spark)
 
 
 def feed(data_dir: str, name: str) -> str:
+    """Location of a feed inside a data folder."""
     return feed_path(data_dir, name)
 
 
 def output_for(spark: SparkSession, job: str, output: str | None) -> str:
+    """The given output folder, or a fresh one below the checkpoint root."""
     return output or run_location(spark, job)
 
 

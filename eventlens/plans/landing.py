@@ -77,26 +77,32 @@ def _ingest(spark: SparkSession, data_dir: str, feed_name: str, job: str) -> Dat
 
 
 def ingest_user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed behaviour lines of a data folder; bad lines go to a rejects table."""
     return _ingest(spark, data_dir, "user_behavior", "ingest_user_behavior")
 
 
 def ingest_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed ad-click lines of a data folder; bad lines go to a rejects table."""
     return _ingest(spark, data_dir, "ad_clicks", "ingest_ad_clicks")
 
 
 def ingest_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed login lines of a data folder; bad lines go to a rejects table."""
     return _ingest(spark, data_dir, "logins", "ingest_logins")
 
 
 def ingest_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed order lines of a data folder, fields trimmed; bad lines go to a rejects table."""
     return _ingest(spark, data_dir, "order_events", "ingest_order_events")
 
 
 def ingest_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed sensor lines of a data folder, fields trimmed; bad lines go to a rejects table."""
     return _ingest(spark, data_dir, "sensor_readings", "ingest_sensor_readings")
 
 
 def landing_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all five landed feeds of a data folder and count loaded and rejected lines."""
     return run_landing_ingest_job(spark, feed(data_dir, "landed_lines"), output_for(spark, "landing_ingest_job", None))
 
 
@@ -114,16 +120,19 @@ def _from_files(spark: SparkSession, input_path: str, output: str, feed_name: st
 
 
 def run_page_view_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Hourly page views straight from landed behaviour lines (rejects set aside)."""
     rows = _from_files(spark, input_path, output, "user_behavior")
     return write_and_read(spark, traffic.page_views_hourly(rows), f"{output}/hourly")
 
 
 def run_unique_visitor_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Exact hourly distinct viewers straight from landed behaviour lines."""
     rows = _from_files(spark, input_path, output, "user_behavior")
     return write_and_read(spark, traffic.unique_visitors_hourly(rows), f"{output}/hourly")
 
 
 def run_ad_click_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Click cap, blacklist and province counts straight from landed click lines."""
     rows = _from_files(spark, input_path, output, "ad_clicks")
     counts, blacklist = ad_click_outputs(rows)
     write_table(blacklist, f"{output}/blacklist")
@@ -131,48 +140,59 @@ def run_ad_click_from_files(spark: SparkSession, input_path: str, output: str) -
 
 
 def run_login_failure_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Consecutive-failure alerts straight from landed login lines."""
     rows = _from_files(spark, input_path, output, "logins")
     return write_and_read(spark, logins.fail_pairs(rows), f"{output}/alerts")
 
 
 def run_order_pattern_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Create-then-pay matching straight from landed order lines, paid and timed-out rows labelled."""
     rows = _from_files(spark, input_path, output, "order_events")
     return write_by_status(spark, orders.creates_followed_by_pay(rows), output)
 
 
 def run_order_state_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Order reconciliation straight from landed order lines, each status labelled."""
     rows = _from_files(spark, input_path, output, "order_events")
     return write_by_status(spark, orders.reconcile_orders(rows), output)
 
 
 def run_temperature_alert_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Rising-temperature alerts straight from landed sensor lines."""
     rows = _from_files(spark, input_path, output, "sensor_readings")
     return write_and_read(spark, temperature_alerts(rows), f"{output}/alerts")
 
 
 def page_view_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly page views from the landed lines of a data folder."""
     return run_page_view_from_files(spark, feed(data_dir, "landed_lines"), output_for(spark, "page_view_from_files", None))
 
 
 def unique_visitor_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact hourly distinct viewers from the landed lines of a data folder."""
     return run_unique_visitor_from_files(spark, feed(data_dir, "landed_lines"), output_for(spark, "unique_visitor_from_files", None))
 
 
 def ad_click_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad-click job from the landed lines of a data folder."""
     return run_ad_click_from_files(spark, feed(data_dir, "landed_lines"), output_for(spark, "ad_click_from_files", None))
 
 
 def login_failure_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive-failure alerts from the landed lines of a data folder."""
     return run_login_failure_from_files(spark, feed(data_dir, "landed_lines"), output_for(spark, "login_failure_from_files", None))
 
 
 def order_pattern_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create-then-pay matching from the landed lines of a data folder."""
     return run_order_pattern_from_files(spark, feed(data_dir, "landed_lines"), output_for(spark, "order_pattern_from_files", None))
 
 
 def order_state_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order reconciliation from the landed lines of a data folder."""
     return run_order_state_from_files(spark, feed(data_dir, "landed_lines"), output_for(spark, "order_state_from_files", None))
 
 
 def temperature_alert_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising-temperature alerts from the landed lines of a data folder."""
     return run_temperature_alert_from_files(spark, feed(data_dir, "landed_lines"), output_for(spark, "temperature_alert_from_files", None))

@@ -20,6 +20,7 @@ def run_login_failure_job(spark: SparkSession, input_path: str, output: str, *,
 
 
 def login_failure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive-failure alerts for a data folder, written as an alert table."""
     return run_login_failure_job(spark, feed(data_dir, "login_events"), output_for(spark, "login_failure_job", None))
 
 
@@ -29,14 +30,17 @@ def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of at least two failures within 2 s of the burst's first, with no other attempt in between."""
     return logins.fail_bursts(_logins(spark, data_dir))
 
 
 def login_fail_pairs_sticky(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair alerts where each failure is compared with the run's stuck anchor."""
     return logins.fail_pairs_sticky(_logins(spark, data_dir))
 
 
 def login_fail_n_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts when an account's last three attempts are failures spanning under 2 s."""
     return logins.fail_streaks(_logins(spark, data_dir), n=3)
 
 

@@ -32,6 +32,7 @@ def run_app_marketing_job(
 
 
 def app_marketing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel and behaviour counts over one-day windows sliding by 5 s, for a data folder."""
     return run_app_marketing_job(spark, feed(data_dir, "market_events"), output_for(spark, "app_marketing_job", None))
 
 

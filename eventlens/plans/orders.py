@@ -69,14 +69,17 @@ def run_labelled_sinks(spark: SparkSession, input_path: str, output: str) -> Dat
 
 
 def order_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create-then-pay matching for a data folder, paid and timed-out rows labelled."""
     return run_order_pattern_job(spark, feed(data_dir, "order_events"), output_for(spark, "order_pattern_job", None))
 
 
 def order_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order reconciliation with the whole input read first, each status labelled."""
     return run_order_state_job(spark, feed(data_dir, "order_events"), output_for(spark, "order_state_job", None))
 
 
 def labelled_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reconciliation status and the trimmed input in its own table, with row counts."""
     return run_labelled_sinks(spark, feed(data_dir, "order_events"), output_for(spark, "labelled_sinks", None))
 
 

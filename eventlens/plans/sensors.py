@@ -17,4 +17,5 @@ def run_temperature_alert_job(spark: SparkSession, input_path: str, output: str,
 
 
 def temperature_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising-temperature alerts for a data folder, written as an alert table."""
     return run_temperature_alert_job(spark, feed(data_dir, "sensor_readings"), output_for(spark, "temperature_alert_job", None))

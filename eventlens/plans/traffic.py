@@ -43,14 +43,17 @@ def run_late_event_drop(spark: SparkSession, input_path: str, output: str, *, si
 
 
 def page_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly page views for a data folder, written as a table."""
     return run_page_view_job(spark, feed(data_dir, "user_behavior"), output_for(spark, "page_view_job", None))
 
 
 def unique_visitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact hourly distinct viewers for a data folder, written as a table."""
     return run_unique_visitor_job(spark, feed(data_dir, "user_behavior"), output_for(spark, "unique_visitor_job", None))
 
 
 def late_event_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views an ascending-watermark hourly count would drop, per hour, for a data folder."""
     return run_late_event_drop(spark, feed(data_dir, "user_behavior"), output_for(spark, "late_event_drop", None))
 
 
@@ -65,10 +68,12 @@ def filter_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pv_uv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and exact unique visitors per UTC hour in one row."""
     return traffic.pv_uv_hourly(_behavior(spark, data_dir))
 
 
 def unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated hourly distinct viewers with bounded memory per hour."""
     return traffic.unique_visitors_estimate(_behavior(spark, data_dir))
 
 

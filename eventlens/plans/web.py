@@ -26,6 +26,7 @@ def requests(spark: SparkSession, input_path: str) -> tuple[DataFrame, DataFrame
 
 
 def url_count_runs(parsed: DataFrame, size: int, slide: int) -> DataFrame:
+    """Per-URL sliding-window counts as maximal runs of window ends."""
     return sliding_count_runs(parsed.select("url", "epoch_s"), ["url"], "epoch_s", size, slide)
 
 
@@ -67,10 +68,12 @@ def run_ingest_access_log(spark: SparkSession, input_path: str, output: str, *,
 
 
 def hot_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot-pages job for a data folder: rejects and the ranked table."""
     return run_hot_pages_job(spark, feed(data_dir, "access_log"), output_for(spark, "hot_pages_job", None))
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed requests and rejected lines of the access log in a data folder."""
     return run_ingest_access_log(spark, feed(data_dir, "access_log"), output_for(spark, "ingest_access_log", None))
 
 

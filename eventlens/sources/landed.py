@@ -26,6 +26,7 @@ from eventlens.functions.text import (
 
 @dataclass(frozen=True)
 class FieldRule:
+    """How one output column is read: its name, field index and type."""
     name: str
     index: int
     kind: str  # "bigint", "int", "double", "text", "text_or_null"
@@ -33,6 +34,7 @@ class FieldRule:
 
 @dataclass(frozen=True)
 class IngestRule:
+    """The loading rule of one landed feed: minimum fields, trimming and field layout."""
     feed: str
     min_fields: int
     trimmed: bool

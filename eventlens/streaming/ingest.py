@@ -67,4 +67,5 @@ def run_stream_ingest(
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a data folder's landed lines into typed and rejects tables."""
     return run_stream_ingest(spark, feed_path(data_dir, "landed_lines"), run_location(spark, "stream_ingest"))

@@ -178,16 +178,20 @@ def run_hot_pages_stream(
 
 
 def page_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly page-view stream over a data folder's behaviour feed."""
     return run_page_view_stream(spark, feed_path(data_dir, "user_behavior"), run_location(spark, "page_view_stream"))
 
 
 def unique_visitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact hourly visitor stream over a data folder's behaviour feed."""
     return run_unique_visitor_stream(spark, feed_path(data_dir, "user_behavior"), run_location(spark, "unique_visitor_stream"))
 
 
 def app_marketing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-day sliding marketing stream over a data folder's marketing feed."""
     return run_app_marketing_stream(spark, feed_path(data_dir, "market_events"), run_location(spark, "app_marketing_stream"))
 
 
 def hot_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot-pages stream over a data folder's access log."""
     return run_hot_pages_stream(spark, feed_path(data_dir, "access_log"), run_location(spark, "hot_pages_stream"))
