@@ -78,8 +78,8 @@ class PaneWindowCounter(StatefulProcessor):
     ``counted`` false only move the watermark.
     """
 
-    def __init__(self, size: int, slide: int, unit_ms: int):
-        self.size, self.slide, self.unit_ms = size, slide, unit_ms
+    def __init__(self, size: int, slide: int, unit_ms: int, top_n: int | None = None):
+        self.size, self.slide, self.unit_ms, self.top_n = size, slide, unit_ms, top_n
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -96,6 +96,14 @@ class PaneWindowCounter(StatefulProcessor):
         hi = wm - wm % self.slide  # largest window end at or below the watermark
         lo = -(2**62) if emitted is None else emitted + self.slide
         out = window_counts(panes, self.size, self.slide, lo, hi)
+        if self.top_n and len(out):
+            # The global top N of a window end is among the top N of each
+            # bucket (ties by key, in code-point order, which is UTF-8 byte order).
+            out = (
+                out.sort_values(["window_end", "count", "key"], ascending=[True, False, True], kind="mergesort")
+                .groupby("window_end", sort=False)
+                .head(self.top_n)
+            )
         if len(out):
             yield out
         if emitted is None or hi > emitted:
@@ -144,11 +152,14 @@ def stream_sliding_counts(
     slide: int,
     unit_ms: int,
     buckets: int = DEFAULT_BUCKETS,
+    top_n: int | None = None,
 ) -> DataFrame:
     """``key, window_end, count`` (``window_end`` in the time unit) for a watermarked stream.
 
     ``event_time`` is the watermarked timestamp column; it is kept so that
     rows behind the watermark are dropped (and reported) before counting.
+    With ``top_n``, each bucket emits only its ``top_n`` keys per window end:
+    enough for an exact top ``top_n`` over all keys downstream.
     """
     keyed = events.select(
         F.pmod(F.hash(key), F.lit(buckets)).alias("bucket"),
@@ -158,7 +169,7 @@ def stream_sliding_counts(
         F.col(event_time),
     )
     return keyed.groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=PaneWindowCounter(size, slide, unit_ms),
+        statefulProcessor=PaneWindowCounter(size, slide, unit_ms, top_n),
         outputStructType=OUTPUT,
         outputMode="Append",
         timeMode="EventTime",

@@ -142,9 +142,10 @@ def run_hot_pages_stream(
     """Top 3 URLs per 10-minute window sliding by 5 s, tolerating 1 s of disorder.
 
     Two queries over the same lines: one appends rejected lines as they
-    arrive; the other keeps per-URL pane counts, and each micro-batch ranks
-    the window ends it closes (all rows of a window end close together) and
-    writes them to ``output/ranked/batch_id=<n>``.
+    arrive; the other keeps per-URL pane counts, each key bucket emits its
+    top 3 URLs of every window end it closes, and each micro-batch ranks
+    those candidates (all of a window end's rows close together) and writes
+    them to ``output/ranked/batch_id=<n>``.
     """
     configure(spark)
 
@@ -167,6 +168,7 @@ def run_hot_pages_stream(
         slide=5,
         unit_ms=1000,
         buckets=buckets,
+        top_n=3,
     ).withColumnRenamed("key", "url")
     writer = counts.writeStream.foreachBatch(batch_folder_writer(f"{output}/ranked", transform=_rank_batch))
     query = run(writer, f"{output}/_checkpoint", available_now=available_now)
