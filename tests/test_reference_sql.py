@@ -160,3 +160,57 @@ def test_lateness_across_files_follows_file_name_order(spark):
     expected = rows_of_duck(duck(f"{data_root()}/sf0.01"), LATE_EVENT_DROP_SQL)
     assert expected
     assert_same_rows(actual, expected)
+
+
+def _compose(ingest_sql: str, table: str, body_sql: str) -> str:
+    head = (
+        f"{table} AS (SELECT *, row_number() OVER (ORDER BY file_name, line_no) AS file_row_number "
+        f"FROM ({ingest_sql}))"
+    )
+    body = body_sql.strip()
+    if body.upper().startswith("WITH"):
+        return f"WITH {head}, {body[4:]}"
+    return f"WITH {head} {body}"
+
+
+FROM_FILES = [
+    ("page_view_from_files", landing.page_view_from_files, INGEST_USER_BEHAVIOR_SQL, "user_behavior", PAGE_VIEWS_HOURLY_SQL),
+    ("unique_visitor_from_files", landing.unique_visitor_from_files, INGEST_USER_BEHAVIOR_SQL, "user_behavior", UNIQUE_VISITORS_HOURLY_SQL),
+    ("login_failure_from_files", landing.login_failure_from_files, INGEST_LOGINS_SQL, "login_events", LOGIN_FAIL_PAIRS_SQL),
+    ("order_pattern_from_files", landing.order_pattern_from_files, INGEST_ORDER_EVENTS_SQL, "order_events", ORDER_PATTERN_SQL),
+    ("order_state_from_files", landing.order_state_from_files, INGEST_ORDER_EVENTS_SQL, "order_events", RECONCILE_ORDERS_SQL),
+    ("ad_click_from_files", landing.ad_click_from_files, INGEST_AD_CLICKS_SQL, "ad_clicks", AD_CLICK_PROVINCE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,ingest_sql,table,body", FROM_FILES, ids=[c[0] for c in FROM_FILES])
+def test_from_files_jobs_match_composed_sql(spark, folder, name, job, ingest_sql, table, body):
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/{folder}"
+    actual = rows_of_spark(job(spark, data_dir))
+    expected = rows_of_duck(duck(data_dir), _compose(ingest_sql, table, body))
+    assert expected, f"{name}: reference gives no rows"
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_temperature_from_files_matches_model(spark, folder):
+    from collections import Counter
+
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/{folder}"
+    loaded = duck(data_dir).execute(
+        f"SELECT sensor_id, epoch_s, temperature, file_name, line_no FROM ({INGEST_SENSOR_READINGS_SQL})"
+    ).fetchall()
+    rows = [(sid, t, temp, (f, n)) for sid, t, temp, f, n in loaded]
+    expected = Counter(models.temperature_alerts(rows))
+    actual = rows_of_spark(
+        landing.temperature_alert_from_files(spark, data_dir).select(
+            "sensor_id", F.unix_seconds("rise_ts"), F.unix_seconds("alert_ts")
+        )
+    )
+    assert expected
+    assert_same_rows(actual, expected)
