@@ -9,7 +9,7 @@ from eventlens.functions.text import trim_blanks
 from eventlens.operators import orders
 from eventlens.operators.scans import materialize
 from eventlens.plans.common import feed, output_for, prepare
-from eventlens.sources.sinks import write_table
+from eventlens.sources.sinks import write_labelled, write_table
 from eventlens.sources.tables import read_feed
 
 STATUSES = ("paid", "paid_late", "timeout", "pay_without_create")
@@ -53,17 +53,11 @@ def run_labelled_sinks(spark: SparkSession, input_path: str, output: str) -> Dat
     prepare(spark)
     events = read_feed(spark, input_path, "order_events")
     rows = materialize(orders.reconcile_orders(events))
-    counts = {}
-    for status in STATUSES:
-        path = f"{output}/{status}"
-        write_table(rows.where(F.col("status") == status), path)
-        counts[status] = spark.read.parquet(path)
-    path = f"{output}/input"
-    write_table(events.withColumn("event_type", trim_blanks(F.col("event_type"))), path)
-    counts["input"] = spark.read.parquet(path)
+    outputs = {status: rows.where(F.col("status") == status) for status in STATUSES}
+    outputs["input"] = events.withColumn("event_type", trim_blanks(F.col("event_type")))
     report = None
-    for label, table in counts.items():
-        part = table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(label).alias("label"), "rows")
+    for label, path in write_labelled(outputs, output).items():
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(label).alias("label"), "rows")
         report = part if report is None else report.unionByName(part)
     return report
 
