@@ -162,3 +162,35 @@ SELECT user_id, advert_id, count(*) AS passed,
 FROM r WHERE k <= 100
 GROUP BY 1, 2
 """
+
+
+def province_click_share(tagged: DataFrame) -> DataFrame:
+    """Per UTC hour and province: clicks, clicks the cap removed, and shares.
+
+    ``tagged`` is the output of ``tag_clicks``. Provinces are taken verbatim
+    and NULL provinces left out. Returns ``window_start, window_end,
+    province, clicks, passed, capped, passed_share`` (the province's share of
+    the hour's passed clicks) and ``capped_rate`` (capped / clicks). The
+    share divides by an hourly total computed over the hour's provinces
+    only, a window bounded by the number of provinces.
+    """
+    start = F.col("epoch_s") - F.pmod("epoch_s", F.lit(3600))
+    counts = (
+        tagged.where(F.col("province").isNotNull())
+        .groupBy(start.alias("_ws"), "province")
+        .agg(
+            F.count(F.lit(1)).alias("clicks"),
+            F.sum(F.when(F.col("tag") == "passed", 1).otherwise(0)).cast("bigint").alias("passed"),
+        )
+    )
+    hour_total = F.sum("passed").over(Window.partitionBy("_ws"))
+    return counts.select(
+        F.timestamp_seconds("_ws").alias("window_start"),
+        F.timestamp_seconds(F.col("_ws") + 3600).alias("window_end"),
+        "province",
+        "clicks",
+        "passed",
+        (F.col("clicks") - F.col("passed")).alias("capped"),
+        F.when(hour_total > 0, F.round(F.col("passed") / hour_total, 6)).alias("passed_share"),
+        F.round((F.col("clicks") - F.col("passed")) / F.col("clicks"), 6).alias("capped_rate"),
+    )

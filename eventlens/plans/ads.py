@@ -145,3 +145,24 @@ WITH s AS (
 SELECT user_id, advert_id, epoch_s, m AS max_seen_s, m - epoch_s AS behind_s
 FROM s WHERE epoch_s < m
 """
+
+
+def province_click_share_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and province: clicks, clicks removed by the daily cap, and the province's share of passed clicks."""
+    return ads.province_click_share(ads.tag_clicks(_clicks(spark, data_dir)))
+
+
+# Reference SQL: hourly click share per province after the daily cap.
+PROVINCE_CLICK_SHARE_SQL = _RANKED_CLICKS_CTE + """
+, per_hour AS (
+  SELECT epoch_s - epoch_s % 3600 AS ws, province, count(*) AS clicks,
+         count(*) FILTER (WHERE k <= 100) AS passed
+  FROM r WHERE province IS NOT NULL GROUP BY 1, 2
+)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 3600) * 1000000) AS window_end,
+       province, clicks, passed, clicks - passed AS capped,
+       CASE WHEN sum(passed) OVER (PARTITION BY ws) > 0
+            THEN round(passed / sum(passed) OVER (PARTITION BY ws), 6) END AS passed_share,
+       round((clicks - passed) / clicks, 6) AS capped_rate
+FROM per_hour
+"""

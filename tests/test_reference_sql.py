@@ -28,7 +28,13 @@ from eventlens.sources.landed import (
     INGEST_SENSOR_READINGS_SQL,
     INGEST_USER_BEHAVIOR_SQL,
 )
-from eventlens.plans.ads import AD_CLICK_PROVINCE_SQL, CLICK_CAP_FILTER_SQL, SPLIT_OUTPUTS_SQL, WATERMARK_ASCENDING_SQL
+from eventlens.plans.ads import (
+    AD_CLICK_PROVINCE_SQL,
+    CLICK_CAP_FILTER_SQL,
+    PROVINCE_CLICK_SHARE_SQL,
+    SPLIT_OUTPUTS_SQL,
+    WATERMARK_ASCENDING_SQL,
+)
 from eventlens.plans.logins import (
     LOGIN_FAIL_PAIRS_SQL,
     LOGIN_FAIL_PAIRS_STICKY_SQL,
@@ -80,6 +86,7 @@ CASES = [
     ("assign_event_time", marketing.assign_event_time, ASSIGN_EVENT_TIME_SQL),
     ("channel_funnel_daily", marketing.channel_funnel_daily, CHANNEL_FUNNEL_DAILY_SQL),
     ("category_hourly_conversion", traffic.category_hourly_conversion, CATEGORY_HOURLY_CONVERSION_SQL),
+    ("province_click_share_hourly", ads.province_click_share_hourly, PROVINCE_CLICK_SHARE_SQL),
     ("ingest_user_behavior", landing.ingest_user_behavior, INGEST_USER_BEHAVIOR_SQL),
     ("ingest_ad_clicks", landing.ingest_ad_clicks, INGEST_AD_CLICKS_SQL),
     ("ingest_logins", landing.ingest_logins, INGEST_LOGINS_SQL),
