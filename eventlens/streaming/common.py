@@ -45,6 +45,19 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if missing, on whatever storage it names.
+
+    A stream reading another stream's sink folder needs the folder to exist
+    when it starts, even before the upstream query commits its first batch.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        fs.mkdirs(hadoop_path)
+
+
 def read_stream(
     spark: SparkSession, path: str, feed: str, *, max_files_per_trigger: int | None = 1, stored_order: bool = True
 ) -> DataFrame:

@@ -17,7 +17,15 @@ from eventlens.catalog import feed_path
 from eventlens.functions.time import day_at_offset
 from eventlens.session import run_location
 from eventlens.functions.text import trim_blanks
-from eventlens.streaming.common import configure, dropped_by_watermark, read_sink, read_stream, run, write_report
+from eventlens.streaming.common import (
+    configure,
+    dropped_by_watermark,
+    ensure_folder,
+    read_sink,
+    read_stream,
+    run,
+    write_report,
+)
 from eventlens.streaming.processors import (
     ClickCap,
     CreateThenPay,
@@ -219,6 +227,7 @@ def run_ad_click_stream(
     )
     _sink(tagged, f"{output}/tagged", f"{output}/_checkpoint_tagged", available_now)
 
+    ensure_folder(spark, f"{output}/tagged")
     passed = (
         spark.readStream.schema(TAGGED)
         .parquet(f"{output}/tagged")
