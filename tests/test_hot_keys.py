@@ -44,7 +44,11 @@ def _hot_login_feed() -> str:
     return folder
 
 
-def test_detectors_exact_with_a_hot_account(spark):
+def test_detectors_exact_with_a_hot_account(spark, monkeypatch):
+    from eventlens.operators import scans
+
+    # Split the attacked account (30,000 rows) into minute buckets, not the quiet ones.
+    monkeypatch.setattr(scans, "HOT_ROWS", 1000)
     folder = _hot_login_feed()
     events = read_feed(spark, f"{folder}/login_events.parquet", "login_events", stored_order=True)
     con = duck(folder)

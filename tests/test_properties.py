@@ -17,7 +17,7 @@ EVENTS = st.lists(
     min_size=1,
     max_size=40,
 )
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=16, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def _frame(spark, events):
@@ -26,8 +26,8 @@ def _frame(spark, events):
 
 
 @SETTINGS
-@given(events=EVENTS, bucket=st.integers(min_value=1, max_value=7))
-def test_bucketed_scans_equal_plain_windows(spark, events, bucket):
+@given(events=EVENTS, bucket=st.integers(min_value=1, max_value=7), hot_rows=st.sampled_from([None, 0, 5, 200_000]))
+def test_bucketed_scans_equal_plain_windows(spark, events, bucket, hot_rows):
     df = _frame(spark, events)
     b = F.col("t") - F.pmod("t", F.lit(bucket))
     w = Window.partitionBy("k").orderBy("t", "seq")
@@ -38,18 +38,22 @@ def test_bucketed_scans_equal_plain_windows(spark, events, bucket):
         F.lag("v", 1).over(w).alias("p1"),
         F.lag("v", 2).over(w).alias("p2"),
     )
-    got = running_aggregate(df, ["k"], ["t", "seq"], "v", "s", how="sum", bucket=b, inclusive=False)
-    got = running_aggregate(got, ["k"], ["t", "seq"], "v", "m", how="min", bucket=b, reverse=True, inclusive=False)
-    got = previous_rows(got, ["k"], ["t", "seq"], ["v"], "prev", k=2, bucket=b)
+    got = running_aggregate(df, ["k"], ["t", "seq"], "v", "s", how="sum", bucket=b, inclusive=False, hot_rows=hot_rows)
+    got = running_aggregate(
+        got, ["k"], ["t", "seq"], "v", "m", how="min", bucket=b, reverse=True, inclusive=False, hot_rows=hot_rows
+    )
+    got = previous_rows(got, ["k"], ["t", "seq"], ["v"], "prev", k=2, bucket=b, hot_rows=hot_rows)
+    got = previous_rows(got, ["k"], ["t", "seq"], ["v"], "prev1", k=1, bucket=b, hot_rows=hot_rows)
     got = got.select(
         "seq",
         "s",
         "m",
         F.try_element_at("prev", F.lit(-1))["v"].alias("p1"),
         F.when(F.size("prev") == 2, F.col("prev")[0]["v"]).alias("p2"),
+        F.try_element_at("prev1", F.lit(-1))["v"].alias("q1"),
     )
-    expected = {r.seq: (r.s or 0, r.m, r.p1, r.p2) for r in plain.collect()}
-    actual = {r.seq: (r.s, r.m, r.p1, r.p2) for r in got.collect()}
+    expected = {r.seq: (r.s or 0, r.m, r.p1, r.p2, r.p1) for r in plain.collect()}
+    actual = {r.seq: (r.s, r.m, r.p1, r.p2, r.q1) for r in got.collect()}
     assert actual == expected
 
 
