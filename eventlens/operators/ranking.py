@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.scans import materialize
+
 
 def top_n_per_window(counts: DataFrame, item: str, n: int, *, window_col: str = "window_end") -> DataFrame:
     """Keep the ``n`` items with the highest count in each window.
@@ -38,51 +40,79 @@ def leaderboard_report(ranked: DataFrame, item: str, *, window_col: str = "windo
     return lines.select(window_col, F.size("_rows").cast("int").alias("entries"), text.alias("report"))
 
 
-def top_n_from_runs(
-    runs: DataFrame,
-    item: str,
-    n: int,
-    slide: int,
-    *,
-    light_max: int = 1,
-    block_ends: int = 128,
-) -> DataFrame:
+def top_n_from_runs(runs: DataFrame, item: str, n: int, slide: int, *, block_ends: int = 128) -> DataFrame:
     """Top ``n`` items per window end, from per-item runs of window ends.
 
     ``runs`` has ``item, first_end, last_end, count`` (epochs; every end
     from first to last, step ``slide``, has ``count``). Returns ``_end, rank,
     item, count`` with ``_end`` an epoch.
 
-    Long-tail items (count at most ``light_max``, typically one hit) dominate
-    the rows of a full expansion, yet they can only reach the top ``n`` of a
-    window where fewer than ``n`` heavier items exist. So heavy runs are
-    expanded and ranked; windows whose top ``n`` are all heavy are collected
-    per block of ``block_ends`` window ends; and each light run is expanded
-    only over the ends of its blocks that are not full. The result equals
-    ranking the full expansion.
+    Expanding every run to every window end costs (items x ends), though
+    only a few items can rank in any window. Window ends are grouped into
+    blocks of ``block_ends``. Per (item, block) the item's highest count in
+    the block is known, and its lowest count when its runs cover every end
+    of the block. The ``n``-th largest of those lowest counts is a floor
+    under the ``n``-th best count at every end of the block; an item whose
+    highest count is below that floor can never rank there, so only the
+    remaining items are expanded. The result equals ranking the full
+    expansion, ties included.
     """
     block_len = block_ends * slide
-    ends = F.explode(F.sequence("first_end", "last_end", F.lit(slide).cast("bigint")))
-    heavy = runs.where(F.col("count") > light_max).select(item, "count", ends.alias("_end"))
-    heavy_top = top_n_per_window(heavy, item, n, window_col="_end")
-    full = (
-        heavy_top.where(F.col("rank") == n)
-        .groupBy((F.col("_end") - F.pmod("_end", F.lit(block_len))).alias("_block"))
-        .agg(F.collect_list("_end").alias("_full"))
-    )
     first_block = F.col("first_end") - F.pmod("first_end", F.lit(block_len))
     last_block = F.col("last_end") - F.pmod("last_end", F.lit(block_len))
-    pieces = runs.where(F.col("count") <= light_max).select(
+    pieces = runs.select(
         item,
         "count",
         "first_end",
         "last_end",
         F.explode(F.sequence(first_block, last_block, F.lit(block_len).cast("bigint"))).alias("_block"),
+    ).select(
+        item,
+        "count",
+        "_block",
+        F.greatest(F.col("first_end"), F.col("_block")).alias("_lo"),
+        F.least(F.col("last_end"), F.col("_block") + F.lit(block_len - slide)).alias("_hi"),
+    )
+    per_item = pieces.groupBy(item, "_block").agg(
+        F.max("count").alias("_top"),
+        F.min("count").alias("_low"),
+        F.sum((F.col("_hi") - F.col("_lo")) / F.lit(slide) + 1).alias("_covered"),
+    )
+    floor_rank = Window.partitionBy("_block").orderBy(F.col("_floor").desc())
+    floors = (
+        per_item.select("_block", F.when(F.col("_covered") == block_ends, F.col("_low")).alias("_floor"))
+        .where(F.col("_floor").isNotNull())
+        .select("_block", "_floor", F.row_number().over(floor_rank).alias("_r"))
+        .where(F.col("_r") == n)
+        .select("_block", "_floor")
+    )
+    survivors = (
+        per_item.join(floors, on="_block", how="left")
+        .where(F.col("_floor").isNull() | (F.col("_top") >= F.col("_floor")))
+        .select(item, "_block")
     )
-    lo = F.greatest(F.col("first_end"), F.col("_block"))
-    hi = F.least(F.col("last_end"), F.col("_block") + F.lit(block_len - slide))
-    span = F.sequence(lo, hi, F.lit(slide).cast("bigint"))
-    open_ends = F.when(F.col("_full").isNull(), span).otherwise(F.array_except(span, F.col("_full")))
-    light = pieces.join(full, on="_block", how="left").select(item, "count", F.explode(open_ends).alias("_end"))
-    candidates = heavy_top.select("_end", item, "count").unionByName(light.select("_end", item, "count"))
-    return top_n_per_window(candidates, item, n, window_col="_end")
+    candidates = pieces.join(survivors, on=[item, "_block"]).select(
+        item, "count", F.explode(F.sequence("_lo", "_hi", F.lit(slide).cast("bigint"))).alias("_end")
+    )
+    return top_n_per_window(candidates.select("_end", item, "count"), item, n, window_col="_end")
+
+
+# Up to this many windows per pane, expanding every run is cheaper than pruning.
+SMALL_OVERLAP = 32
+
+
+def top_n_sliding(runs: DataFrame, item: str, n: int, size: int, slide: int) -> DataFrame:
+    """Top ``n`` items per sliding window end from count runs: ``_end, rank, item, count``.
+
+    With few windows per pane (``size / slide`` at most ``SMALL_OVERLAP``)
+    every run is expanded and ranked; the expansion is a small constant
+    factor. With more, ``top_n_from_runs`` expands only items that can
+    still rank in each block of window ends; it reads the runs twice, so
+    they are materialized first.
+    """
+    if size // slide <= SMALL_OVERLAP:
+        ends = runs.select(
+            item, "count", F.explode(F.sequence("first_end", "last_end", F.lit(slide).cast("bigint"))).alias("_end")
+        )
+        return top_n_per_window(ends.select("_end", item, "count"), item, n, window_col="_end")
+    return top_n_from_runs(materialize(runs), item, n, slide)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from eventlens.operators import funnels, traffic
 from eventlens.operators.lateness import dropped_page_views
-from eventlens.operators.ranking import top_n_from_runs
+from eventlens.operators.ranking import top_n_sliding
 from eventlens.operators.windows import sliding_count_runs
-from eventlens.operators.scans import materialize
 from eventlens.plans.common import feed, output_for, prepare, write_and_read
 from eventlens.sources.tables import read_feed, with_stored_order
 from eventlens.sources.sinks import write_table
@@ -91,7 +90,7 @@ def hot_items_top_n(
         (F.col("behavior") == traffic.PAGE_VIEW) & F.col("item_id").isNotNull() & F.col("epoch_s").isNotNull()
     ).select("item_id", "epoch_s")
     runs = sliding_count_runs(views, ["item_id"], "epoch_s", size, slide)
-    ranked = top_n_from_runs(materialize(runs), "item_id", top_n, slide)
+    ranked = top_n_sliding(runs, "item_id", top_n, size, slide)
     return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "item_id", "count")
 
 

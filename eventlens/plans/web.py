@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.operators.ranking import leaderboard_report, top_n_from_runs
-from eventlens.operators.scans import materialize
+from eventlens.operators.ranking import leaderboard_report, top_n_sliding
 from eventlens.operators.windows import runs_as_timestamps, sliding_count_runs, sliding_counts
 from eventlens.plans.common import fail_if_rejected, feed, output_for, prepare, write_and_read
 from eventlens.sources.access_log import parse_access_log
@@ -33,10 +32,10 @@ def url_count_runs(parsed: DataFrame, size: int, slide: int) -> DataFrame:
 def hot_pages(parsed: DataFrame, *, size: int = PAGE_WINDOW_S, slide: int = PAGE_SLIDE_S, top_n: int = TOP_PAGES) -> DataFrame:
     """Top URLs per sliding window: ``window_end, rank, url, count``.
 
-    The per-URL count runs feed three branches of the ranking, so they are
-    materialized once.
+    Only URLs that can still reach the top of a block of window ends are
+    expanded (see ``top_n_sliding``).
     """
-    ranked = top_n_from_runs(materialize(url_count_runs(parsed, size, slide)), "url", top_n, slide)
+    ranked = top_n_sliding(url_count_runs(parsed, size, slide), "url", top_n, size, slide)
     return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "url", "count")
 
 
@@ -105,7 +104,7 @@ def hot_ips_top_n(
     prepare(spark)
     parsed, _ = requests(spark, feed(data_dir, "access_log"))
     runs = sliding_count_runs(parsed.select("ip", "epoch_s"), ["ip"], "epoch_s", size, slide)
-    ranked = top_n_from_runs(materialize(runs), "ip", top_n, slide)
+    ranked = top_n_sliding(runs, "ip", top_n, size, slide)
     return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "ip", "count")
 
 

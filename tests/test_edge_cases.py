@@ -78,11 +78,13 @@ def test_top_n_ties_break_by_key(spark):
     assert report.report == "No.1 count=2\turl= a\nNo.2 count=2\turl= b\nNo.3 count=2\turl= c"
 
 
-def test_pruned_top_n_equals_full_ranking(spark):
-    rows = [("/a", 0), ("/a", 1), ("/b", 2), ("/c", 3), ("/d", 300), ("/e", 301), ("/a", 302), ("/a", 900)]
+@pytest.mark.parametrize("block_ends", [1, 3, 128])
+def test_pruned_top_n_equals_full_ranking(spark, block_ends):
+    rows = [("/a", 0), ("/a", 1), ("/b", 2), ("/c", 3), ("/d", 300), ("/e", 301), ("/a", 302), ("/a", 900),
+            ("/b", 3), ("/c", 4), ("/c", 40), ("/d", 41), ("/e", 42), ("/e", 43)]
     df = spark.createDataFrame(rows, "url STRING, t BIGINT")
     runs = sliding_count_runs(df, ["url"], "t", 60, 5)
-    pruned = top_n_from_runs(runs, "url", 2, 5)
+    pruned = top_n_from_runs(runs, "url", 2, 5, block_ends=block_ends)
     full = top_n_per_window(
         sliding_counts(df, ["url"], "t", 60, 5).select(F.unix_seconds("window_end").alias("_end"), "url", "count"),
         "url", 2, window_col="_end")

@@ -74,3 +74,21 @@ def test_pane_sliding_counts_equal_brute_force(spark, events, slide, panes):
     assert got == Counter({(k, e, n) for (k, e), n in brute.items()})
     runs = sliding_count_runs(df, ["k"], "t", size, slide).collect()
     assert sum(r["count"] * ((r.last_end - r.first_end) // slide + 1) for r in runs) == len(events) * panes
+
+
+@SETTINGS
+@given(
+    events=st.lists(st.tuples(st.sampled_from(list("abcdefg")), st.integers(0, 60)), min_size=1, max_size=50),
+    n=st.integers(1, 4),
+    block_ends=st.sampled_from([1, 2, 5, 128]),
+)
+def test_pruned_ranking_equals_full_ranking(spark, events, n, block_ends):
+    from eventlens.operators.ranking import top_n_from_runs, top_n_per_window
+
+    df = spark.createDataFrame(events, "k STRING, t BIGINT")
+    runs = sliding_count_runs(df, ["k"], "t", 15, 5)
+    pruned = top_n_from_runs(runs, "k", n, 5, block_ends=block_ends)
+    full = top_n_per_window(
+        sliding_counts(df, ["k"], "t", 15, 5).select(F.unix_seconds("window_end").alias("_end"), "k", "count"),
+        "k", n, window_col="_end")
+    assert Counter(map(tuple, pruned.collect())) == Counter(map(tuple, full.collect()))
