@@ -5,7 +5,8 @@ in: 17,280 copies for a day sliding by 5 s. Here each event is counted once,
 in its pane (one slide long). A ``transformWithStateInPandas`` processor
 keeps the pane counts of the last window length and, once the watermark
 passes a window end, derives that window's count from the panes with
-vectorised arithmetic and emits it exactly once.
+vectorised arithmetic and emits it exactly once, as runs of window ends
+with one count that Spark expands on the JVM side.
 
 State is grouped by a hash bucket of the key rather than by the key itself,
 so a job with millions of URLs makes a bounded number of state calls per
@@ -31,18 +32,18 @@ DEFAULT_BUCKETS = 256
 
 PANES = "key STRING, pane LONG, n LONG"
 MARK = "emitted LONG, timer LONG"
-OUTPUT = "key STRING, window_end LONG, count LONG"
+OUTPUT = "key STRING, first_end LONG, last_end LONG, count LONG"
 
 
-def window_counts(panes: pd.DataFrame, size: int, slide: int, lo: int, hi: int) -> pd.DataFrame:
-    """Counts of every window end in ``[lo, hi]`` with at least one event.
+def window_runs(panes: pd.DataFrame, size: int, slide: int, lo: int, hi: int) -> pd.DataFrame:
+    """Runs of window ends in ``[lo, hi]`` with one count: ``key, first_end, last_end, count``.
 
     ``panes`` has ``key, pane, n`` (pane = end of the pane). A pane adds
     ``n`` to the ends ``pane .. pane + size - slide``.
     """
     if panes.empty or hi < lo:
-        return pd.DataFrame({"key": [], "window_end": [], "count": []}).astype(
-            {"key": object, "window_end": "int64", "count": "int64"}
+        return pd.DataFrame({"key": [], "first_end": [], "last_end": [], "count": []}).astype(
+            {"key": object, "first_end": "int64", "last_end": "int64", "count": "int64"}
         )
     adds = pd.DataFrame({"key": panes["key"], "at": panes["pane"], "d": panes["n"]})
     subs = pd.DataFrame({"key": panes["key"], "at": panes["pane"] + size, "d": -panes["n"]})
@@ -54,9 +55,23 @@ def window_counts(panes: pd.DataFrame, size: int, slide: int, lo: int, hi: int)
     first = np.maximum(runs["at"].to_numpy(dtype="int64"), lo)
     last = np.minimum(runs["next"].to_numpy(dtype="int64") - slide, hi)
     keep = last >= first
-    first, last = first[keep], last[keep]
-    keys = runs["key"].to_numpy()[keep]
-    counts = runs["count"].to_numpy(dtype="int64")[keep]
+    return pd.DataFrame(
+        {
+            "key": runs["key"].to_numpy()[keep],
+            "first_end": first[keep],
+            "last_end": last[keep],
+            "count": runs["count"].to_numpy(dtype="int64")[keep],
+        }
+    )
+
+
+def window_counts(panes: pd.DataFrame, size: int, slide: int, lo: int, hi: int) -> pd.DataFrame:
+    """Counts of every window end in ``[lo, hi]`` with at least one event: ``key, window_end, count``."""
+    runs = window_runs(panes, size, slide, lo, hi)
+    first = runs["first_end"].to_numpy(dtype="int64")
+    last = runs["last_end"].to_numpy(dtype="int64")
+    keys = runs["key"].to_numpy()
+    counts = runs["count"].to_numpy(dtype="int64")
     lengths = (last - first) // slide + 1
     total = int(lengths.sum())
     starts = np.repeat(first, lengths)
@@ -95,15 +110,21 @@ class PaneWindowCounter(StatefulProcessor):
         wm = watermark_ms // self.unit_ms if watermark_ms >= 0 else -1
         hi = wm - wm % self.slide  # largest window end at or below the watermark
         lo = -(2**62) if emitted is None else emitted + self.slide
-        out = window_counts(panes, self.size, self.slide, lo, hi)
-        if self.top_n and len(out):
+        if self.top_n:
             # The global top N of a window end is among the top N of each
             # bucket (ties by key, in code-point order, which is UTF-8 byte order).
-            out = (
-                out.sort_values(["window_end", "count", "key"], ascending=[True, False, True], kind="mergesort")
+            ends = window_counts(panes, self.size, self.slide, lo, hi)
+            ends = (
+                ends.sort_values(["window_end", "count", "key"], ascending=[True, False, True], kind="mergesort")
                 .groupby("window_end", sort=False)
                 .head(self.top_n)
             )
+            out = pd.DataFrame(
+                {"key": ends["key"], "first_end": ends["window_end"], "last_end": ends["window_end"], "count": ends["count"]}
+            )
+        else:
+            # Runs of equal counts; Spark expands them to one row per window.
+            out = window_runs(panes, self.size, self.slide, lo, hi)
         if len(out):
             yield out
         if emitted is None or hi > emitted:
@@ -168,12 +189,15 @@ def stream_sliding_counts(
         F.coalesce(counted, F.lit(False)).alias("counted"),
         F.col(event_time),
     )
-    return keyed.groupBy("bucket").transformWithStateInPandas(
+    runs = keyed.groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=PaneWindowCounter(size, slide, unit_ms, top_n),
         outputStructType=OUTPUT,
         outputMode="Append",
         timeMode="EventTime",
     )
+    return runs.select(
+        "key", F.explode(F.sequence("first_end", "last_end", F.lit(slide).cast("bigint"))).alias("window_end"), "count"
+    )
 
 
 def key_struct_json(cols: Sequence[str]) -> Column:
