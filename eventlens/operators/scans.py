@@ -43,6 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
     next one; the checkpoint lives on shared storage, so a lost executor
     does not send the work back to the source either.
     """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        context.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
