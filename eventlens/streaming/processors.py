@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 PENDING = "k STRING, t LONG, f STRING, r LONG, kind STRING, v DOUBLE"
-KEYSTATE = "k STRING, st STRING"
+KEYSTATE = "k STRING, st STRING, due LONG"
 TIMER = "at LONG"
 
 
@@ -37,7 +37,9 @@ class OrderedProcessor(StatefulProcessor):
     Subclasses define ``OUTPUT`` column names, ``initial()``,
     ``step(key, st, ev, out)``, ``on_watermark(key, st, wm_ms, out)``,
     ``deadline(st)`` (ms, or None) and ``empty(st)``; ``st`` is a list of
-    plain values, ``key`` a one-element tuple.
+    plain values, ``key`` a one-element tuple. ``on_watermark`` must act
+    only once the watermark is past ``deadline``: keys with no released rows
+    and no passed deadline are carried over without being decoded.
     """
 
     OUTPUT: tuple[str, ...] = ()
@@ -60,23 +62,26 @@ class OrderedProcessor(StatefulProcessor):
         pending = pending[pending["k"].notna()].sort_values(["k", "t", "f", "r"], kind="mergesort")
         ready = pending[pending["t"] * 1000 < wm_ms]
         rest = pending[pending["t"] * 1000 >= wm_ms]
-        states = {k: json.loads(st) for k, st in self.states.get()} if self.states.exists() else {}
+        touched = set(ready["k"])
+        states: dict = {}  # keys to apply rows or deadlines to, decoded
+        idle: list[tuple] = []  # keys with nothing due, kept as stored
+        for k, st, due in self.states.get() if self.states.exists() else []:
+            if k in touched or (due is not None and due < wm_ms):
+                states[k] = json.loads(st)
+            else:
+                idle.append((k, st, due))
         out: list[tuple] = []
         for k, events in ready.groupby("k", sort=False):
             st = states.get(k) or self.initial()
             for ev in events.itertuples(index=False):
                 self.step((k,), st, ev, out)
             states[k] = st
-        due = []
-        for k in list(states):
-            st = states[k]
+        kept = list(idle)
+        for k, st in states.items():
             self.on_watermark((k,), st, wm_ms, out)
-            if self.empty(st):
-                del states[k]
-            else:
-                d = self.deadline(st)
-                if d is not None:
-                    due.append(d)
+            if not self.empty(st):
+                kept.append((k, json.dumps(st), self.deadline(st)))
+        due = [d for _, _, d in kept if d is not None]
         self.pending.clear()
         if len(rest):
             self.pending.put(
@@ -84,8 +89,8 @@ class OrderedProcessor(StatefulProcessor):
             )
             due.append(int(rest["t"].min()) * 1000)
         self.states.clear()
-        if states:
-            self.states.put([(k, json.dumps(st)) for k, st in states.items()])
+        if kept:
+            self.states.put(kept)
         if self.timer.exists():
             self.handle.deleteTimer(self.timer.get()[0])
             self.timer.clear()
@@ -134,7 +139,7 @@ class FailPairs(OrderedProcessor):
             st[0], st[1] = False, None
 
     def deadline(self, st):
-        return None
+        return None if st[1] is None else (st[1] + self.gap_s) * 1000 - 1
 
     def empty(self, st):
         return st[1] is None
