@@ -30,20 +30,21 @@ def readings(raw: DataFrame) -> DataFrame:
     ).where(F.col("sensor_id").isNotNull())
 
 
-def temperature_alerts(raw: DataFrame, *, hold_s: int = HOLD_S, order: Sequence[str] = ORDER) -> DataFrame:
-    """``sensor_id, rise_ts, alert_ts`` for every rise not undone within ``hold_s``."""
+def _runs(raw: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Readings with rise and fall flags and ``run_id`` (falls strictly before), materialized."""
     r = readings(raw).select("sensor_id", "temperature", *order)
     prev = previous_rows(r, ["sensor_id"], list(order), ["temperature"], "_prev", k=1)
     before = F.try_element_at("_prev", F.lit(-1))["temperature"]
     flags = materialize(
         prev.select(
             "sensor_id",
+            "temperature",
             *order,
             F.coalesce(F.col("temperature") > before, F.lit(False)).alias("_rise"),
             F.coalesce(F.col("temperature") < before, F.lit(False)).alias("_fall"),
         )
     )
-    runs = materialize(
+    return materialize(
         running_aggregate(
             flags.withColumn("_stop", F.col("_fall").cast("long")),
             ["sensor_id"],
@@ -52,15 +53,61 @@ def temperature_alerts(raw: DataFrame, *, hold_s: int = HOLD_S, order: Sequence[
             "run_id",
             how="sum",
             inclusive=False,
-        ).select("sensor_id", "run_id", "epoch_s", "_rise", "_fall")
+        ).select("sensor_id", "run_id", "temperature", *order, "_rise", "_fall")
     )
+
+
+def _spans(runs: DataFrame, hold_s: int) -> DataFrame:
     hits = runs.where("_rise").groupBy("sensor_id", "run_id", F.col("epoch_s").alias("sec")).agg(
         F.count(F.lit(1)).alias("n")
     )
     stops = runs.where("_fall").select("sensor_id", "run_id", F.col("epoch_s").alias("stop_s"))
-    spans = fold_spans(hits, stops, ["sensor_id"], hold_s)
+    return fold_spans(hits, stops, ["sensor_id"], hold_s, with_run=True)
+
+
+def temperature_alerts(raw: DataFrame, *, hold_s: int = HOLD_S, order: Sequence[str] = ORDER) -> DataFrame:
+    """``sensor_id, rise_ts, alert_ts`` for every rise not undone within ``hold_s``."""
+    spans = _spans(_runs(raw, order), hold_s)
     return spans.select(
         "sensor_id",
         F.timestamp_seconds("start_s").alias("rise_ts"),
         F.timestamp_seconds("end_s").alias("alert_ts"),
     )
+
+
+def climb_episodes(raw: DataFrame, *, hold_s: int = HOLD_S, order: Sequence[str] = ORDER) -> DataFrame:
+    """Per sensor, the maximal runs of readings that end at a fall (or at the end of input).
+
+    A run is what the alert rule works on: it starts after a fall and ends
+    with the next fall, which belongs to it. Returns ``sensor_id, start_ts,
+    end_ts, readings, rises, start_temperature, peak_temperature,
+    ended_by_fall, alerts`` -- ``alerts`` being the rule's alerts raised in
+    the run. Everything is a per-(sensor, run) aggregate over the run ids of
+    the alert rule, so a long climb is never gathered in one place.
+    """
+    runs = _runs(raw, order)
+    position = F.struct(*[F.col(c) for c in order])
+    episodes = runs.groupBy("sensor_id", "run_id").agg(
+        F.timestamp_seconds(F.min("epoch_s")).alias("start_ts"),
+        F.timestamp_seconds(F.max("epoch_s")).alias("end_ts"),
+        F.count(F.lit(1)).alias("readings"),
+        F.sum(F.col("_rise").cast("long")).alias("rises"),
+        F.min_by("temperature", position).alias("start_temperature"),
+        F.max("temperature").alias("peak_temperature"),
+        F.max(F.col("_fall")).alias("ended_by_fall"),
+    )
+    alerts = _spans(runs, hold_s).groupBy("sensor_id", "run_id").agg(F.count(F.lit(1)).alias("alerts"))
+    return (
+        episodes.join(alerts, on=["sensor_id", "run_id"], how="left")
+        .select(
+            "sensor_id",
+            "start_ts",
+            "end_ts",
+            "readings",
+            "rises",
+            "start_temperature",
+            "peak_temperature",
+            "ended_by_fall",
+            F.coalesce(F.col("alerts"), F.lit(0)).alias("alerts"),
+        )
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.operators.sensors import HOLD_S, temperature_alerts
+from eventlens.operators.sensors import HOLD_S, climb_episodes, temperature_alerts
 from eventlens.plans.common import feed, output_for, prepare, write_and_read
 from eventlens.sources.tables import read_feed
 
@@ -19,3 +19,9 @@ def run_temperature_alert_job(spark: SparkSession, input_path: str, output: str,
 def temperature_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising-temperature alerts for a data folder, written as an alert table."""
     return run_temperature_alert_job(spark, feed(data_dir, "sensor_readings"), output_for(spark, "temperature_alert_job", None))
+
+
+def sensor_climb_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, each run of readings between falls, its climb and the alerts it raised."""
+    prepare(spark)
+    return climb_episodes(read_feed(spark, feed(data_dir, "sensor_readings"), "sensor_readings", stored_order=True))

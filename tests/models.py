@@ -105,3 +105,37 @@ def burst_sources(rows, span=2, min_hits=2):
         cell[1].add(u)
         cell[2] += 1
     return {k: (len(v[0]), len(v[1]), v[2]) for k, v in out.items()}
+
+
+def climb_episodes(rows, hold=1):
+    """rows: (sensor_id trimmed, epoch_s, temperature, seq) -> one tuple per run between falls."""
+    by_sensor = defaultdict(list)
+    for sid, t, temp, seq in rows:
+        if sid is not None and t is not None and temp is not None:
+            by_sensor[sid].append((t, seq, temp))
+    out = []
+    for sid, rs in by_sensor.items():
+        rs.sort(key=lambda r: (r[0], r[1]))
+        runs, prev = [[]], None
+        for t, seq, temp in rs:
+            kind = "none"
+            if prev is not None:
+                kind = "hit" if temp > prev else "stop" if temp < prev else "none"
+            runs[-1].append((t, temp, kind))
+            prev = temp
+            if kind == "stop":
+                runs.append([])
+        if not runs[-1]:
+            runs.pop()
+        for run in runs:
+            spans = []
+            for t, _, kind in run:
+                if kind == "hit" and not (spans and t <= spans[-1][1]):
+                    spans.append([t, t + hold])
+            stop_t = run[-1][0] if run[-1][2] == "stop" else None
+            alerts = sum(1 for s in spans if stop_t is None or stop_t > s[1])
+            out.append((
+                sid, run[0][0], run[-1][0], len(run), sum(k == "hit" for *_, k in run),
+                run[0][1], max(x[1] for x in run), run[-1][2] == "stop", alerts,
+            ))
+    return out

@@ -157,3 +157,26 @@ def test_outcomes_account_for_their_inputs(spark, folder):
     assert tags == clicks.count()
     for r in traffic.pv_uv_hourly(spark, data_dir).collect():
         assert 0 <= r.uv <= r.pv
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_climb_episodes_match_model(spark, folder):
+    from collections import Counter
+
+    from tests import models
+
+    data_dir = f"{data_root()}/{folder}"
+    raw = read_feed(spark, f"{data_dir}/sensor_readings.parquet", "sensor_readings", stored_order=True)
+    rows = [
+        (r.sensor_id.strip(" \t\r") if r.sensor_id is not None else None, r.epoch_s, r.temperature, r.src_row)
+        for r in raw.collect()
+    ]
+    expected = Counter(models.climb_episodes(rows))
+    got = Counter(
+        (r.sensor_id, int(r.start_ts.timestamp()), int(r.end_ts.timestamp()), r.readings, r.rises,
+         r.start_temperature, r.peak_temperature, r.ended_by_fall, r.alerts)
+        for r in sensors.sensor_climb_episodes(spark, data_dir).collect()
+    )
+    assert expected and got == expected
+    alerts = sensors.temperature_alert_job(spark, data_dir).count()
+    assert sum(a[-1] * n for a, n in got.items()) == alerts
