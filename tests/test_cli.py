@@ -27,3 +27,16 @@ def test_cli_runs_a_job_with_parameters(spark, capsys):
 
 def test_every_stream_and_job_has_an_entry_point():
     assert {"page_view_stream", "stream_ingest", "landing_ingest_job", "order_state_job"} <= set(JOBS)
+
+
+def test_cli_runs_a_stream_to_completion(spark):
+    import os
+    import shutil
+
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(f"{data_root()}/sf0.001/user_behavior.parquet", os.path.join(landing, "part-000.parquet"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    main(["page_view_stream", "--input", landing, "--output", f"{out}/pv"])
+    hourly = spark.read.parquet(f"{out}/pv/hourly")
+    assert hourly.count() > 0
+    assert spark.read.json(f"{out}/pv/report").count() == 1
