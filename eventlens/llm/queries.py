@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from eventlens.llm.contamination import benchmark_hits, hit_words, is_contaminated
 from eventlens.llm.licenses import find_licenses
 from eventlens.llm.mixing import count_words, mix_sources, rotating_weights
+from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.quality import apply_quality_rules, fit_line_model
 from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.token_counts import count_tokens, read_vocabulary
 from eventlens.llm.token_files import read_token_files, write_token_files
+from eventlens.llm.toxicity import fit_toxicity, score_toxicity
 from eventlens.llm.urls import judge_urls
 from eventlens.session import run_location
 
@@ -136,3 +138,19 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
     )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. A fifth of the documents, by a hash of their ids, is never learnt from."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(documents, table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents with equal or nearly equal texts."""
+    found = near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "class_id", "class_links")

@@ -221,17 +221,30 @@ def with_columns_from_text(
     return df.mapInArrow(run, T.StructType([*rows.schema.fields, *fields]))
 
 
-def rows_from_text(df: DataFrame, column: str, make: Callable[[pa.RecordBatch], list[np.ndarray]], schema: str) -> DataFrame:
+def rows_from_text(df: DataFrame, column: str, make: Callable[[pa.RecordBatch], list], schema: str) -> DataFrame:
     """Rows that ``make`` finds in each slice of ``df``, given as one array per column of the DDL string ``schema``."""
+
+    def run(slices_):
+        for part in slices_:
+            yield make(part)
+
+    return rows_from_slices(df, column, run, schema)
+
+
+def rows_from_slices(
+    df: DataFrame, column: str, run: Callable[[Iterator[pa.RecordBatch]], Iterator[list]], schema: str
+) -> DataFrame:
+    """As ``rows_from_text``, but ``run`` gets all slices of a partition, one after another."""
     fields = T.StructType.fromDDL(schema)
     arrow = to_arrow_schema(fields)
 
-    def run(batches):
-        for batch in batches:
-            for part in slices(batch, column):
-                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(make(part), arrow)], schema=arrow)
+    def task(batches):
+        for found in run(part for batch in batches for part in slices(batch, column)):
+            yield pa.RecordBatch.from_arrays(
+                [x.cast(f.type) if isinstance(x, pa.Array) else pa.array(x, f.type) for x, f in zip(found, arrow)], schema=arrow
+            )
 
-    return df.mapInArrow(run, fields)
+    return df.mapInArrow(task, fields)
 
 
 def unused(df: DataFrame, name: str) -> str:
