@@ -187,7 +187,7 @@ def _classified(documents: DataFrame, doc_id: str, text: str, least_similarity:
     wording = narrow.select("digest", "text")
     ids = pairs.selectExpr("a AS id").union(pairs.selectExpr("b")).distinct()
     needed = texts.select("id", "digest").join(ids, "id")
-    wording = stored(wording.join(needed, "digest").groupBy("id").agg(F.first("text").alias("text")), "candidate_texts")
+    wording = stored(wording.join(needed, "digest").dropDuplicates(["digest"]).select("id", "text"), "candidate_texts")
     compared = pairs.join(wording.selectExpr("id AS a", "text"), "a").join(wording.selectExpr("id AS b", "text AS other"), "b")
 
     def compare(part: pa.RecordBatch) -> list[np.ndarray]:
