@@ -9,6 +9,8 @@ let a reader that looks for a few documents skip whole stripes and row groups.
 from __future__ import annotations
 
 import re
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,13 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.text import list_array, with_columns_from_text
 
-# Words whose token ids a task remembers; it then starts afresh.
-REMEMBERED_WORDS = 400_000
+# Words whose token ids a worker remembers; it then starts afresh.
+REMEMBERED_WORDS = 600_000
 
 # A single space between two other characters starts a new word for byte-level
-# tokenizers, so the pieces of a text can be encoded one by one.
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
+# tokenizers, so the words of a text can be encoded one by one.
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_WIDE_SPACE = re.compile(r"\s\s")
 
 _ORC = {
     "compression": "zstd",
@@ -34,7 +37,7 @@ _ORC = {
 
 
 class WordIds(dict):
-    """Token ids, as little-endian 32-bit integers, of each piece of text asked for."""
+    """Token ids, as 32-bit integers, of each word asked for with a space before it."""
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
@@ -43,17 +46,27 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<i4").tobytes()
-        self[word] = ids
+        ids = self[word] = self._ids(f" {word}")
         return ids
 
+    def _ids(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str | None) -> bytes:
-        ids = b"".join(map(self.__getitem__, _WORD_START.split(text or "")))
+        text = text or ""
+        first, *others = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+        ids = self._ids(first) + b"".join(map(self.__getitem__, others))
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """The encoder of this worker process; later tasks find the words of earlier ones in it."""
+    return WordIds(tokenizer)
+
+
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer: str, *, end_id: int, doc_id: str = "doc_id", text: str = "text"
 ) -> None:
@@ -71,15 +84,13 @@ def write_token_files(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
-    built = []
 
     def encode(part: pa.RecordBatch) -> list[pa.Array]:
-        if not built:
-            built.append(WordIds(shared.value))
-        end = np.array([end_id], "<i4").tobytes()
-        ids = [built[0].encode(x) + end for x in part.column("text").to_pylist()]
+        encoder = word_ids(shared.value)
+        end = array("i", [end_id]).tobytes()
+        ids = [encoder.encode(x) + end for x in part.column("text").to_pylist()]
         sizes = np.array([len(x) // 4 for x in ids])
-        return [pa.array(sizes, pa.int64()), list_array(pa.array(np.frombuffer(b"".join(ids), "<i4")), sizes)]
+        return [pa.array(sizes, pa.int64()), list_array(pa.array(np.frombuffer(b"".join(ids), np.int32)), sizes)]
 
     encoded = with_columns_from_text(ordered, "text", encode, "n_tokens long, tokens array<int>").drop("text")
     _with_positions(encoded).write.options(**_ORC).orc(folder)
