@@ -53,7 +53,7 @@ def run_split_outputs(spark: SparkSession, input_path: str, output: str, *, cap:
     clicks = read_feed(spark, input_path, "ad_clicks", stored_order=True)
     tagged = ads.tag_clicks(clicks, cap=cap).select("user_id", "advert_id", "day", "epoch_s", "tag")
     write_table(tagged, f"{output}/tagged", partition_by=["tag"])
-    return spark.read.parquet(f"{output}/tagged").select("user_id", "advert_id", "day", "epoch_s", "tag")
+    return spark.read.schema(tagged.schema).parquet(f"{output}/tagged").select(*tagged.columns)
 
 
 def ad_click_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def write_by_status(spark: SparkSession, rows: DataFrame, output: str) -> DataFr
     """
     path = f"{output}/by_status"
     write_table(rows, path, partition_by=["status"])
-    return spark.read.parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def run_order_pattern_job(spark: SparkSession, input_path: str, output: str, *, timeout_s: int = orders.TIMEOUT_S) -> DataFrame:

@@ -81,6 +81,15 @@ def read_stream(
     return df
 
 
+def behind(seconds: int) -> str:
+    """Watermark delay that keeps events up to ``seconds`` behind the latest one.
+
+    Spark drops events at the watermark too, so it has to stay a millisecond
+    further back.
+    """
+    return f"{seconds * 1000 + 1} milliseconds"
+
+
 def batch_folder_writer(path: str, *, transform=None):
     """``foreachBatch`` function writing batch ``n`` to ``path/batch_id=n``.
 

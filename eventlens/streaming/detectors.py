@@ -17,7 +17,9 @@ from eventlens.catalog import feed_path
 from eventlens.functions.time import day_at_offset
 from eventlens.session import run_location
 from eventlens.functions.text import trim_blanks
+from eventlens.sources.sinks import write_table
 from eventlens.streaming.common import (
+    behind,
     configure,
     dropped_by_watermark,
     ensure_folder,
@@ -78,7 +80,7 @@ def _login_stream(spark, input_path, max_files, buckets):
         "user_id",
         F.when(F.col("event_type") == "fail", "fail").otherwise("other"),
         F.lit(None),
-        "3 seconds",
+        behind(3),
         buckets,
     )
 
@@ -126,7 +128,7 @@ def run_temperature_alert_stream(
     configure(spark)
     readings = read_stream(spark, input_path, "sensor_readings", max_files_per_trigger=max_files)
     readings = readings.withColumn("sensor_id", trim_blanks(F.col("sensor_id"))).where(F.col("temperature").isNotNull())
-    ordered = _ordered_input(readings, "sensor_id", F.lit("reading"), F.col("temperature"), "1 second", buckets)
+    ordered = _ordered_input(readings, "sensor_id", F.lit("reading"), F.col("temperature"), behind(1), buckets)
     alerts = _apply(ordered, TemperatureRises(1, 1), "sensor_id STRING, rise_s LONG, alert_s LONG")
     rows = alerts.select(
         "sensor_id", F.timestamp_seconds("rise_s").alias("rise_ts"), F.timestamp_seconds("alert_s").alias("alert_ts")
@@ -191,7 +193,10 @@ def run_order_state_stream(
     )
     _sink(rows, f"{output}/orders", f"{output}/_checkpoint", available_now, partition_by="status")
     schema = "order_id BIGINT, create_ts TIMESTAMP, pay_ts TIMESTAMP, status STRING"
-    return read_sink(spark, f"{output}/orders", schema).select("order_id", "status", "create_ts", "pay_ts")
+    # A pay repeated after its order was settled and forgotten reports the status again.
+    times = F.min(F.struct(F.coalesce("create_ts", "pay_ts").alias("at"), "create_ts", "pay_ts")).alias("first")
+    settled_once = read_sink(spark, f"{output}/orders", schema).groupBy("order_id", "status").agg(times)
+    return settled_once.select("order_id", "status", "first.create_ts", "first.pay_ts")
 
 
 TAGGED = "user_id BIGINT, advert_id BIGINT, day DATE, epoch_s BIGINT, province STRING, tag STRING"
@@ -205,8 +210,10 @@ def run_ad_click_stream(
 
     Two chained queries: the first tags each click (exactly once, into
     ``output/tagged``); the second streams the passed clicks from that table
-    into per-province counts over 1-hour windows sliding by 5 s. The
-    blacklist table is the ``blacklisted`` rows, one per (user, ad, day).
+    into per-province counts over 1-hour windows sliding by 5 s. A run that
+    ends with its input also writes ``output/blacklist``, one row per (user,
+    ad, day) over all runs so far; ``blacklist_table`` gives the same rows
+    while a stream keeps running.
     """
     configure(spark)
     clicks = read_stream(spark, input_path, "ad_clicks", max_files_per_trigger=max_files)
@@ -226,6 +233,8 @@ def run_ad_click_stream(
         statefulProcessor=ClickCap(100, 8 * 3600), outputStructType=TAGGED, outputMode="Append", timeMode="EventTime"
     )
     _sink(tagged, f"{output}/tagged", f"{output}/_checkpoint_tagged", available_now)
+    if available_now:
+        write_table(blacklist_table(spark, output), f"{output}/blacklist")
 
     ensure_folder(spark, f"{output}/tagged")
     passed = (

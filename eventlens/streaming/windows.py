@@ -10,6 +10,7 @@ from eventlens.session import run_location
 from eventlens.sources.access_log import parse_access_log
 from eventlens.streaming.common import (
     batch_folder_writer,
+    behind,
     configure,
     dropped_by_watermark,
     read_batches,
@@ -157,7 +158,7 @@ def run_hot_pages_stream(
     run(reject_writer, f"{output}/_checkpoint_rejects", available_now=available_now)
 
     parsed, _ = parse_access_log(lines())
-    parsed = parsed.withWatermark("ts", "1 second")
+    parsed = parsed.withWatermark("ts", behind(1))
     counts = stream_sliding_counts(
         parsed,
         F.col("url"),
