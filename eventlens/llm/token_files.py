@@ -121,11 +121,12 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: list | None = No
     ``doc_ids``, stripes and row groups without these documents are skipped.
     """
     rows = spark.read.orc(folder).withColumn("file", F.col("_metadata.file_name"))
-    # One row per file: its tokens, and with them those of all files before it.
+    # One row per file, which the driver has listed anyway, so it can be broadcast:
+    # its tokens, and with them those of all files before it.
     sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("size"))
     files = sizes.selectExpr("file", "sum(size) OVER (ORDER BY length(file), file) - size AS earlier")
     if doc_ids is not None:
         rows = rows.where(F.col("doc_id").isin(doc_ids))
-    return rows.join(files, "file").select(
+    return rows.join(F.broadcast(files), "file").select(
         "doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "tokens"
     )
