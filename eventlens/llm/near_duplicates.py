@@ -13,15 +13,18 @@ then compared by the weighted Jaccard similarity of their whole texts.
 A bucket can hold a large share of all texts. In small buckets every pair is
 compared. In larger ones each text is compared with the bucket's centre, the
 text that shares most buckets with others; copies of one original link to it
-there. Equal texts are one text from the start. The number of comparisons thus
-grows with the number of texts, not with its square.
+there. Where that leaves several classes in a large bucket, the texts outside
+its main class are compared with all others of the bucket, in blocks of texts
+that tasks take independently. A link that misses the centre is found there.
+Equal texts are one text from the start, and copies that the centre has linked
+are not compared with each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import components
@@ -35,6 +38,8 @@ BINS = BANDS * ROWS
 FEATURE_BITS = 18
 # Buckets up to this size have all their pairs compared.
 SMALL_BUCKET = 8
+# Texts of a large bucket that a task compares at once with as many others.
+BLOCK = 64
 
 _GRAM_BITS = np.uint64(44)
 
@@ -136,11 +141,15 @@ def _texts(documents: DataFrame, frequencies) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of ids of texts that share a bucket."""
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """``id``, ``bucket`` and the bucket's ``size``, where it holds several texts."""
     placed = texts.select("id", F.explode("bands").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(placed.join(buckets, "bucket"), "shared_buckets")
+    return stored(placed.join(buckets, "bucket"), "shared_buckets")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of ids: all pairs of small buckets, and each text of a large one with its centre."""
     small = shared.where(F.col("size") <= SMALL_BUCKET)
     pairs = small.alias("x").join(small.alias("y"), "bucket").where("x.id < y.id").selectExpr("x.id AS a", "y.id AS b")
 
@@ -152,6 +161,67 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.union(spokes.selectExpr("least(id, centre)", "greatest(id, centre)")).distinct()
 
 
+def _blocks_between(shared: DataFrame, found: DataFrame, wording: DataFrame) -> DataFrame:
+    """Blocks of texts, ``some`` and ``others``, that still have to be compared with each other.
+
+    ``found`` has the ``component`` of every text linked so far. In each large
+    bucket with several classes, the texts outside its largest class meet all
+    texts of the bucket. Buckets that hold a single class are settled.
+    """
+    large = (
+        shared.where(F.col("size") > SMALL_BUCKET)
+        .join(found, "id", "left")
+        .select("bucket", "size", "id", F.coalesce("component", "id").alias("component"))
+    )
+    mixed = (
+        large.groupBy("bucket", "component")
+        .agg(F.count(F.lit(1)).alias("texts"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("texts", "component")).alias("main"), F.count(F.lit(1)).alias("classes"))
+        .where("classes > 1")
+    )
+    unsettled = stored(large.join(mixed, "bucket").join(wording, "id"), "unsettled_buckets")
+
+    def blocks(rows: DataFrame, texts: Column, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.ceil(texts / BLOCK))
+        return rows.groupBy("bucket", block.alias(f"{name}_block")).agg(
+            F.collect_list(F.struct("id", "component", "text")).alias(name)
+        )
+
+    outside = unsettled.where(F.col("component") != F.col("main.component"))
+    return blocks(outside, F.col("size") - F.col("main.texts"), "some").join(blocks(unsettled, F.col("size"), "others"), "bucket")
+
+
+def block_similarities(left: pa.Array, right: pa.Array, frequency: np.ndarray) -> np.ndarray:
+    """The larger of weighted and plain Jaccard similarity, for each text of ``left`` (rows) and of ``right``.
+
+    The n-th occurrence of a shingle counts as an element of its own, which
+    turns the weighted similarity into sums over common elements, and these
+    into products of matrices.
+    """
+    text, shingle, count = _shingles(words_of(pa.concat_arrays([left, right]), LETTERS))
+    turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    text, shingle = np.repeat(text, count), np.repeat(shingle, count)
+    order = np.lexsort((turn, shingle))
+    text, shingle, turn = text[order], shingle[order], turn[order]
+    element = np.cumsum((np.diff(shingle, prepend=shingle[:1]) != 0) | (np.diff(turn, prepend=turn[:1]) != 0))
+    weights = np.stack([frequency[_feature(shingle)].astype(float), (turn == 0).astype(float)])
+    n = len(left) + len(right)
+    shared = np.zeros((2, len(left), len(right)))
+    # Few elements at a time, so that long texts do not make large matrices.
+    for low in range(0, int(element[-1]) + 1 if len(element) else 0, 4096):
+        a, b = np.searchsorted(element, [low, low + 4096])
+        present = np.zeros((n, 4096))
+        present[text[a:b], element[a:b] - low] = 1
+        for kind in range(2):
+            weight = np.zeros(4096)
+            weight[element[a:b] - low] = weights[kind, a:b]
+            shared[kind] += (present[: len(left)] * weight) @ present[len(left) :].T
+    total = np.stack([np.bincount(text, w, n) for w in weights])
+    either = total[:, : len(left), None] + total[:, None, len(left) :] - shared
+    return (shared / np.maximum(either, 1e-9)).max(0)
+
+
 def similarities(left: pa.Array, right: pa.Array, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weighted and plain Jaccard similarity of each pair of texts."""
     keys, weights = [], []
@@ -183,23 +253,41 @@ def _classified(documents: DataFrame, doc_id: str, text: str, least_similarity:
     frequencies = spark.sparkContext.broadcast(frequency)
     texts = _texts(narrow, frequencies)
 
-    pairs = stored(_candidates(texts), "candidate_pairs")
-    wording = narrow.select("digest", "text")
-    ids = pairs.selectExpr("a AS id").union(pairs.selectExpr("b")).distinct()
-    needed = texts.select("id", "digest").join(ids, "id")
-    wording = stored(wording.join(needed, "digest").dropDuplicates(["digest"]).select("id", "text"), "candidate_texts")
-    compared = pairs.join(wording.selectExpr("id AS a", "text"), "a").join(wording.selectExpr("id AS b", "text AS other"), "b")
+    shared = _shared_buckets(texts)
+    ids = texts.select("id", "digest").join(shared.select("id").distinct(), "id")
+    wording = stored(
+        narrow.select("digest", "text").join(ids, "digest").dropDuplicates(["digest"]).select("id", "text"), "candidate_texts"
+    )
 
     def compare(part: pa.RecordBatch) -> list[np.ndarray]:
         weighted, plain = similarities(part.column("text"), part.column("other"), frequencies.value)
         linked = np.maximum(weighted, plain) >= least_similarity
         return [part.column(c).to_numpy()[linked] for c in ("a", "b")]
 
+    def compare_blocks(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                some, others = (batch.column(c)[row].values for c in ("some", "others"))
+                near = block_similarities(some.field("text"), others.field("text"), frequencies.value) >= least_similarity
+                (a, a_class), (b, b_class) = ([x.field(c).to_numpy() for c in ("id", "component")] for x in (some, others))
+                i, j = np.nonzero(near & (a_class[:, None] != b_class))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(a[i], b[j])), pa.array(np.maximum(a[i], b[j]))], ["a", "b"]
+                )
+
+    pairs = stored(_candidates(shared), "candidate_pairs")
+    compared = pairs.join(wording.selectExpr("id AS a", "text"), "a").join(wording.selectExpr("id AS b", "text AS other"), "b")
     links = stored(rows_from_text(compared, "text", compare, "a long, b long"), "text_links")
+    found = components(links)
+    between = _blocks_between(shared, found, wording).select("some", "others")
+    more = stored(between.mapInArrow(compare_blocks, "a long, b long").distinct(), "text_links")
+    if not more.isEmpty():
+        links = links.union(more).distinct()
+        found = components(links)
     degree = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("class_links"))
     member = (
         texts.select("id", "digest", "doc_id")
-        .join(components(links), "id", "left")
+        .join(found, "id", "left")
         .join(degree, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
@@ -224,8 +312,8 @@ def near_duplicates(
     similarity, or the plain one of the same shingles, is at least
     ``least_similarity``; the plain one keeps links between copies of wording
     that has become common by being copied. ``class_id`` is the smallest id in
-    the class, ``class_links`` the number of different texts linked to the
-    document's, and ``class_first`` is True for the document of the class
+    the class, ``class_links`` the number of different texts found to be linked
+    to the document's (at least one in every class of several texts), and ``class_first`` is True for the document of the class
     with the smallest id, or for all rows that repeat it.
 
     NULL counts as empty, and texts without letters or digits are only

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from eventlens.llm.components import components
 from eventlens.llm.contamination import benchmark_hits, hit_words, is_contaminated
 from eventlens.llm.licenses import find_licenses
 from eventlens.llm.mixing import count_words, in_mixed_order, mix_sources, rotating_weights
-from eventlens.llm.near_duplicates import near_duplicates, without_near_duplicates
+from eventlens.llm.near_duplicates import block_similarities, near_duplicates, similarities, without_near_duplicates
 from eventlens.llm.quality import apply_quality_rules, fit_line_model
 from eventlens.llm.repeats import remove_repeats
 from eventlens.llm.token_counts import Vocabulary, count_tokens
@@ -237,6 +238,28 @@ def test_near_duplicates_group_copies(spark, documents, nothing):
     assert near_duplicates(spark.createDataFrame(copies, SCHEMA)).select("class_id").distinct().count() == 1
 
 
+def test_near_duplicates_follow_links_beyond_the_centre_of_a_large_bucket(spark):
+    # Each text is nearly equal to the next few only, and all share much wording; two series stay apart.
+    series = [prose(60, 1000).split(), prose(61, 1000).split()]
+    common = prose(62, 150)
+    texts = [f"{common} {' '.join(words[12 * i : 12 * i + 150])}" for words in series for i in range(40)]
+
+    def shingles(text):
+        words = text.translate(LOWER).split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    sets = [shingles(t) for t in texts]
+    expected = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if len(one & sets[j]) >= 0.8 * len(one | sets[j]) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    assert set(expected) == {0, 40}
+    documents = spark.createDataFrame([(i, t, "a", "x") for i, t in enumerate(texts)], SCHEMA)
+    assert [r.class_id for r in near_duplicates(documents).orderBy("doc_id").collect()] == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
@@ -274,3 +297,13 @@ def test_toxic_documents_are_recognised_unseen(spark, documents, nothing):
     assert toxicity.score_toxicity(documents, model).where("score between 0 and 1").count() == documents.count()
     assert toxicity.fit_toxicity(nothing, labels) is None
     assert toxicity.score_toxicity(documents, None).where("score = 0").count() == documents.count()
+
+
+def test_similarities_in_blocks_equal_those_of_pairs():
+    texts = [None, "", "one two", *(f"{prose(70, 40)} {prose(i, 20)} {prose(70, 12)}" for i in range(5)), prose(7, 9000)]
+    left, right = pa.array(texts), pa.array(texts[::-1])
+    frequency = np.random.default_rng(0).uniform(1, 5, 1 << 18).astype(np.float32)
+    found = block_similarities(left, right, frequency)
+    for i, one in enumerate(texts):
+        weighted, plain = similarities(pa.array([one] * len(texts), pa.string()), right, frequency)
+        assert np.allclose(found[i], np.maximum(weighted, plain))
