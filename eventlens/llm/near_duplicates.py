@@ -207,17 +207,22 @@ def block_similarities(left: pa.Array, right: pa.Array, frequency: np.ndarray) -
     element = np.cumsum((np.diff(shingle, prepend=shingle[:1]) != 0) | (np.diff(turn, prepend=turn[:1]) != 0))
     weights = np.stack([frequency[_feature(shingle)].astype(float), (turn == 0).astype(float)])
     n = len(left) + len(right)
+    total = np.stack([np.bincount(text, w, n) for w in weights])
+    # What only one text holds counts in its total, but is never shared.
+    common = np.bincount(element)[element] > 1
+    text, weights = text[common], weights[:, common]
+    element = np.unique(element[common], return_inverse=True)[1]
     shared = np.zeros((2, len(left), len(right)))
     # Few elements at a time, so that long texts do not make large matrices.
     for low in range(0, int(element[-1]) + 1 if len(element) else 0, 4096):
         a, b = np.searchsorted(element, [low, low + 4096])
-        present = np.zeros((n, 4096))
+        width = element[b - 1] - low + 1
+        present = np.zeros((n, width))
         present[text[a:b], element[a:b] - low] = 1
         for kind in range(2):
-            weight = np.zeros(4096)
+            weight = np.zeros(width)
             weight[element[a:b] - low] = weights[kind, a:b]
             shared[kind] += (present[: len(left)] * weight) @ present[len(left) :].T
-    total = np.stack([np.bincount(text, w, n) for w in weights])
     either = total[:, : len(left), None] + total[:, None, len(left) :] - shared
     return (shared / np.maximum(either, 1e-9)).max(0)
 
