@@ -198,7 +198,10 @@ def _network(arrays: list[np.ndarray]) -> Network:
 
 
 def train_network(words: Words, inputs: np.ndarray, labels: np.ndarray, rounds: int = 8, seed: int = 0) -> Network:
-    """Fit to labelled texts: in each round, every text is taught by the window that now looks most toxic."""
+    """Fit to labelled texts: in each round, every text is taught by the window that now looks most toxic.
+
+    Training ends after ``rounds``, or before a round in which no text would be judged wrongly.
+    """
     random = np.random.default_rng(seed)
     shapes = [(INPUTS, 3 * UNITS), (UNITS, 3 * UNITS), (3 * UNITS,)] * 2 + [(2 * UNITS,), (2 * UNITS,), (1,)]
     arrays = [(random.normal(size=s) * (0.3 if len(s) > 1 or s[0] == 2 * UNITS else 0)).astype(np.float32) for s in shapes]
@@ -210,6 +213,10 @@ def train_network(words: Words, inputs: np.ndarray, labels: np.ndarray, rounds:
     for again in range(rounds):
         if again:
             odds = _all_scores(inputs, start, size, _network(arrays))
+            worst_odds = np.full(len(labels), -np.inf)
+            np.maximum.at(worst_odds, text, odds)
+            if np.array_equal(worst_odds > 0, labels == 1):
+                break
         order = np.lexsort((odds, text))
         worst = order[np.append(text[order][1:] != text[order][:-1], True)] if len(order) else order
         for _ in range(4):
