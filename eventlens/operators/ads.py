@@ -8,13 +8,12 @@ Repeats are separate clicks; a user's clicks on other ads count apart.
 A click farm can put a large share of all clicks into one group, so the
 rank of a click is never computed by sorting its group. Instead:
 
-1. clicks are counted per (group, second) -- a pre-aggregation whose size
-   per group is bounded by the seconds in a day;
-2. a running sum over those per-second counts gives, for every second, the
-   number of the group's clicks before it;
-3. that offset is joined back to the clicks, and clicks are ranked by
-   stored order within their second only. Only the one second per group
-   that holds click cap+1 decides anything by that rank.
+1. clicks are counted per group, and only groups over the cap go on;
+2. their clicks are counted per second, and a running sum over these counts
+   finds the second that holds click cap+1;
+3. the clicks of that one second are ranked by stored order, which gives the
+   place of click cap+1;
+4. every click is compared with that place. Groups without one pass whole.
 """
 
 from __future__ import annotations
@@ -68,26 +67,25 @@ def tag_clicks(
     columns ``order``. Adds ``day`` (NULL when ``reset_offset_s`` is None,
     which never resets) and ``tag``.
     """
-    group = ["user_id", "advert_id", "day"]
+    group = ["user_id", "advert_id"] if reset_offset_s is None else ["user_id", "advert_id", "day"]
     valid = _with_day(_valid(clicks), reset_offset_s)
-    seconds = click_seconds(valid, group)
-    joined = valid.join(seconds, on=[*group, "epoch_s"], how="inner") if reset_offset_s is not None else (
-        valid.join(seconds.drop("day"), on=["user_id", "advert_id", "epoch_s"], how="inner")
+    over = valid.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > cap)
+    capped = valid.select(*group, "epoch_s", *order).join(over, on=group, how="left_semi")
+    deciding = click_seconds(capped, group).where((F.col("before") <= cap) & (F.col("before") + F.col("n") > cap))
+    place = F.struct("epoch_s", *order)
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    flagged = (
+        capped.join(deciding, on=[*group, "epoch_s"])
+        .select(*group, place.alias("_flagged"), rank.alias("_rank"))
+        .where(F.col("_rank") == cap + 1)
+        .drop("_rank")
     )
-    # The join already partitions clicks by (group, second); ranking within
-    # that partition adds a sort, no shuffle. Only the second holding click
-    # cap + 1 has ranks that matter.
-    w = Window.partitionBy(*group, "epoch_s").orderBy(*order)
-    pos = F.col("before") + F.row_number().over(w)
-    tagged = joined.withColumn(
-        "tag",
-        F.when(F.col("before") + F.col("n") <= cap, F.lit("passed"))
-        .when(F.col("before") > cap, F.lit("dropped"))
-        .when(pos <= cap, F.lit("passed"))
-        .when(pos == cap + 1, F.lit("blacklisted"))
-        .otherwise(F.lit("dropped")),
+    tag = (
+        F.when(F.col("_flagged").isNull() | (place < F.col("_flagged")), F.lit("passed"))
+        .when(place == F.col("_flagged"), F.lit("blacklisted"))
+        .otherwise(F.lit("dropped"))
     )
-    return tagged.drop("n", "before", "total")
+    return valid.join(flagged, on=group, how="left").withColumn("tag", tag).drop("_flagged")
 
 
 def capped_clicks(clicks: DataFrame, *, cap: int = DEFAULT_CAP, reset_offset_s: int | None = UTC8) -> DataFrame:
