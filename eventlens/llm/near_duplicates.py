@@ -7,8 +7,10 @@ shingle's weight is its count in the text times its inverse document frequency
 Candidates come from improved consistent weighted sampling. Shingles are dealt
 into bins, and each bin keeps one shingle, drawn so that two texts keep the
 same one with a probability equal to their weighted Jaccard similarity there.
-Texts that agree in all bins of some band meet in a bucket. Candidate pairs are
-then compared by the weighted Jaccard similarity of their whole texts.
+Texts that agree in all bins of some band meet in a bucket. A second set of
+bands is drawn with equal weights: copies of a common text that each have
+wording of their own are alike in most shingles, but not in most of the weight.
+Candidate pairs are then compared by both similarities of their whole texts.
 
 A bucket can hold a large share of all texts. In small buckets every pair is
 compared. In larger ones each text is compared with the bucket's centre, the
@@ -32,8 +34,11 @@ from eventlens.llm.storage import stored
 from eventlens.llm.text import LETTERS, NO_GRAM, Words, grams, hash_spans, mix, rows_from_slices, rows_from_text, signed, unused, words_of
 
 SHINGLE = 5
-BANDS, ROWS = 20, 3
-BINS = BANDS * ROWS
+# Bands and samples per band, by TF-IDF weight and with equal weights. Equal
+# weights let wording that many texts share decide more bins, so these bands are
+# longer, to keep texts apart that have only such wording in common.
+WEIGHTED_BANDS = 20, 3
+EQUAL_BANDS = 25, 4
 # Document frequencies are kept for so many classes of shingles, by hash.
 FEATURE_BITS = 18
 # Buckets up to this size have all their pairs compared.
@@ -88,7 +93,7 @@ def _uniform(hashes: np.ndarray, draw: int) -> tuple[np.ndarray, np.ndarray]:
     return ((bits >> np.uint64(32)) + 0.5) / 2**32, ((bits & np.uint64(2**32 - 1)) + 0.5) / 2**32
 
 
-def sample(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+def sample(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int, bins: int) -> np.ndarray:
     """Improved consistent weighted sampling: one sample per text and bin.
 
     A bin without shingles takes over the sample of another bin of its text,
@@ -99,38 +104,47 @@ def sample(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int
     shift, _ = _uniform(shingle, 3)
     step = np.floor(np.log(weight) / gamma + shift)
     rank = np.log(scale) - gamma * (step - shift) - gamma
-    cell = text * BINS + (shingle * np.uint64(BINS) >> _GRAM_BITS).astype(np.int64)
+    cell = text * bins + (shingle * np.uint64(bins) >> _GRAM_BITS).astype(np.int64)
     starts = np.flatnonzero(np.diff(cell, prepend=-1))
     best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(np.append(starts, len(cell)))) if len(cell) else rank
     won = rank == best
-    samples = np.zeros(texts * BINS, np.uint64)
+    samples = np.zeros(texts * bins, np.uint64)
     samples[cell[won]] = mix(shingle[won] + step[won].astype(np.int64).astype(np.uint64) * np.uint64(0xA0761D6478BD642F)) | np.uint64(1)
-    samples = samples.reshape(texts, BINS)
+    samples = samples.reshape(texts, bins)
     original = samples != 0
     for turn in range(1, 1000):
         row, bin_ = np.nonzero((samples == 0) & original.any(1, keepdims=True))
         if not len(row):
             break
-        other = (mix(np.uint64(turn * BINS) + bin_.astype(np.uint64)) % np.uint64(BINS)).astype(np.int64)
-        other = other if turn < 500 else (bin_ + turn) % BINS
+        other = (mix(np.uint64(turn * bins) + bin_.astype(np.uint64)) % np.uint64(bins)).astype(np.int64)
+        other = other if turn < 500 else (bin_ + turn) % bins
         samples[row, bin_] = np.where(original[row, other], samples[row, other], 0)
     return samples
 
 
+def band_keys(texts: pa.Array, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key per text and band, and whether each text has shingles at all."""
+    text, shingle, count = _shingles(words_of(texts, LETTERS))
+    keys, first = [], 0
+    for weight, (bands, rows) in (
+        (count * frequency[_feature(shingle)], WEIGHTED_BANDS),
+        (np.ones(len(count)), EQUAL_BANDS),
+    ):
+        samples = sample(text, shingle, weight, len(texts), bands * rows)
+        key = np.repeat(np.arange(first, first + bands, dtype=np.uint64)[None, :], len(texts), 0)
+        for row in range(rows):
+            key = mix(key + samples[:, row::rows])
+        keys.append(key)
+        first += bands
+    return np.concatenate(keys, 1), np.bincount(text, minlength=len(texts)) > 0
+
+
 def _texts(documents: DataFrame, frequencies) -> DataFrame:
     """One row per different text: ``id``, ``digest``, its first document, and its bands."""
 
     def bands(part: pa.RecordBatch) -> list:
-        text, shingle, count = _shingles(words_of(part.column("text"), LETTERS))
-        samples = sample(text, shingle, count * frequencies.value[_feature(shingle)], part.num_rows)
-        keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], part.num_rows, 0)
-        for row in range(ROWS):
-            keys = mix(keys + samples[:, row::ROWS])
-        return [
-            part.column("digest"),
-            part.column("doc_id"),
-            [signed(x) if s.any() else [] for x, s in zip(keys, samples)],
-        ]
+        keys, some = band_keys(part.column("text"), frequencies.value)
+        return [part.column("digest"), part.column("doc_id"), [signed(x) if s else [] for x, s in zip(keys, some)]]
 
     found = rows_from_text(documents, "text", bands, "digest binary, doc_id long, bands array<long>")
     return stored(

@@ -260,6 +260,16 @@ def test_near_duplicates_follow_links_beyond_the_centre_of_a_large_bucket(spark)
     assert [r.class_id for r in near_duplicates(documents).orderBy("doc_id").collect()] == expected
 
 
+def test_near_duplicates_link_copies_of_a_common_text_with_wording_of_their_own(spark):
+    # Most shingles of a copy are common and weigh little, its own ones weigh much. Copies only link to the original.
+    base = prose(90, 800)
+    copies = [f"{base} {prose(1000 + i, 190)}" for i in range(150)]
+    texts = [base] * 100 + copies + [prose(2000 + i, 30) for i in range(200)]
+    documents = spark.createDataFrame([(i, t, "a", "x") for i, t in enumerate(texts)], SCHEMA)
+    found = [r.class_id for r in near_duplicates(documents).orderBy("doc_id").collect()]
+    assert found == [0] * 250 + list(range(250, 450))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
