@@ -160,6 +160,24 @@ def test_licenses_are_found_word_for_word_and_with_changes(spark, documents, not
     assert find_licenses(nothing).count() == 0
 
 
+def test_short_license_notices_may_have_one_word_added_or_changed(spark):
+    texts = {
+        "Licensed under the CC BY 4.0": ["cc-by"],
+        "Licensed under CC BY 3.0": ["cc-by"],
+        "Licensed under the CC BY-SA 4.0": ["cc-by-sa"],
+        "Licensed under CC BY-SA 4.0": ["cc-by-sa"],
+        "Licensed under the CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "Licensed under CC BY-ND 4.0": ["cc-by-nd"],
+        "Licensed under the terms of the Apache License, Version 2.0": ["apache-2.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Licensed under the Mozilla License, Version 2.0": [],
+        "Licensed under XY 4.0": [],
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_licenses(table).orderBy("doc_id").collect()
+    assert [[x.label for x in r.finds if not x.phrase] for r in found] == list(texts.values())
+
+
 def test_url_rules_and_models(spark):
     urls = [
         ("http://a.Example.org/es/1?x", "block", "example.org/es/"),
