@@ -104,25 +104,34 @@ def batch_folder_writer(path: str, *, transform=None):
     return write
 
 
-def run(writer, checkpoint: str, *, available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start a configured ``DataStreamWriter`` with its checkpoint; wait when ``available_now``."""
+def run(writer, checkpoint: str, *, available_now: bool = True, name: str | None = None) -> int | None:
+    """Start a configured ``DataStreamWriter`` with its checkpoint.
+
+    With ``available_now``, wait for its end and return how many rows it left out as late.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    return dropped_by_watermark(query) if available_now else None
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the stateful operators of ``query`` left out as late, over its recent batches."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) or []:
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+    """Wait for the end of ``query``; the rows its stateful operators left out as late, over all its batches.
+
+    Spark keeps the progress of the last 100 batches only, so it is read every
+    second while the query runs.
+    """
+    late: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for progress in query.recentProgress:
+            dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0) for op in progress.get("stateOperators", []) or [])
+            if dropped:
+                late[progress["batchId"]] = dropped
+    return sum(late.values())
 
 
 def write_report(spark: SparkSession, path: str, values: dict) -> None:

@@ -21,7 +21,6 @@ from eventlens.sources.sinks import write_table
 from eventlens.streaming.common import (
     behind,
     configure,
-    dropped_by_watermark,
     ensure_folder,
     read_sink,
     read_stream,
@@ -93,9 +92,9 @@ def run_login_failure_stream(
     configure(spark)
     alerts = _apply(_login_stream(spark, input_path, max_files, buckets), FailPairs(2), "user_id STRING, first_s LONG, last_s LONG")
     rows = alerts.select(F.col("user_id").cast("bigint").alias("user_id"), F.timestamp_seconds("first_s").alias("first_fail_ts"), F.timestamp_seconds("last_s").alias("last_fail_ts"))
-    query = _sink(rows, f"{output}/alerts", f"{output}/_checkpoint", available_now)
+    late = _sink(rows, f"{output}/alerts", f"{output}/_checkpoint", available_now)
     if available_now:
-        write_report(spark, f"{output}/report", {"late_rows_dropped": dropped_by_watermark(query)})
+        write_report(spark, f"{output}/report", {"late_rows_dropped": late})
     return read_sink(spark, f"{output}/alerts", ALERTS)
 
 

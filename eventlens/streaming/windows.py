@@ -12,7 +12,6 @@ from eventlens.streaming.common import (
     batch_folder_writer,
     behind,
     configure,
-    dropped_by_watermark,
     read_batches,
     read_sink,
     read_stream,
@@ -40,7 +39,8 @@ def run_page_view_stream(
 
     The page-view test is applied inside the aggregate, so rows of other
     behaviours still advance event time. Writes ``output/hourly`` (file sink,
-    exactly once) and appends the late-row count to ``output/report``.
+    exactly once) and appends the late-row count to ``output/report``; there,
+    late rows that one task reads for one hour in one batch count once.
     """
     configure(spark)
     events = _behavior_stream(spark, input_path, max_files)
@@ -51,9 +51,9 @@ def run_page_view_stream(
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "count")
     )
     writer = hourly.writeStream.format("parquet").option("path", f"{output}/hourly").outputMode("append")
-    query = run(writer, f"{output}/_checkpoint", available_now=available_now)
+    late = run(writer, f"{output}/_checkpoint", available_now=available_now)
     if available_now:
-        write_report(spark, f"{output}/report", {"late_rows_dropped": dropped_by_watermark(query)})
+        write_report(spark, f"{output}/report", {"late_rows_dropped": late})
     return read_sink(spark, f"{output}/hourly", HOURLY)
 
 
@@ -172,9 +172,9 @@ def run_hot_pages_stream(
         top_n=3,
     ).withColumnRenamed("key", "url")
     writer = counts.writeStream.foreachBatch(batch_folder_writer(f"{output}/ranked", transform=_rank_batch))
-    query = run(writer, f"{output}/_checkpoint", available_now=available_now)
+    late = run(writer, f"{output}/_checkpoint", available_now=available_now)
     if available_now:
-        write_report(spark, f"{output}/report", {"late_lines_dropped": dropped_by_watermark(query)})
+        write_report(spark, f"{output}/report", {"late_lines_dropped": late})
     return read_batches(
         spark, f"{output}/ranked", "window_end TIMESTAMP, rank INT, url STRING, count BIGINT"
     ).select("window_end", "rank", "url", "count")

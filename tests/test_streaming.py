@@ -22,6 +22,7 @@ from eventlens.operators.lateness import late_rows
 from eventlens.plans.landing import run_landing_ingest_job
 from eventlens.sources.tables import read_feed
 from eventlens.streaming import detectors, ingest, windows
+from eventlens.streaming.common import dropped_by_watermark
 from tests.conftest import data_root
 
 PARTS = 4
@@ -167,6 +168,25 @@ def test_same_second_across_batches_is_kept_and_late_hour_is_dropped(spark, n_fi
     assert sum(r.late_rows_dropped for r in report) == 1
 
 
+def test_late_rows_of_all_batches_are_counted():
+    class LongQuery:
+        """Made-up query of 250 batches with two late rows each; it knows the last 100, as Spark does."""
+
+        done = 0
+
+        def awaitTermination(self, timeout=None):
+            self.done = min(250, self.done + 60) if timeout else 250
+            return self.done == 250
+
+        @property
+        def recentProgress(self):
+            return [
+                {"batchId": i, "stateOperators": [{"numRowsDroppedByWatermark": 2}]} for i in range(max(0, self.done - 100), self.done)
+            ]
+
+    assert dropped_by_watermark(LongQuery()) == 500
+
+
 def test_unique_visitor_stream(spark):
     streamed, events = replay(spark, "user_behavior", windows.run_unique_visitor_stream)
     batch = {r.window_start: r.uv for r in traffic.unique_visitors_hourly(events).collect()}
