@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.catalog import feed_path
 from eventlens.session import run_location
 from eventlens.sources.landed import INGEST_RULES, feed_lines, parse_feed_lines
-from eventlens.streaming.common import configure, read_stream, run
+from eventlens.streaming.common import configure, read_batches, read_stream, run
 
 REJECTS = "feed STRING, file_name STRING, line_no BIGINT, line STRING, reason STRING"
 
@@ -38,17 +38,12 @@ def _load_batch(output: str):
 def ingest_counts(spark: SparkSession, output: str) -> DataFrame:
     """Lines per (feed, outcome) in the tables written so far."""
     parts = []
-    for name in INGEST_RULES:
-        try:
-            loaded = spark.read.parquet(f"{output}/{name}")
-        except Exception:
-            continue
+    for name, rule in INGEST_RULES.items():
+        schema = ", ".join(f"{f.name} {'STRING' if f.kind.startswith('text') else f.kind}" for f in rule.fields)
+        loaded = read_batches(spark, f"{output}/{name}", schema)
         parts.append(loaded.agg(F.count(F.lit(1)).alias("lines")).select(F.lit(name).alias("feed"), F.lit("loaded").alias("outcome"), "lines"))
-    try:
-        rejects = spark.read.parquet(f"{output}/rejects")
-        parts.append(rejects.groupBy("feed").agg(F.count(F.lit(1)).alias("lines")).select("feed", F.lit("rejected").alias("outcome"), "lines"))
-    except Exception:
-        pass
+    rejects = read_batches(spark, f"{output}/rejects", REJECTS)
+    parts.append(rejects.groupBy("feed").agg(F.count(F.lit(1)).alias("lines")).select("feed", F.lit("rejected").alias("outcome"), "lines"))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

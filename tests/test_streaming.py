@@ -187,6 +187,17 @@ def test_late_rows_of_all_batches_are_counted():
     assert dropped_by_watermark(LongQuery()) == 500
 
 
+def test_ingest_counts_leave_out_missing_tables_only(spark, tmp_path):
+    assert ingest.ingest_counts(spark, f"{tmp_path}/none").collect() == []
+    spark.createDataFrame([("logins", "a", 1, "x", "short")], ingest.REJECTS).write.parquet(f"{tmp_path}/rejects/batch_id=0")
+    assert [tuple(r) for r in ingest.ingest_counts(spark, str(tmp_path)).collect()] == [("logins", "rejected", 1)]
+    # Deliberately broken file, made up for the test.
+    os.makedirs(f"{tmp_path}/logins/batch_id=0")
+    (tmp_path / "logins/batch_id=0/part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        ingest.ingest_counts(spark, str(tmp_path)).collect()
+
+
 def test_unique_visitor_stream(spark):
     streamed, events = replay(spark, "user_behavior", windows.run_unique_visitor_stream)
     batch = {r.window_start: r.uv for r in traffic.unique_visitors_hourly(events).collect()}
