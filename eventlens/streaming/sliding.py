@@ -143,13 +143,14 @@ class PaneWindowCounter(StatefulProcessor):
         self.mark.update((emitted, timer))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch[batch["counted"]]
         panes = self._load()
-        if len(batch):
-            t = batch["t"].astype("int64")
-            fresh = pd.DataFrame({"key": batch["key"], "pane": t - t % self.slide + self.slide, "n": 1})
-            panes = pd.concat([panes, fresh]).groupby(["key", "pane"], as_index=False)["n"].sum()
+        # Piece by piece, so memory holds pane counts and not all rows of a busy key.
+        for piece in rows:
+            counted = piece[piece["counted"]]
+            if len(counted):
+                t = counted["t"].astype("int64")
+                fresh = pd.DataFrame({"key": counted["key"], "pane": t - t % self.slide + self.slide, "n": 1})
+                panes = pd.concat([panes, fresh]).groupby(["key", "pane"], as_index=False)["n"].sum()
         yield from self._flush(panes, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:

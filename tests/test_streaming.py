@@ -9,10 +9,14 @@ job exactly.
 
 from __future__ import annotations
 
+import gc
 import os
 import shutil
 import tempfile
+import weakref
+from unittest.mock import MagicMock
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +27,7 @@ from eventlens.plans.landing import run_landing_ingest_job
 from eventlens.sources.tables import read_feed
 from eventlens.streaming import detectors, ingest, windows
 from eventlens.streaming.common import dropped_by_watermark
+from eventlens.streaming.sliding import PaneWindowCounter
 from tests.conftest import data_root
 
 PARTS = 4
@@ -198,6 +203,30 @@ def test_ingest_counts_leave_out_missing_tables_only(spark, tmp_path):
         ingest.ingest_counts(spark, str(tmp_path)).collect()
 
 
+def test_pane_counts_do_not_hold_all_rows_of_a_key():
+    state = MagicMock()
+    state.getListState.return_value.exists.return_value = state.getValueState.return_value.exists.return_value = False
+    counter = PaneWindowCounter(10, 5, 1000)
+    counter.init(state)
+    made, most = [], 0
+
+    def pieces():
+        nonlocal most
+        for _ in range(20):
+            piece = pd.DataFrame({"key": ["a"] * 10, "t": range(10), "counted": True})
+            made.append(weakref.ref(piece))
+            gc.collect()
+            most = max(most, sum(x() is not None for x in made))
+            yield piece
+            del piece
+
+    now = MagicMock()
+    now.getCurrentWatermarkInMs.return_value = 10_000
+    (out,) = counter.handleInputRows(None, pieces(), now)
+    assert out.values.tolist() == [["a", 5, 5, 100], ["a", 10, 10, 200]]
+    assert most <= 2
+
+
 def test_unique_visitor_stream(spark):
     streamed, events = replay(spark, "user_behavior", windows.run_unique_visitor_stream)
     batch = {r.window_start: r.uv for r in traffic.unique_visitors_hourly(events).collect()}
