@@ -15,7 +15,7 @@ import ast
 
 from pyspark.sql import SparkSession
 
-from eventlens.plans import ads, landing, logins, marketing, orders, sensors, traffic, web
+from eventlens.plans import ads, landing, logins, marketing, orders, sensors, traffic, visitors, web
 from eventlens.streaming import detectors, ingest, windows
 
 JOBS = {
@@ -28,6 +28,12 @@ JOBS = {
     "ad_click_job": ads.run_ad_click_job,
     "split_outputs": ads.run_split_outputs,
     "login_failure_job": logins.run_login_failure_job,
+    "account_takeover_job": logins.run_account_takeover_job,
+    "visitor_sessions_job": visitors.run_visitor_sessions_job,
+    "visitor_retention_job": visitors.run_visitor_retention_job,
+    "unbought_carts_job": visitors.run_unbought_carts_job,
+    "bought_together_job": visitors.run_bought_together_job,
+    "duplicate_payments_job": orders.run_duplicate_payments_job,
     "order_pattern_job": orders.run_order_pattern_job,
     "order_state_job": orders.run_order_state_job,
     "labelled_sinks": orders.run_labelled_sinks,

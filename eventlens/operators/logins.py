@@ -119,6 +119,68 @@ def fail_pairs_sticky(logins: DataFrame, *, gap_s: int = 2, order: Sequence[str]
     )
 
 
+def account_takeovers(logins: DataFrame, *, gap_s: int = 2, order: Sequence[str] = ORDER) -> DataFrame:
+    """Logins that succeeded from a new address right after a run of quick failures.
+
+    A run holds the failures between two other attempts. It is quick if two of
+    its neighbouring failures lie under ``gap_s`` apart. The success that ends a
+    quick run is returned if the user never succeeded from its address before; an
+    unknown address (NULL) is always new. Exact repeats are attempts of their own.
+
+    Returns ``user_id, success_ts, ip, failures, first_fail_ts, last_fail_ts``.
+    """
+    attempts = _attempts(logins).select("user_id", "ip", "event_type", "is_fail", *order)
+    last = F.try_element_at("_prev", F.lit(-1))
+    quick = F.col("is_fail") & last["is_fail"] & (F.col("epoch_s") - last["epoch_s"] < gap_s)
+    before = previous_rows(attempts, ["user_id"], list(order), ["is_fail", "epoch_s"], "_prev")
+    runs = _runs(materialize(before.withColumn("quick", F.coalesce(quick, F.lit(False))).drop("_prev")), ~F.col("is_fail"), order)
+    success = F.col("event_type") == "success"
+    at = F.struct(*order)
+    # The attempt that ends a run carries the run's number, so one aggregate meets both.
+    ended = (
+        runs.groupBy("user_id", "run_id")
+        .agg(
+            F.max("quick").alias("quick"),
+            F.count(F.when(F.col("is_fail"), True)).alias("failures"),
+            F.min(F.when(F.col("is_fail"), F.col("epoch_s"))).alias("first_s"),
+            F.max(F.when(F.col("is_fail"), F.col("epoch_s"))).alias("last_s"),
+            F.max(F.when(success, F.struct(at.alias("at"), "ip"))).alias("success"),
+        )
+        .where("quick AND success IS NOT NULL")
+        .select("*", "success.ip", "success.at")
+    )
+    first_seen = runs.where(success & F.col("ip").isNotNull()).groupBy("user_id", "ip").agg(F.min(at).alias("at"))
+    from_new = ended.join(first_seen, ["user_id", "ip", "at"], "left_semi").unionByName(ended.where(F.col("ip").isNull()))
+    return from_new.select(
+        "user_id",
+        F.timestamp_seconds("at.epoch_s").alias("success_ts"),
+        "ip",
+        "failures",
+        F.timestamp_seconds("first_s").alias("first_fail_ts"),
+        F.timestamp_seconds("last_s").alias("last_fail_ts"),
+    )
+
+
+# Reference SQL (DuckDB dialect; needs ``file_row_number`` for stored order):
+# successes from a new address after a run of failures with two under 2 s apart.
+ACCOUNT_TAKEOVERS_SQL = """
+WITH a AS (
+  SELECT *, coalesce(event_type = 'fail', false) AS fail, row_number() OVER (PARTITION BY user_id ORDER BY epoch_s, file_row_number) AS i
+  FROM login_events WHERE user_id IS NOT NULL AND epoch_s IS NOT NULL
+), s AS (
+  SELECT *, coalesce((SELECT max(b.i) FROM a b WHERE b.user_id = a.user_id AND b.i < a.i AND NOT b.fail), 0) AS before
+  FROM a WHERE event_type = 'success'
+)
+SELECT s.user_id, make_timestamp(s.epoch_s * 1000000) AS success_ts, s.ip, count(*) AS failures,
+       make_timestamp(min(f.epoch_s) * 1000000) AS first_fail_ts, make_timestamp(max(f.epoch_s) * 1000000) AS last_fail_ts
+FROM s JOIN a f ON f.user_id = s.user_id AND f.i > s.before AND f.i < s.i
+WHERE NOT EXISTS (SELECT 1 FROM a o WHERE o.user_id = s.user_id AND o.event_type = 'success' AND o.ip = s.ip AND o.i < s.i)
+  AND EXISTS (SELECT 1 FROM a x JOIN a y ON y.user_id = x.user_id AND y.i = x.i + 1
+              WHERE x.user_id = s.user_id AND x.i > s.before AND y.i < s.i AND y.epoch_s - x.epoch_s < 2)
+GROUP BY s.user_id, s.i, s.epoch_s, s.ip
+"""
+
+
 def _burst_spans(attempts_with_runs: DataFrame, min_fails: int, span_s: int) -> DataFrame:
     runs = attempts_with_runs
     hits = runs.where("is_fail").groupBy("user_id", "run_id", F.col("epoch_s").alias("sec")).agg(

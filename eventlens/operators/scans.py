@@ -5,10 +5,8 @@ one task. When a single user, sensor or order holds a large share of the
 data, that task decides the run time of the whole job. The scans here split
 such hot keys' timelines into buckets (by default one minute of event time):
 
-1. rows are counted per key; keys above ``hot_rows`` rows are hot. At most
-   ``MAX_SPLIT_KEYS`` of them (the largest) are split, so the list that is
-   broadcast has a proven size; any other key keeps a single bucket and at
-   most total/``MAX_SPLIT_KEYS`` rows;
+1. rows are counted per key; all keys above ``hot_rows`` rows are split. Spark
+   joins the list of them by its measured size, so it may grow with the data;
 2. the scan runs inside each (key, bucket), in parallel;
 3. each bucket of a hot key is reduced to a one-row summary (its total, or
    its last rows), and a window over a key's summaries carries the state
@@ -28,10 +26,8 @@ from pyspark.sql import functions as F
 
 _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
-# Keys with more rows than this are split into time buckets.
+# Default of the ``hot_rows`` parameter: keys with more rows are split into time buckets.
 HOT_ROWS = 200_000
-# At most this many keys are split; the list of them is broadcast.
-MAX_SPLIT_KEYS = 100_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -72,11 +68,9 @@ def _with_buckets(df: DataFrame, keys: Sequence[str], bucket: Column, hot_rows:
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > hot_rows)
-        .orderBy(F.col("_n").desc())
-        .limit(MAX_SPLIT_KEYS)
         .select(*keys, F.lit(True).alias("_hot"))
     )
-    marked = df.join(F.broadcast(hot), on=list(keys), how="left")
+    marked = df.join(hot, on=list(keys), how="left")
     return marked.withColumn("_bkt", F.when(F.col("_hot"), bucket)).drop("_hot")
 
 

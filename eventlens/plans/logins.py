@@ -24,6 +24,18 @@ def login_failure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_login_failure_job(spark, feed(data_dir, "login_events"), output_for(spark, "login_failure_job", None))
 
 
+def run_account_takeover_job(spark: SparkSession, input_path: str, output: str, *, gap_s: int = 2) -> DataFrame:
+    """Successes from a new address after quick failures (two under ``gap_s`` apart), to ``output/suspects``."""
+    prepare(spark)
+    events = read_feed(spark, input_path, "login_events", stored_order=True)
+    return write_and_read(spark, logins.account_takeovers(events, gap_s=gap_s), f"{output}/suspects")
+
+
+def account_takeover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins that look like a successful attack, for a data folder."""
+    return run_account_takeover_job(spark, feed(data_dir, "login_events"), output_for(spark, "account_takeover_job", None))
+
+
 def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return read_feed(spark, feed(data_dir, "login_events"), "login_events", stored_order=True)

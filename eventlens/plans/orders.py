@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import trim_blanks
 from eventlens.operators import orders
 from eventlens.operators.scans import materialize
-from eventlens.plans.common import feed, output_for, prepare
+from eventlens.plans.common import feed, output_for, prepare, write_and_read
 from eventlens.sources.sinks import write_labelled, write_table
 from eventlens.sources.tables import read_feed
 
@@ -44,6 +44,14 @@ def run_order_state_job(
     return write_by_status(spark, rows, output)
 
 
+def run_duplicate_payments_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """Payments to refund, to ``output/refunds``; payments without a transaction id go to ``output/without_id``."""
+    prepare(spark)
+    paid = orders.payments(read_feed(spark, input_path, "order_events"))
+    write_table(paid.where(F.col("tx_id").isNull()), f"{output}/without_id")
+    return write_and_read(spark, orders.duplicate_payments(paid), f"{output}/refunds")
+
+
 def run_labelled_sinks(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Write each reconciliation status and the trimmed input to its own table.
 
@@ -72,6 +80,16 @@ def order_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_order_state_job(spark, feed(data_dir, "order_events"), output_for(spark, "order_state_job", None))
 
 
+def duplicate_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments on orders that another transaction had already paid, for a data folder."""
+    return run_duplicate_payments_job(spark, feed(data_dir, "order_events"), output_for(spark, "duplicate_payments_job", None))
+
+
+def order_payment_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of creation, exact percentiles of the time until an order is paid."""
+    return orders.payment_latency_hourly(_orders(spark, data_dir))
+
+
 def labelled_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reconciliation status and the trimmed input in its own table, with row counts."""
     return run_labelled_sinks(spark, feed(data_dir, "order_events"), output_for(spark, "labelled_sinks", None))

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators.ads import CLICK_BLACKLIST_SQL, CLICK_CAP_TOTALS_SQL
-from eventlens.operators.orders import RECONCILE_ORDERS_SQL
+from eventlens.operators.baskets import BOUGHT_TOGETHER_SQL
+from eventlens.operators.logins import ACCOUNT_TAKEOVERS_SQL
+from eventlens.operators.orders import DUPLICATE_PAYMENTS_SQL, PAYMENT_LATENCY_SQL, RECONCILE_ORDERS_SQL
 from eventlens.operators.traffic import (
     BEHAVIOR_HOURLY_COUNTS_SQL,
     FILTER_BEHAVIOR_SQL,
@@ -18,7 +20,8 @@ from eventlens.operators.traffic import (
     PV_UV_HOURLY_SQL,
     UNIQUE_VISITORS_HOURLY_SQL,
 )
-from eventlens.plans import ads, landing, logins, marketing, orders, sensors, traffic, web
+from eventlens.operators.visitors import UNBOUGHT_CARTS_SQL, VISITOR_RETENTION_SQL, VISITOR_SESSIONS_SQL
+from eventlens.plans import ads, landing, logins, marketing, orders, sensors, traffic, visitors, web
 from eventlens.operators.funnels import CATEGORY_HOURLY_CONVERSION_SQL, CHANNEL_FUNNEL_DAILY_SQL
 from eventlens.plans.marketing import ASSIGN_EVENT_TIME_SQL
 from eventlens.sources.landed import (
@@ -92,6 +95,13 @@ CASES = [
     ("ingest_logins", landing.ingest_logins, INGEST_LOGINS_SQL),
     ("ingest_order_events", landing.ingest_order_events, INGEST_ORDER_EVENTS_SQL),
     ("ingest_sensor_readings", landing.ingest_sensor_readings, INGEST_SENSOR_READINGS_SQL),
+    ("visitor_sessions_job", visitors.visitor_sessions_job, VISITOR_SESSIONS_SQL),
+    ("visitor_retention_job", visitors.visitor_retention_job, VISITOR_RETENTION_SQL),
+    ("unbought_carts_job", visitors.unbought_carts_job, UNBOUGHT_CARTS_SQL),
+    ("bought_together_job", visitors.bought_together_job, BOUGHT_TOGETHER_SQL),
+    ("account_takeover_job", logins.account_takeover_job, ACCOUNT_TAKEOVERS_SQL),
+    ("duplicate_payments_job", orders.duplicate_payments_job, DUPLICATE_PAYMENTS_SQL),
+    ("order_payment_latency_hourly", orders.order_payment_latency_hourly, PAYMENT_LATENCY_SQL),
 ]
 
 
