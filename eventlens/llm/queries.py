@@ -20,6 +20,7 @@ from eventlens.llm.mixing import count_words, mix_sources, rotating_weights
 from eventlens.llm.near_duplicates import near_duplicates
 from eventlens.llm.quality import apply_quality_rules, fit_line_model
 from eventlens.llm.repeats import remove_repeats
+from eventlens.llm.secret_scan import KINDS, find_secrets, fit_secret_model
 from eventlens.llm.token_counts import count_tokens, read_vocabulary
 from eventlens.llm.token_files import read_token_files, write_token_files
 from eventlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -150,6 +151,22 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in each document: how many the rules find, and where all of them stand."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_secrets(documents, fit_secret_model(documents))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(F.filter("secrets", lambda x: x["kind"].isin(*KINDS))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents with equal or nearly equal texts."""
     found = near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
