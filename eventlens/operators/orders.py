@@ -71,6 +71,11 @@ def reconcile_orders(events: DataFrame, *, timeout_s: int = TIMEOUT_S, grace_s:
         F.min(F.when(F.col("event_type") == "create", F.col("epoch_s"))).alias("c"),
         F.min(F.when(F.col("event_type") == "pay", F.col("epoch_s"))).alias("p"),
     )
+    return order_outcomes(per_order, timeout_s=timeout_s, grace_s=grace_s)
+
+
+def order_outcomes(per_order: DataFrame, *, timeout_s: int = TIMEOUT_S, grace_s: int | None = None) -> DataFrame:
+    """The rule of ``reconcile_orders`` for orders given by their earliest create ``c`` and pay ``p``, in seconds."""
     c, p = F.col("c"), F.col("p")
     both = c.isNotNull() & p.isNotNull()
     if grace_s is None:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -61,7 +63,7 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
 def read_stream(
     spark: SparkSession, path: str, feed: str, *, max_files_per_trigger: int | None = 1, stored_order: bool = True
 ) -> DataFrame:
-    """A feed folder (or single file) as a stream, files taken in name order.
+    """A feed folder (or single file) as a stream, files taken in order of arrival.
 
     ``src_file`` and ``src_row`` carry stored order, as in batch reads.
     """
@@ -104,17 +106,21 @@ def batch_folder_writer(path: str, *, transform=None):
     return write
 
 
-def run(writer, checkpoint: str, *, available_now: bool = True, name: str | None = None) -> int | None:
+def run(
+    writer, checkpoint: str, *, available_now: bool = True, name: str | None = None,
+    count_late: Callable[[StreamingQuery], int] | None = None,
+) -> int | None:
     """Start a configured ``DataStreamWriter`` with its checkpoint.
 
-    With ``available_now``, wait for its end and return how many rows it left out as late.
+    With ``available_now``, wait for its end and return how many rows it left out
+    as late, by ``count_late`` or else by Spark's own figure.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
-    return dropped_by_watermark(query) if available_now else None
+    return (count_late or dropped_by_watermark)(query) if available_now else None
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
@@ -134,6 +140,34 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
     return sum(late.values())
 
 
+def late_rows_by_hour(query: StreamingQuery, metric: str) -> int:
+    """Wait for the end of ``query``; the rows that came after the watermark had closed their hour.
+
+    ``metric`` observes each batch's rows by the end of their hour (see ``rows_by_hour``).
+    """
+    late: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for progress in query.recentProgress:
+            seen = progress["observedMetrics"].get(metric)
+            mark = progress["eventTime"].get("watermark")
+            if seen is not None and mark is not None:
+                closed = datetime.fromisoformat(mark).timestamp()
+                late[progress["batchId"]] = sum(int(hour["y"]) for hour in seen["hours"] or [] if hour["x"] <= closed)
+    return sum(late.values())
+
+
+# Different hours that the rows of one micro-batch may fall in.
+HOURS_IN_BATCH = 100_000
+
+
+def rows_by_hour(epoch_s: Column) -> Column:
+    """How many rows end in which hour, exact for up to ``HOURS_IN_BATCH`` hours."""
+    ends = epoch_s - F.pmod(epoch_s, F.lit(3600)) + 3600
+    return F.histogram_numeric(ends.cast("double"), F.lit(HOURS_IN_BATCH)).alias("hours")
+
+
 def write_report(spark: SparkSession, path: str, values: dict) -> None:
     """Append one JSON report line (per run) to ``path``."""
     spark.createDataFrame([(json.dumps(values, sort_keys=True),)], "report STRING").write.mode("append").text(path)

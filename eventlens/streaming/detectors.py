@@ -2,14 +2,15 @@
 
 Each job reads its feed as a stream in stored order, sets the feed's
 watermark, and applies a per-key rule (user, sensor, order, or user-ad-day)
-with ``transformWithStateInPandas`` in event-time mode, its state grouped by
-a hash bucket of the key. Rows with a NULL key still pass through, so they
+with ``transformWithState`` in event-time mode, grouped by the key itself. Rows with a NULL key still pass through, so they
 move the watermark as in the feed's time declaration; the processors ignore
 them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from eventlens.catalog import feed_path
 from eventlens.functions.time import day_at_offset
 from eventlens.session import run_location
 from eventlens.functions.text import trim_blanks
+from eventlens.operators.orders import order_outcomes
 from eventlens.sources.sinks import write_table
 from eventlens.streaming.common import (
     behind,
@@ -35,21 +37,16 @@ from eventlens.streaming.processors import (
     Reconcile,
     TemperatureRises,
 )
-from eventlens.streaming.sliding import stream_sliding_counts
+from eventlens.streaming.sliding import DEFAULT_BUCKETS, stream_sliding_counts
 
 ALERTS = "user_id BIGINT, first_fail_ts TIMESTAMP, last_fail_ts TIMESTAMP"
 
 
-# Key buckets of the state; fixed for the life of a checkpoint.
-BUCKETS = 256
-
-
-def _ordered_input(df: DataFrame, key: str, kind, value, delay: str, buckets: int = BUCKETS) -> DataFrame:
-    """``bucket, k, t, f, r, kind, v`` plus the watermarked ``ts``, ready for an OrderedProcessor."""
+def _ordered_input(df: DataFrame, key: str, kind, value, delay: str) -> DataFrame:
+    """``k, t, f, r, kind, v`` plus the watermarked ``ts``, ready for an OrderedProcessor."""
     timed = df.where(F.col("epoch_s").isNotNull()).withColumn("ts", F.timestamp_seconds("epoch_s"))
     return timed.withWatermark("ts", delay).select(
-        F.pmod(F.hash(F.col(key)), F.lit(buckets)).alias("bucket"),
-        F.col(key).cast("string").alias("k"),
+        F.col(key).alias("k"),
         F.col("epoch_s").alias("t"),
         F.col("src_file").alias("f"),
         F.col("src_row").alias("r"),
@@ -59,8 +56,8 @@ def _ordered_input(df: DataFrame, key: str, kind, value, delay: str, buckets: in
     )
 
 
-def _apply(df: DataFrame, processor, output: str) -> DataFrame:
-    return df.groupBy("bucket").transformWithStateInPandas(
+def _apply(df: DataFrame, processor, output: str, keys: Sequence[str] = ("k",)) -> DataFrame:
+    return df.groupBy(*keys).transformWithState(
         statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode="EventTime"
     )
 
@@ -72,7 +69,7 @@ def _sink(rows: DataFrame, path: str, checkpoint: str, available_now: bool, part
     return run(writer, checkpoint, available_now=available_now)
 
 
-def _login_stream(spark, input_path, max_files, buckets):
+def _login_stream(spark, input_path, max_files):
     events = read_stream(spark, input_path, "login_events", max_files_per_trigger=max_files)
     return _ordered_input(
         events,
@@ -80,18 +77,16 @@ def _login_stream(spark, input_path, max_files, buckets):
         F.when(F.col("event_type") == "fail", "fail").otherwise("other"),
         F.lit(None),
         behind(3),
-        buckets,
     )
 
 
 def run_login_failure_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
-    buckets: int = BUCKETS,
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
 ) -> DataFrame:
     """Two consecutive failures under 2 s, in event-time order, tolerating 3 s of disorder."""
     configure(spark)
-    alerts = _apply(_login_stream(spark, input_path, max_files, buckets), FailPairs(2), "user_id STRING, first_s LONG, last_s LONG")
-    rows = alerts.select(F.col("user_id").cast("bigint").alias("user_id"), F.timestamp_seconds("first_s").alias("first_fail_ts"), F.timestamp_seconds("last_s").alias("last_fail_ts"))
+    alerts = _apply(_login_stream(spark, input_path, max_files), FailPairs(2), "user_id LONG, first_s LONG, last_s LONG")
+    rows = alerts.select("user_id", F.timestamp_seconds("first_s").alias("first_fail_ts"), F.timestamp_seconds("last_s").alias("last_fail_ts"))
     late = _sink(rows, f"{output}/alerts", f"{output}/_checkpoint", available_now)
     if available_now:
         write_report(spark, f"{output}/report", {"late_rows_dropped": late})
@@ -99,18 +94,17 @@ def run_login_failure_stream(
 
 
 def run_login_fail_bursts_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
-    buckets: int = BUCKETS,
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
 ) -> DataFrame:
     """Bursts of 2+ failures within 2 s of the first, one deadline per burst."""
     configure(spark)
     bursts = _apply(
-        _login_stream(spark, input_path, max_files, buckets),
+        _login_stream(spark, input_path, max_files),
         FailBursts(2, 2),
-        "user_id STRING, first_s LONG, last_s LONG, fail_count LONG",
+        "user_id LONG, first_s LONG, last_s LONG, fail_count LONG",
     )
     rows = bursts.select(
-        F.col("user_id").cast("bigint").alias("user_id"),
+        "user_id",
         F.timestamp_seconds("first_s").alias("first_fail_ts"),
         F.timestamp_seconds("last_s").alias("last_fail_ts"),
         "fail_count",
@@ -120,14 +114,13 @@ def run_login_fail_bursts_stream(
 
 
 def run_temperature_alert_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
-    buckets: int = BUCKETS,
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
 ) -> DataFrame:
     """Rises not undone within a 1 s hold, tolerating 1 s of disorder."""
     configure(spark)
     readings = read_stream(spark, input_path, "sensor_readings", max_files_per_trigger=max_files)
     readings = readings.withColumn("sensor_id", trim_blanks(F.col("sensor_id"))).where(F.col("temperature").isNotNull())
-    ordered = _ordered_input(readings, "sensor_id", F.lit("reading"), F.col("temperature"), behind(1), buckets)
+    ordered = _ordered_input(readings, "sensor_id", F.lit("reading"), F.col("temperature"), behind(1))
     alerts = _apply(ordered, TemperatureRises(1, 1), "sensor_id STRING, rise_s LONG, alert_s LONG")
     rows = alerts.select(
         "sensor_id", F.timestamp_seconds("rise_s").alias("rise_ts"), F.timestamp_seconds("alert_s").alias("alert_ts")
@@ -136,14 +129,13 @@ def run_temperature_alert_stream(
     return read_sink(spark, f"{output}/alerts", "sensor_id STRING, rise_ts TIMESTAMP, alert_ts TIMESTAMP")
 
 
-def _order_stream(spark, input_path, max_files, buckets):
+def _order_stream(spark, input_path, max_files):
     events = read_stream(spark, input_path, "order_events", max_files_per_trigger=max_files)
-    return _ordered_input(events, "order_id", trim_blanks(F.col("event_type")), F.lit(None), "1 millisecond", buckets)
+    return _ordered_input(events, "order_id", trim_blanks(F.col("event_type")), F.lit(None), "1 millisecond")
 
 
 def run_order_pattern_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
-    buckets: int = BUCKETS,
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
 ) -> DataFrame:
     """Creates matched to the next pay within 15 min; timeouts at their deadline.
 
@@ -151,12 +143,12 @@ def run_order_pattern_stream(
     """
     configure(spark)
     matched = _apply(
-        _order_stream(spark, input_path, max_files, buckets),
+        _order_stream(spark, input_path, max_files),
         CreateThenPay(900),
-        "order_id STRING, status STRING, create_s LONG, pay_s LONG, deadline_s LONG",
+        "order_id LONG, status STRING, create_s LONG, pay_s LONG, deadline_s LONG",
     )
     rows = matched.select(
-        F.col("order_id").cast("bigint").alias("order_id"),
+        "order_id",
         "status",
         F.timestamp_seconds("create_s").alias("create_ts"),
         F.timestamp_seconds("pay_s").alias("pay_ts"),
@@ -175,27 +167,28 @@ def run_order_state_stream(
     grace_s: int = 3600,
     max_files: int | None = 1,
     available_now: bool = True,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Order reconciliation with a finite grace; ``paid`` and each other status under its own label."""
     configure(spark)
     settled = _apply(
-        _order_stream(spark, input_path, max_files, buckets),
+        _order_stream(spark, input_path, max_files),
         Reconcile(900, grace_s),
-        "order_id STRING, status STRING, create_s LONG, pay_s LONG",
+        "order_id LONG, status STRING, create_s LONG, pay_s LONG",
     )
     rows = settled.select(
-        F.col("order_id").cast("bigint").alias("order_id"),
+        "order_id",
         "status",
         F.timestamp_seconds("create_s").alias("create_ts"),
         F.timestamp_seconds("pay_s").alias("pay_ts"),
     )
     _sink(rows, f"{output}/orders", f"{output}/_checkpoint", available_now, partition_by="status")
     schema = "order_id BIGINT, create_ts TIMESTAMP, pay_ts TIMESTAMP, status STRING"
-    # A pay repeated after its order was settled and forgotten reports the status again.
-    times = F.min(F.struct(F.coalesce("create_ts", "pay_ts").alias("at"), "create_ts", "pay_ts")).alias("first")
-    settled_once = read_sink(spark, f"{output}/orders", schema).groupBy("order_id", "status").agg(times)
-    return settled_once.select("order_id", "status", "first.create_ts", "first.pay_ts")
+    # An event repeated after its order was settled and forgotten opens the order anew.
+    # The order's earliest create and pay over all its rows settle it for good.
+    earliest = read_sink(spark, f"{output}/orders", schema).groupBy("order_id").agg(
+        F.unix_seconds(F.min("create_ts")).alias("c"), F.unix_seconds(F.min("pay_ts")).alias("p")
+    )
+    return order_outcomes(earliest, timeout_s=900, grace_s=grace_s)
 
 
 TAGGED = "user_id BIGINT, advert_id BIGINT, day DATE, epoch_s BIGINT, province STRING, tag STRING"
@@ -203,7 +196,7 @@ TAGGED = "user_id BIGINT, advert_id BIGINT, day DATE, epoch_s BIGINT, province S
 
 def run_ad_click_stream(
     spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
-    buckets: int = BUCKETS,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Daily click cap with a blacklist side table, then passed clicks per province.
 
@@ -227,10 +220,7 @@ def run_ad_click_stream(
         F.col("src_row").alias("r"),
         "ts",
     ).where(F.col("user_id").isNotNull() & F.col("advert_id").isNotNull())
-    bucket = F.pmod(F.hash("user_id", "advert_id", "day"), F.lit(buckets)).alias("bucket")
-    tagged = keyed.select(bucket, "*").groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=ClickCap(100, 8 * 3600), outputStructType=TAGGED, outputMode="Append", timeMode="EventTime"
-    )
+    tagged = _apply(keyed, ClickCap(100, 8 * 3600), TAGGED, ["user_id", "advert_id", "day"])
     _sink(tagged, f"{output}/tagged", f"{output}/_checkpoint_tagged", available_now)
     if available_now:
         write_table(blacklist_table(spark, output), f"{output}/blacklist")

@@ -1,118 +1,129 @@
 """Stateful processors of the streaming detectors.
 
-Rows of a key may arrive out of order, within the watermark delay, and
-spread over micro-batches. ``OrderedProcessor`` buffers them in list state and
-applies them one at a time in (event time, stored order) once the watermark
-has passed them -- no on-time row can then still come before them -- with
-the detector's own deadlines interleaved. One timer per key wakes the key
-when the watermark passes its next buffered row or deadline.
+State is Spark's own, per key: a user, a sensor, an order. Rows of a key may
+arrive out of order, within the watermark delay, and spread over micro-batches.
+``OrderedProcessor`` keeps them in map state, by minute, until the watermark has
+passed their second -- no on-time row can then still come before them -- and
+applies them in (event time, stored order), with the detector's own deadlines
+interleaved. One timer per key wakes it for its next waiting row or deadline,
+so a micro-batch touches only keys with new rows or with something due.
 
 Event times are whole epoch seconds; the watermark is in milliseconds.
-This module imports only numpy, pandas and pyspark: it is shipped to
-Python workers by value.
+This module imports only pyspark: it is shipped to Python workers by value.
 """
 
 from __future__ import annotations
 
-import json
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import date
+from heapq import heappush, heappushpop
+from itertools import islice
+from typing import NamedTuple
 
-import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-PENDING = "k STRING, t LONG, f STRING, r LONG, kind STRING, v DOUBLE"
-KEYSTATE = "k STRING, st STRING, due LONG"
-TIMER = "at LONG"
+MINUTE = "minute LONG"
+WAITING = "events ARRAY<STRUCT<t: LONG, f: STRING, r: LONG, kind: STRING, v: DOUBLE>>"
+# Rows of a key taken from a batch at once.
+PIECE = 10_000
+
+
+class Event(NamedTuple):
+    """A row as the detectors see it: its second, kind and value."""
+
+    t: int
+    kind: str | None
+    v: float | None
 
 
 class OrderedProcessor(StatefulProcessor):
-    """Buffer rows, release them in order behind the watermark, run ``step`` per key.
-
-    State is grouped by a hash bucket of the key: per micro-batch a bucket
-    reads and writes its pending rows and its keys' states once, instead of
-    making several state calls per key. Rows are ``k, t, f, r, kind, v``
-    (key as text, time in s, stored order, payload).
-
-    Subclasses define ``OUTPUT`` column names, ``initial()``,
-    ``step(key, st, ev, out)``, ``on_watermark(key, st, wm_ms, out)``,
-    ``deadline(st)`` (ms, or None) and ``empty(st)``; ``st`` is a list of
-    plain values, ``key`` a one-element tuple. ``on_watermark`` must act
-    only once the watermark is past ``deadline``: keys with no released rows
-    and no passed deadline are carried over without being decoded.
+    """Let rows wait in map state, then run ``step`` on them in order behind the watermark.
+
+    Rows are ``t, f, r, kind, v`` (time in s, stored order, payload). Subclasses
+    define ``STATE`` (the columns of a key's state) and ``OUTPUT`` column names,
+    ``initial()``, ``step(key, st, ev, out)``, ``on_watermark(key, st, wm_ms, out)``,
+    ``deadline(st)`` (ms, or None) and ``empty(st)``; ``st`` is the list of the
+    state's values, ``key`` a one-element tuple. ``on_watermark`` must act only
+    once the watermark is past ``deadline``.
     """
 
+    STATE = ""
     OUTPUT: tuple[str, ...] = ()
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.pending = handle.getListState("pending", PENDING)
-        self.states = handle.getListState("states", KEYSTATE)
-        self.timer = handle.getValueState("timer", TIMER)
-
-    def _advance(self, fresh: pd.DataFrame | None, wm_ms: int) -> Iterator[pd.DataFrame]:
-        cols = ["k", "t", "f", "r", "kind", "v"]
-        parts = []
-        if self.pending.exists():
-            parts.append(pd.DataFrame(list(self.pending.get()), columns=cols))
-        if fresh is not None and len(fresh):
-            parts.append(fresh[cols])
-        pending = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=cols)
-        pending = pending.astype({"t": "int64", "r": "int64", "v": "float64"})
-        pending = pending[pending["k"].notna()].sort_values(["k", "t", "f", "r"], kind="mergesort")
-        ready = pending[pending["t"] * 1000 < wm_ms]
-        rest = pending[pending["t"] * 1000 >= wm_ms]
-        touched = set(ready["k"])
-        states: dict = {}  # keys to apply rows or deadlines to, decoded
-        idle: list[tuple] = []  # keys with nothing due, kept as stored
-        for k, st, due in self.states.get() if self.states.exists() else []:
-            if k in touched or (due is not None and due < wm_ms):
-                states[k] = json.loads(st)
-            else:
-                idle.append((k, st, due))
-        out: list[tuple] = []
-        for k, events in ready.groupby("k", sort=False):
-            st = states.get(k) or self.initial()
-            for ev in events.itertuples(index=False):
-                self.step((k,), st, ev, out)
-            states[k] = st
-        kept = list(idle)
-        for k, st in states.items():
-            self.on_watermark((k,), st, wm_ms, out)
-            if not self.empty(st):
-                kept.append((k, json.dumps(st), self.deadline(st)))
-        due = [d for _, _, d in kept if d is not None]
-        self.pending.clear()
-        if len(rest):
-            self.pending.put(
-                [(a, int(b), c, int(d), e, None if pd.isna(v) else float(v)) for a, b, c, d, e, v in rest.itertuples(index=False)]
-            )
-            due.append(int(rest["t"].min()) * 1000)
-        self.states.clear()
-        if kept:
-            self.states.put(kept)
-        if self.timer.exists():
-            self.handle.deleteTimer(self.timer.get()[0])
-            self.timer.clear()
-        if due:
-            at = min(due)
-            self.handle.registerTimer(at)
-            self.timer.update((at,))
-        if out:
-            yield pd.DataFrame(out, columns=list(self.OUTPUT))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        fresh = pd.concat(list(rows), ignore_index=True)
-        yield from self._advance(fresh, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.timer.clear()
-        yield from self._advance(None, timerValues.getCurrentWatermarkInMs())
+        self.waiting = handle.getMapState("waiting", MINUTE, WAITING)
+        self.state = handle.getValueState("state", f"due LONG, {self.STATE}")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        if key[0] is None:
+            return
+        known = self.state.get()
+        new = known is None
+        first = None
+        while piece := list(islice(rows, PIECE)):
+            minutes = defaultdict(list)
+            for row in piece:
+                minutes[row.t // 60].append((row.t, row.f, row.r, row.kind, row.v))
+                first = row.t if first is None else min(first, row.t)
+            for minute, events in minutes.items():
+                self.waiting.updateValue((minute,), (events if new else [*self._waiting(minute), *events],))
+            new = False
+        if first is not None and (known is None or first * 1000 < known[0]):
+            if known is not None:
+                self.handle.deleteTimer(known[0])
+            self.handle.registerTimer(first * 1000)
+            self.state.update((first * 1000, *(self.initial() if known is None else known[1:])))
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        st = list(self.state.get()[1:])
+        left = None
+        for minute in sorted(minute for (minute,) in self.waiting.keys()):
+            if minute * 60_000 >= watermark:
+                left = minute * 60_000
+                break
+            events = sorted(self._waiting(minute), key=lambda event: event[:3])
+            later = [event for event in events if event[0] * 1000 >= watermark]
+            out: list[tuple] = []
+            for t, _, _, kind, v in events[: len(events) - len(later)]:
+                self.step(key, st, Event(t, kind, v), out)
+            yield from self._rows(out)
+            if later:
+                self.waiting.updateValue((minute,), (later,))
+                left = later[0][0] * 1000
+                break
+            self.waiting.removeKey((minute,))
+        out = []
+        self.on_watermark(key, st, watermark, out)
+        yield from self._rows(out)
+        due = min((at for at in (left, None if self.empty(st) else self.deadline(st)) if at is not None), default=None)
+        if left is None and self.empty(st):
+            self.state.clear()
+            return
+        if due is not None:
+            self.handle.registerTimer(due)
+        self.state.update((due if due is not None else NEVER, *st))
+
+    def _waiting(self, minute: int) -> list[tuple]:
+        stored = self.waiting.getValue((minute,))
+        # Nested rows can be read from state but not written back, plain tuples can.
+        return [tuple(event) for event in stored[0]] if stored else []
+
+    def _rows(self, found: list[tuple]) -> Iterator[Row]:
+        return (Row(**dict(zip(self.OUTPUT, values))) for values in found)
 
     def close(self) -> None:
         pass
 
 
+# Due time of a key that waits for nothing but new rows.
+NEVER = 2**62
+
+
 class FailPairs(OrderedProcessor):
     """Alert when a failure follows a failure of the same user under ``gap_s``.
 
@@ -120,6 +131,7 @@ class FailPairs(OrderedProcessor):
     pair with it: once the watermark is ``gap_s`` past it, it is dropped.
     """
 
+    STATE = "failed BOOLEAN, last_s LONG"
     OUTPUT = ("user_id", "first_s", "last_s")
 
     def __init__(self, gap_s: int = 2):
@@ -150,9 +162,11 @@ class SpanFold(OrderedProcessor):
 
     ``kind`` is ``hit``, ``stop`` or anything else; subclasses may derive
     it from the value (``classify``). A span is final once an event after
-    its end is applied or the watermark passes its end.
+    its end is applied or the watermark passes its end. ``value`` is the
+    previous reading of detectors that compare readings.
     """
 
+    STATE = "value DOUBLE, start_s LONG, end_s LONG, last_s LONG, hits LONG"
 
     def __init__(self, span_s: int, min_hits: int):
         self.span_s, self.min_hits = span_s, min_hits
@@ -227,6 +241,7 @@ class TemperatureRises(SpanFold):
 class CreateThenPay(OrderedProcessor):
     """Each create with the first later pay; a timeout once the deadline passes."""
 
+    STATE = "creates ARRAY<BIGINT>"
     OUTPUT = ("order_id", "status", "create_s", "pay_s", "deadline_s")
 
     def __init__(self, timeout_s: int = 900):
@@ -269,6 +284,7 @@ class CreateThenPay(OrderedProcessor):
 class Reconcile(OrderedProcessor):
     """Earliest create and pay of an order, reconciled with a finite grace."""
 
+    STATE = "create_s LONG, pay_s LONG, create_told BOOLEAN, pay_told BOOLEAN, forget LONG"
     OUTPUT = ("order_id", "status", "create_s", "pay_s")
 
     def __init__(self, timeout_s: int = 900, grace_s: int = 3600):
@@ -332,10 +348,9 @@ class ClickCap(StatefulProcessor):
     """Tag clicks passed, blacklisted (cap + 1) or dropped per (user, ad, day).
 
     With an ascending watermark every on-time click of a later batch comes
-    after the earlier ones, so each batch is applied at once, in (time,
-    stored order). State is grouped by a hash bucket of the (user, ad, day)
-    key: one list of running counts per bucket, each dropped once the
-    watermark passes the end of its day.
+    after the earlier ones, so each batch is applied at once, in (time, stored
+    order). At most ``cap + 1`` clicks of a key are held; all later ones are
+    dropped as they pass. A key's count is forgotten at the end of its day.
     """
 
     def __init__(self, cap: int = 100, offset_s: int = 8 * 3600):
@@ -343,53 +358,42 @@ class ClickCap(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.counts = handle.getListState("counts", "k STRING, n LONG, day_end LONG")
-        self.timer = handle.getValueState("timer", TIMER)
+        self.count = handle.getValueState("count", "n LONG")
 
     def _day_end(self, day: date) -> int:
         return ((day - date(1970, 1, 1)).days + 1) * 86400 - self.offset_s
 
-    def _save(self, counts: dict, wm_ms: int) -> None:
-        live = {k: v for k, v in counts.items() if v[1] * 1000 > wm_ms}
-        self.counts.clear()
-        if live:
-            self.counts.put([(k, n, end) for k, (n, end) in live.items()])
-        if self.timer.exists():
-            self.handle.deleteTimer(self.timer.get()[0])
-            self.timer.clear()
-        if live:
-            at = min(end for _, end in live.values()) * 1000
-            self.handle.registerTimer(at)
-            self.timer.update((at,))
-
-    def _load(self) -> dict:
-        return {k: [n, end] for k, n, end in self.counts.get()} if self.counts.exists() else {}
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["epoch_s", "f", "r"], kind="mergesort")
-        batch["k"] = batch["user_id"].astype(str) + "|" + batch["advert_id"].astype(str) + "|" + batch["day"].astype(str)
-        counts = self._load()
-        before = batch["k"].map(lambda k: counts[k][0] if k in counts else 0).astype("int64")
-        pos = before + batch.groupby("k", sort=False).cumcount() + 1
-        tag = pos.map(lambda p: "passed" if p <= self.cap else "blacklisted" if p == self.cap + 1 else "dropped")
-        for k, n, day in zip(batch["k"], pos, batch["day"]):
-            counts[k] = [int(n), self._day_end(day)]
-        self._save(counts, timerValues.getCurrentWatermarkInMs())
-        yield pd.DataFrame(
-            {
-                "user_id": batch["user_id"].astype("int64").to_numpy(),
-                "advert_id": batch["advert_id"].astype("int64").to_numpy(),
-                "day": batch["day"].to_numpy(),
-                "epoch_s": batch["epoch_s"].astype("int64").to_numpy(),
-                "province": batch["province"].to_numpy(),
-                "tag": tag.to_numpy(),
-            }
-        )
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.timer.clear()
-        self._save(self._load(), timerValues.getCurrentWatermarkInMs())
-        return iter(())
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        known = self.count.get()
+        before = known[0] if known else 0
+        total, held = before, []
+        for row in rows:
+            total += 1
+            # The latest of the held clicks comes out first.
+            click = (_Latest((row.epoch_s, row.f, row.r)), row)
+            if len(held) <= self.cap - before:
+                heappush(held, click)
+                continue
+            yield self._tagged(key, (heappushpop(held, click) if held else click)[1], "dropped")
+        for place, (_, row) in enumerate(sorted(held, reverse=True), before + 1):
+            yield self._tagged(key, row, "passed" if place <= self.cap else "blacklisted")
+        if known is None:
+            self.handle.registerTimer(self._day_end(key[2]) * 1000)
+        self.count.update((total,))
+
+    def _tagged(self, key, row, tag: str) -> Row:
+        return Row(user_id=key[0], advert_id=key[1], day=key[2], epoch_s=row.epoch_s, province=row.province, tag=tag)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        self.count.clear()
+        yield from ()
 
     def close(self) -> None:
         pass
+
+
+class _Latest(tuple):
+    """A place in time that sorts before all earlier ones."""
+
+    def __lt__(self, other) -> bool:
+        return tuple(self) > tuple(other)

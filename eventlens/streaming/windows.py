@@ -12,9 +12,11 @@ from eventlens.streaming.common import (
     batch_folder_writer,
     behind,
     configure,
+    late_rows_by_hour,
     read_batches,
     read_sink,
     read_stream,
+    rows_by_hour,
     run,
     write_report,
 )
@@ -39,11 +41,11 @@ def run_page_view_stream(
 
     The page-view test is applied inside the aggregate, so rows of other
     behaviours still advance event time. Writes ``output/hourly`` (file sink,
-    exactly once) and appends the late-row count to ``output/report``; there,
-    late rows that one task reads for one hour in one batch count once.
+    exactly once) and appends the number of late rows, of any behaviour, to
+    ``output/report``.
     """
     configure(spark)
-    events = _behavior_stream(spark, input_path, max_files)
+    events = _behavior_stream(spark, input_path, max_files).observe("times", rows_by_hour(F.col("epoch_s")))
     hourly = (
         events.groupBy(F.window("ts", "1 hour"))
         .agg(F.sum(F.when(F.col("behavior") == "pv", 1).otherwise(0)).cast("bigint").alias("count"))
@@ -51,7 +53,9 @@ def run_page_view_stream(
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "count")
     )
     writer = hourly.writeStream.format("parquet").option("path", f"{output}/hourly").outputMode("append")
-    late = run(writer, f"{output}/_checkpoint", available_now=available_now)
+    late = run(
+        writer, f"{output}/_checkpoint", available_now=available_now, count_late=lambda query: late_rows_by_hour(query, "times")
+    )
     if available_now:
         write_report(spark, f"{output}/report", {"late_rows_dropped": late})
     return read_sink(spark, f"{output}/hourly", HOURLY)

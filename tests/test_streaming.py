@@ -14,9 +14,11 @@ import os
 import shutil
 import tempfile
 import weakref
+from datetime import date
 from unittest.mock import MagicMock
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -24,9 +26,10 @@ from pyspark.sql import functions as F
 from eventlens.operators import logins, orders, sensors, traffic
 from eventlens.operators.lateness import late_rows
 from eventlens.plans.landing import run_landing_ingest_job
-from eventlens.sources.tables import read_feed
+from eventlens.sources.tables import FEED_SCHEMAS, read_feed
 from eventlens.streaming import detectors, ingest, windows
-from eventlens.streaming.common import dropped_by_watermark
+from eventlens.streaming.common import configure, dropped_by_watermark
+from eventlens.streaming.processors import ClickCap, CreateThenPay
 from eventlens.streaming.sliding import PaneWindowCounter
 from tests.conftest import data_root
 
@@ -157,7 +160,7 @@ def test_same_second_across_batches_is_kept_and_late_hour_is_dropped(spark, n_fi
     landing = f"{scratch}/landing"
     os.makedirs(landing)
     t0 = 1_748_822_400
-    files = [[t0 + 100]] * n_files + [[t0 + 3600 + 5], [t0 + 7200 + 5], [t0 + 50], [t0 + 3 * 3600 + 1]]
+    files = [[t0 + 100]] * n_files + [[t0 + 3600 + 5], [t0 + 7200 + 5], [t0 + 50] * 50, [t0 + 3 * 3600 + 1]]
     schema = pa.schema([("user_id", pa.int64()), ("item_id", pa.int64()), ("category_id", pa.int32()),
                         ("behavior", pa.string()), ("epoch_s", pa.int64())])
     for i, times in enumerate(files):
@@ -170,7 +173,7 @@ def test_same_second_across_batches_is_kept_and_late_hour_is_dropped(spark, n_fi
     assert got[t0] == n_files
     assert got[t0 + 3600] == 1 and got[t0 + 7200] == 1
     report = spark.read.json(f"{out}/report").collect()
-    assert sum(r.late_rows_dropped for r in report) == 1
+    assert sum(r.late_rows_dropped for r in report) == 50
 
 
 def test_late_rows_of_all_batches_are_counted():
@@ -331,3 +334,81 @@ def test_login_pair_state_is_dropped_once_no_pair_can_form():
     assert not proc.empty(st)
     proc.on_watermark(("u",), st, 102_000, out)
     assert proc.empty(st) and out == []
+
+
+def land_rows(folder: str, feed: str, files: list[list[tuple]]) -> None:
+    """Write rows, made up for the test, as files that arrive one after another."""
+    os.makedirs(folder)
+    names, kinds = zip(*(column.split() for column in FEED_SCHEMAS[feed].split(", ")))
+    schema = pa.schema([(n, {"BIGINT": pa.int64(), "INT": pa.int32(), "STRING": pa.string()}[k]) for n, k in zip(names, kinds)])
+    for i, rows in enumerate(files):
+        path = f"{folder}/part-{i:03d}.parquet"
+        pq.write_table(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+T0 = 1_748_822_400
+
+
+def test_idle_keys_are_not_touched(spark, tmp_path):
+    configure(spark)
+    waiting = [(order, "create", None, T0) for order in range(3000)]
+    files = [waiting, *([(10_000 + i, "create", None, T0 + 10 * i)] for i in range(1, 6)), [(1, "pay", None, T0 + 70)], [(2, "x", None, T0 + 2000)]]
+    land_rows(f"{tmp_path}/landing", "order_events", files)
+    matches = detectors._apply(
+        detectors._order_stream(spark, f"{tmp_path}/landing", 1), CreateThenPay(900), "order_id LONG, status STRING, create_s LONG, pay_s LONG, deadline_s LONG"
+    )
+    query = (
+        matches.writeStream.format("memory").queryName("idle_keys").option("checkpointLocation", f"{tmp_path}/checkpoint")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    operators = [(p["numInputRows"], p["stateOperators"][0]) for p in query.recentProgress if p["stateOperators"]]
+    changed = [op["numRowsUpdated"] + op["numRowsRemoved"] for _, op in operators]
+    # All orders are written when they come in and when they are applied; after that, only the new ones are.
+    assert changed[0] >= 3000 and max(changed[1:4]) >= 3000
+    assert max(changed[4:7]) < 40
+    # The deadline of all orders but one passes at the end.
+    found = spark.table("idle_keys").groupBy("status").count().collect()
+    assert {r.status: r["count"] for r in found} == {"paid": 1, "timeout": 3004}
+
+
+def test_a_pay_repeated_hours_later_adds_no_row(spark, tmp_path):
+    files = [
+        [(1, "create", None, T0), (1, "pay", "a", T0 + 60), (2, "create", None, T0), (3, "pay", "c", T0)],
+        [(9, "create", None, T0 + 5 * 3600)],
+        [(1, "pay", "a", T0 + 6 * 3600), (2, "pay", "b", T0 + 6 * 3600), (3, "create", None, T0 + 6 * 3600)],
+        [(9, "pay", "d", T0 + 20 * 3600)],
+        [(8, "create", None, T0 + 30 * 3600)],
+    ]
+    land_rows(f"{tmp_path}/landing", "order_events", files)
+    streamed = detectors.run_order_state_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out").where("order_id < 8")
+    batch = orders.reconcile_orders(read_feed(spark, f"{tmp_path}/landing", "order_events"), grace_s=3600).where("order_id < 8")
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
+    assert streamed.where("order_id = 1").count() == 1
+
+
+def test_clicks_of_a_busy_key_pass_by_and_the_first_ones_count():
+    counter = ClickCap(cap=3)
+    counter.init(MagicMock())
+    counter.count.get.return_value = (1,)
+    made, most = [], 0
+
+    class Click:
+        def __init__(self, t: int):
+            self.epoch_s, self.f, self.r, self.province = t, "a", t, "x"
+
+    def clicks():
+        nonlocal most
+        for t in [*range(500, 1000), *range(500)]:
+            click = Click(t)
+            made.append(weakref.ref(click))
+            most = max(most, sum(x() is not None for x in made))
+            yield click
+
+    tags = {}
+    for row in counter.handleInputRows((1, 2, date(2025, 6, 2)), clicks(), None):
+        tags.setdefault(row.tag, []).append(row.epoch_s)
+    assert tags["passed"] == [0, 1] and tags["blacklisted"] == [2] and len(tags["dropped"]) == 997
+    assert most < 10
+    counter.count.update.assert_called_once_with((1001,))
