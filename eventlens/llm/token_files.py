@@ -8,8 +8,9 @@ let a reader that looks for a few documents skip whole stripes and row groups.
 
 from __future__ import annotations
 
+import os
 import re
-from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,15 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.text import list_array, with_columns_from_text
+from eventlens.llm.text import list_array, rows_from_slices
 
-# Words whose token ids a worker remembers; it then starts afresh.
-REMEMBERED_WORDS = 600_000
+# Bytes of words and their ids that a worker remembers; it then starts afresh.
+REMEMBERED_BYTES = 96 << 20
+# About what a dictionary entry takes besides its characters and ids.
+_ENTRY_BYTES = 180
+# New words encoded in one call.
+_TOGETHER = 5_000
 
 # A single space between two other characters starts a new word for byte-level
 # tokenizers, so the words of a text can be encoded one by one.
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r"\s\s")
+_SPACE = re.compile(r"\s")
 
 _ORC = {
     "compression": "zstd",
@@ -37,28 +43,47 @@ _ORC = {
 
 
 class WordIds(dict):
-    """Token ids, as 32-bit integers, of each word asked for with a space before it."""
+    """Token ids, as 32-bit integers, of words with a space before them."""
 
     def __init__(self, tokenizer: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
+        # Spark runs a worker for each core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._ids(f" {word}")
-        return ids
-
-    def _ids(self, text: str) -> bytes:
-        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        text = text or ""
-        first, *others = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
-        ids = self._ids(first) + b"".join(map(self.__getitem__, others))
-        if len(self) > REMEMBERED_WORDS:
+        # Byte-level tokenizers write a space as this letter. Within joined words it opens each of them.
+        pieces = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.opens = np.zeros(max(pieces.values(), default=0) + 1, bool)
+        self.opens[[i for piece, i in pieces.items() if piece.startswith("Ġ")]] = True
+        self.held = 0
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that hold no white space, all in one call."""
+        ids = self._ids(" " + " ".join(words))
+        begins = np.flatnonzero(self.opens[ids])
+        ends = np.append(begins[1:], len(ids))
+        data = ids.tobytes()
+        self.update(zip(words, (data[a:b] for a, b in zip((4 * begins).tolist(), (4 * ends).tolist())), strict=True))
+        self.held += len(data) + sum(map(len, words)) + _ENTRY_BYTES * len(words)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text. Every word is encoded once; NULL texts have no ids."""
+        if self.held > REMEMBERED_BYTES:
             self.clear()
-        return ids
+            self.held = 0
+        split = [_SINGLE_SPACE.split(x) if _WIDE_SPACE.search(x) else x.split(" ") for x in (text or "" for text in texts)]
+        new = list(set().union(*(words[1:] for words in split)).difference(self))
+        joined = [word for word in new if word and not _SPACE.search(word)]
+        for i in range(0, len(joined), _TOGETHER):
+            self._learn(joined[i : i + _TOGETHER])
+        for word in set(new).difference(self):
+            self[word] = self._ids(f" {word}").tobytes()
+            self.held += len(self[word]) + 4 * len(word) + _ENTRY_BYTES
+        return [self._ids(words[0]).tobytes() + b"".join(map(self.__getitem__, words[1:])) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -85,33 +110,21 @@ def write_token_files(
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
 
-    def encode(part: pa.RecordBatch) -> list[pa.Array]:
+    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
         encoder = word_ids(shared.value)
-        end = array("i", [end_id]).tobytes()
-        ids = [encoder.encode(x) + end for x in part.column("text").to_pylist()]
-        sizes = np.array([len(x) // 4 for x in ids])
-        return [pa.array(sizes, pa.int64()), list_array(pa.array(np.frombuffer(b"".join(ids), np.int32)), sizes)]
-
-    encoded = with_columns_from_text(ordered, "text", encode, "n_tokens long, tokens array<int>").drop("text")
-    _with_positions(encoded).write.options(**_ORC).orc(folder)
-
-
-def _with_positions(encoded: DataFrame) -> DataFrame:
-    """Add ``before``: the tokens of the rows that precede a row in its partition, and so in its file."""
-
-    def run(batches):
+        end = np.int32(end_id).tobytes()
+        # Tokens of the rows before, which stand before in the file too.
         total = 0
-        for batch in batches:
-            sizes = batch.column(1).to_numpy()
-            ends = total + np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(ends - sizes), batch.column(2)],
-                ["doc_id", "n_tokens", "before", "tokens"],
-            )
-            total = int(ends[-1]) if len(ends) else total
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(run, f"doc_id {kind}, n_tokens long, before long, tokens array<int>")
+        for part in parts:
+            ids = [x + end for x in encoder.encode(part.column("text").to_pylist())]
+            sizes = np.array([len(x) // 4 for x in ids])
+            before = total + np.cumsum(sizes) - sizes
+            total += int(sizes.sum())
+            yield [part.column("doc_id"), sizes, before, list_array(pa.array(np.frombuffer(b"".join(ids), np.int32)), sizes)]
+
+    kind = ordered.schema["doc_id"].dataType.simpleString()
+    encoded = rows_from_slices(ordered, "text", encode, f"doc_id {kind}, n_tokens long, before long, tokens array<int>")
+    encoded.write.options(**_ORC).orc(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, doc_ids: list | None = None) -> DataFrame:
