@@ -97,22 +97,9 @@ def top_n_from_runs(runs: DataFrame, item: str, n: int, slide: int, *, block_end
     return top_n_per_window(candidates.select("_end", item, "count"), item, n, window_col="_end")
 
 
-# Up to this many windows per pane, expanding every run is cheaper than pruning.
-SMALL_OVERLAP = 32
-
-
-def top_n_sliding(runs: DataFrame, item: str, n: int, size: int, slide: int) -> DataFrame:
+def top_n_sliding(runs: DataFrame, item: str, n: int, slide: int) -> DataFrame:
     """Top ``n`` items per sliding window end from count runs: ``_end, rank, item, count``.
 
-    With few windows per pane (``size / slide`` at most ``SMALL_OVERLAP``)
-    every run is expanded and ranked; the expansion is a small constant
-    factor. With more, ``top_n_from_runs`` expands only items that can
-    still rank in each block of window ends; it reads the runs twice, so
-    they are materialized first.
+    ``top_n_from_runs`` reads the runs twice, so they are materialized first.
     """
-    if size // slide <= SMALL_OVERLAP:
-        ends = runs.select(
-            item, "count", F.explode(F.sequence("first_end", "last_end", F.lit(slide).cast("bigint"))).alias("_end")
-        )
-        return top_n_per_window(ends.select("_end", item, "count"), item, n, window_col="_end")
     return top_n_from_runs(materialize(runs), item, n, slide)

@@ -90,7 +90,7 @@ def hot_items_top_n(
         (F.col("behavior") == traffic.PAGE_VIEW) & F.col("item_id").isNotNull() & F.col("epoch_s").isNotNull()
     ).select("item_id", "epoch_s")
     runs = sliding_count_runs(views, ["item_id"], "epoch_s", size, slide)
-    ranked = top_n_sliding(runs, "item_id", top_n, size, slide)
+    ranked = top_n_sliding(runs, "item_id", top_n, slide)
     return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "item_id", "count")
 
 

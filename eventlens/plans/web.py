@@ -35,7 +35,7 @@ def hot_pages(parsed: DataFrame, *, size: int = PAGE_WINDOW_S, slide: int = PAGE
     Only URLs that can still reach the top of a block of window ends are
     expanded (see ``top_n_sliding``).
     """
-    ranked = top_n_sliding(url_count_runs(parsed, size, slide), "url", top_n, size, slide)
+    ranked = top_n_sliding(url_count_runs(parsed, size, slide), "url", top_n, slide)
     return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "url", "count")
 
 
@@ -104,7 +104,7 @@ def hot_ips_top_n(
     prepare(spark)
     parsed, _ = requests(spark, feed(data_dir, "access_log"))
     runs = sliding_count_runs(parsed.select("ip", "epoch_s"), ["ip"], "epoch_s", size, slide)
-    ranked = top_n_sliding(runs, "ip", top_n, size, slide)
+    ranked = top_n_sliding(runs, "ip", top_n, slide)
     return ranked.select(F.timestamp_seconds("_end").alias("window_end"), "rank", "ip", "count")
 
 
