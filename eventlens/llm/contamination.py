@@ -3,8 +3,10 @@
 A passage counts when ``window`` consecutive words of a benchmark item stand in
 a document. Both sides keep only the smallest hash of every few neighbouring
 word n-grams (winnowing). Any shared passage of ``window`` words is certain to
-share one of these fingerprints; each match is then extended word by word to
-its full length, and shorter agreements are dismissed.
+share one of these fingerprints. Each match is then extended to the windows of the
+document around it, and those that no item has are dismissed. Places of a document
+are looked up one by one and never paired with those of an item, so a page that
+repeats one word for ever takes no longer than any other.
 
 The benchmark is split into blocks of bounded size. Each block's fingerprints
 are broadcast and joined with the documents where they lie, so documents are
@@ -28,73 +30,83 @@ BLOCK_BYTES = 16_000_000
 _ADDED = "n_words long, hit_spans array<struct<begin:long,end:long>>, hit_items array<string>"
 
 
+class Passages(NamedTuple):
+    """Hashes of all passages of ``size`` words, sorted, with an item that has each."""
+
+    size: int
+    hashes: np.ndarray
+    items: np.ndarray
+
+
 class Index(NamedTuple):
-    """Fingerprints of one block of items, sorted, with the item word each begins at."""
+    """Fingerprints and windows of one block of items, and the items shorter than a window, by length."""
 
     ids: list[str]
-    words: Words
     prints: np.ndarray
-    at: np.ndarray
-    short: list[tuple[int, np.ndarray, np.ndarray]]
+    windows: Passages
+    short: list[Passages]
+
+
+def _passages(hashes: np.ndarray, items: np.ndarray, size: int) -> Passages:
+    """Each passage of each item once."""
+    order = np.lexsort((items, hashes))
+    hashes, items = hashes[order], items[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (items[1:] != items[:-1])
+    return Passages(size, hashes[new], items[new])
 
 
 def _index(items: list[tuple[str, str]], window: int, gram: int) -> Index:
     words = words_of(pa.array([text for _, text in items], pa.string()), LETTERS)
-    hashes = grams(words, gram)
-    at = np.flatnonzero(winnow(hashes, window - gram + 1))
-    at = at[np.argsort(hashes[at], kind="stable")]
+    hashes, whole = grams(words, gram), grams(words, window)
+    item = np.repeat(np.arange(len(items)), words.counts)
+    full = whole != NO_GRAM
     short = []
     for n in np.unique(words.counts[(words.counts > 0) & (words.counts < window)]).tolist():
-        item = np.flatnonzero(words.counts == n)
-        whole = grams(words, n)[words.rows[item]]
-        order = np.argsort(whole, kind="stable")
-        short.append((n, whole[order], item[order]))
-    return Index([i for i, _ in items], words, hashes[at], at, short)
-
-
-def _matches(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (key, table entry) of equal values; ``table`` is sorted."""
-    low, high = np.searchsorted(table, keys, "left"), np.searchsorted(table, keys, "right")
-    some = np.flatnonzero((high > low) & (keys != NO_GRAM))
-    n = (high - low)[some]
-    inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    return np.repeat(some, n), np.repeat(low[some], n) + inner
-
-
-def _equal_words(a: Words, i: np.ndarray, b: Words, j: np.ndarray, step: int) -> np.ndarray:
-    """How many words agree from positions i and j on, in the direction of ``step``, inside both texts."""
-    edge = 1 if step > 0 else 0
-
-    def room(words, at, start):
-        text = np.searchsorted(words.rows, start, "right") - 1
-        return words.rows[text + 1] - at if edge else at - words.rows[text] + 1
-
-    most = np.minimum(room(a, i, i - step), room(b, j, j - step))
-    n = np.zeros(len(i), np.int64)
-    alive = np.flatnonzero(most > 0)
-    while len(alive):
-        same = a.hashes[i[alive] + step * n[alive]] == b.hashes[j[alive] + step * n[alive]]
-        alive = alive[same]
-        n[alive] += 1
-        alive = alive[n[alive] < most[alive]]
-    return n
-
-
-def _find(words: Words, index: Index, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin, end and item of every passage of the texts that is also in an item."""
+        some = np.flatnonzero(words.counts == n)
+        short.append(_passages(grams(words, n)[words.rows[some]], some, n))
+    prints = np.unique(hashes[winnow(hashes, window - gram + 1)])
+    return Index([i for i, _ in items], prints, _passages(whole[full], item[full], window), short)
+
+
+def _known(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which hashes stand in ``table``, which is sorted."""
+    at = np.searchsorted(table, hashes)
+    return (table[np.minimum(at, len(table) - 1)] == hashes) & (hashes != NO_GRAM) if len(table) else np.zeros(len(hashes), bool)
+
+
+def _occurring(words: Words, starts: np.ndarray, hashes: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of ``starts`` at which a passage stands, and each text and item that share one."""
+    hit = _known(hashes, passages.hashes)
+    starts, hashes = starts[hit], hashes[hit]
+    text = np.searchsorted(words.rows, starts, "right") - 1
+    # A passage that a text repeats is looked up once.
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    text, hashes = text[new], hashes[new]
+    low, high = (np.searchsorted(passages.hashes, hashes, side) for side in ("left", "right"))
+    n = high - low
+    return starts, np.repeat(text, n), passages.items[np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)]
+
+
+def _find(words: Words, index: Index, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, set[tuple[int, str]]]:
+    """Begin and end of every passage of the texts that is also in an item, and the ids of each text's items."""
     hashes = grams(words, gram)
-    kept = np.flatnonzero(winnow(hashes, window - gram + 1))
-    key, entry = _matches(hashes[kept], index.prints)
-    i, j = kept[key], index.at[entry]
-    left = _equal_words(words, i - 1, index.words, j - 1, -1)
-    right = _equal_words(words, i + gram, index.words, j + gram, 1)
-    item = np.searchsorted(index.words.rows, j, "right") - 1
-    long = left + gram + right >= window
-    found = [((i - left)[long], (i + gram + right)[long], item[long])]
-    for n, whole, items in index.short:
-        begin, entry = _matches(grams(words, n), whole)
-        found.append((begin, begin + n, items[entry]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    match = np.flatnonzero(winnow(hashes, window - gram + 1))
+    match = match[_known(hashes[match], index.prints)]
+    # Any window that holds the match may be shared.
+    around = np.flatnonzero(covered(np.maximum(match - (window - gram), 0), match + 1, len(hashes)))
+    places = [(around, grams(words, window)[around] if len(around) else hashes[:0], index.windows)]
+    places += [(np.arange(len(hashes)), grams(words, passages.size), passages) for passages in index.short]
+    begins, ends, ids = [], [], set()
+    for starts, found, passages in places:
+        starts, text, item = _occurring(words, starts, found, passages)
+        begins.append(starts)
+        ends.append(starts + passages.size)
+        ids |= {(r, index.ids[i]) for r, i in zip(text.tolist(), item.tolist())}
+    return np.concatenate(begins), np.concatenate(ends), ids
 
 
 def benchmark_hits(
@@ -144,9 +156,7 @@ def _search(documents: DataFrame, text: str, shared, window: int, gram: int) ->
             built.append(_index(shared.value, window, gram))
         index = built[0]
         words = words_of(part.column(text), LETTERS)
-        begin, end, item = _find(words, index, window, gram)
-        row = np.searchsorted(words.rows, begin, "right") - 1
-        ids = {(r, index.ids[i]) for r, i in set(zip(row.tolist(), item.tolist()))}
+        begin, end, ids = _find(words, index, window, gram)
         if "hit_spans" in part.schema.names:
             for r, (earlier, names) in enumerate(zip(part.column("hit_spans").to_pylist(), part.column("hit_items").to_pylist())):
                 ids |= {(r, x) for x in names}

@@ -83,7 +83,7 @@ def mix_sources(
 
     The order is drawn from ids and ``seed`` alone, so reruns agree. Rows that
     agree in id, source and size are read together. A document without words
-    is never taken. Columns named like the added ones are replaced.
+    is never taken, nor is a source in which no document has any. Columns named like the added ones are replaced.
     """
     key = unused(documents, "key")
     rows = documents.drop("source_size", "target", "taken", "turns").withColumn(
@@ -125,7 +125,7 @@ def mix_sources(
     words = F.greatest(F.lit(0), F.least(F.col("words"), F.round("target").cast("long") - F.col("start")))
     plan = (
         served.withColumn("read", F.floor(words / F.col("copies")).cast("long"))
-        .withColumn("finish", (F.col("start") + F.col("words")) / F.col("target"))
+        .withColumn("finish", F.try_divide(F.col("start") + F.col("words"), F.col("target")))
         .groupBy("key")
         .agg(
             F.first("source_size").alias("source_size"),

@@ -19,8 +19,9 @@ from eventlens.llm.text import with_columns_from_text
 SPACE = "▁"
 # Score of an unknown character, below the worst piece.
 _UNKNOWN_PENALTY = 10.0
-# Words whose counts a task remembers; it then starts afresh.
-REMEMBERED_WORDS = 400_000
+# Characters of words whose counts a task remembers; it then starts afresh. Longer words than the second figure are not kept.
+REMEMBERED_CHARACTERS = 4_000_000
+REMEMBERED_LENGTH = 200
 
 
 class Vocabulary(NamedTuple):
@@ -56,25 +57,31 @@ class PieceCounter(dict):
             if piece:
                 self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
+        # A place is reached from so many places before it at most.
+        self.reach = max((len(piece) for piece, _ in vocabulary.pieces), default=1) + 1
+        self.held = 0
 
     def __missing__(self, word: str) -> int:
-        marked = SPACE + word
-        ending = [[] for _ in marked]
-        if len(self.automaton):
-            for end, piece in self.automaton.iter(marked):
-                ending[end].append(piece)
-        best, pieces, unknown = [0.0], [0], [False]
-        for end, found in enumerate(ending, 1):
+        marked, reach = SPACE + word, self.reach
+        # Only the last places are kept, each at its number modulo their count.
+        best, pieces, unknown = [0.0] * reach, [0] * reach, [False] * reach
+        matches = self.automaton.iter(marked) if len(self.automaton) else iter(())
+        match = next(matches, None)
+        for end in range(1, len(marked) + 1):
+            found = []
+            while match is not None and match[0] == end - 1:
+                found.append(match[1])
+                match = next(matches, None)
             score, start = None, end
             known = False
             for size, own in sorted(found, reverse=True):
                 known |= size == 1
-                total = best[end - size] + own
+                total = best[(end - size) % reach] + own
                 if score is None or total > score:
                     score, start = total, end - size
             outside = False
             if not known:
-                total = best[end - 1] + self.unknown
+                total = best[(end - 1) % reach] + self.unknown
                 if score is None or total > score:
                     score, start, outside = total, end - 1, True
             if not outside:
@@ -82,12 +89,15 @@ class PieceCounter(dict):
             elif self.by_byte:
                 cost = len(marked[end - 1].encode("utf-8", "surrogatepass"))
             else:
-                cost = 0 if unknown[start] else 1
-            best.append(score)
-            pieces.append(pieces[start] + cost)
-            unknown.append(outside)
-        self[word] = pieces[-1]
-        return pieces[-1]
+                cost = 0 if unknown[start % reach] else 1
+            at = end % reach
+            best[at], pieces[at], unknown[at] = score, pieces[start % reach] + cost, outside
+        count = pieces[len(marked) % reach]
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = count
+            # A short word takes about as much room as ten characters.
+            self.held += len(word) + 10
+        return count
 
     def count(self, text: str | None) -> int:
         """Tokens of a text: words begin at spaces, and a first word without one gets it."""
@@ -95,8 +105,9 @@ class PieceCounter(dict):
             return 0
         words = text.replace(SPACE, " ").removeprefix(" ").split(" ")
         total = sum(map(self.__getitem__, words))
-        if len(self) > REMEMBERED_WORDS:
+        if self.held > REMEMBERED_CHARACTERS:
             self.clear()
+            self.held = 0
         return total
 
 

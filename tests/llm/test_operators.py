@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm import toxicity
+from eventlens.llm import token_files, toxicity
 from eventlens.llm.components import components
 from eventlens.llm.contamination import benchmark_hits, hit_words, is_contaminated
 from eventlens.llm.licenses import find_licenses
@@ -23,8 +25,8 @@ from eventlens.llm.mixing import count_words, in_mixed_order, mix_sources, rotat
 from eventlens.llm.near_duplicates import block_similarities, near_duplicates, similarities, without_near_duplicates
 from eventlens.llm.quality import apply_quality_rules, fit_line_model
 from eventlens.llm.repeats import remove_repeats
-from eventlens.llm.token_counts import Vocabulary, count_tokens
-from eventlens.llm.token_files import read_token_files, write_token_files
+from eventlens.llm.token_counts import PieceCounter, Vocabulary, count_tokens
+from eventlens.llm.token_files import WordIds, read_token_files, write_token_files
 from eventlens.llm.urls import judge_urls
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -99,6 +101,47 @@ def test_benchmark_hits_equal_a_search_for_every_window(spark, documents, nothin
     assert benchmark_hits(documents, table.limit(0)).where("size(hit_spans) > 0").count() == 0
 
 
+def test_texts_of_one_repeated_word_take_seconds(spark):
+    documents = spark.createDataFrame([(1, "spam " * 100_000), (2, "spam " * 12), (3, "x " + "spam " * 13)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "spam " * 400), ("b", "spam " * 13), ("c", "spam " * 14 + "egg"), ("d", "spam " * 9)], "item_id string, text string")
+    begun = time.monotonic()
+    found = {r.doc_id: r for r in benchmark_hits(documents, items).select("doc_id", hit_words().alias("n"), "hit_items").collect()}
+    assert time.monotonic() - begun < 30
+    assert {i: (r.n, r.hit_items) for i, r in found.items()} == {1: (100_000, ["a", "b", "c", "d"]), 2: (12, ["d"]), 3: (13, ["a", "b", "c", "d"])}
+
+
+def test_a_source_without_words_is_left_out_of_the_mix(spark):
+    rows = [(1, "one two three", "a"), (2, "", "empty"), (3, None, "empty"), (4, " ", None)]
+    sized = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", count_words())
+    mixed = mix_sources(sized, rotating_weights(sized, [5, 2, 1]))
+    assert {r.doc_id: r.taken > 0 for r in mixed.collect()} == {1: True, 2: False, 3: False, 4: False}
+    assert {r.doc_id for r in in_mixed_order(mixed).collect()} == {1}
+
+
+def test_long_texts_without_spaces_take_little_memory():
+    counter = PieceCounter(Vocabulary([("▁", -3.0), ("字", -1.0), ("字母", -1.5), ("a", -1.0)], True))
+    tracemalloc.start()
+    text = "字母" * 300_000
+    held = tracemalloc.get_traced_memory()[0]
+    assert counter.count(text) == 300_001
+    assert tracemalloc.get_traced_memory()[1] - held < 8 * len(text)
+    tracemalloc.stop()
+    assert not counter
+
+
+def test_remembered_words_are_bounded_in_bytes(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = WordIds(file.read())
+    texts = ["<|endoftext|> a <|endoftext|>", "a\xa0b c\u3000d", "x  y \n z", " lead", "trail ", "", None, "it's 's 't", "\t a b\x85 c \x1c d e"]
+    for room in (10**9, 0):
+        monkeypatch.setattr(token_files, "REMEMBERED_BYTES", room)
+        for _ in range(2):
+            ids = [np.frombuffer(x, np.int32).tolist() for x in encoder.encode(texts)]
+            assert ids == [encoder.tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
+    encoder.encode([])
+    assert not encoder and encoder.held == 0
+
+
 def test_removed_repeats_equal_a_search_for_every_window(documents, nothing, rows):
     last = 2**63
     first = {}
