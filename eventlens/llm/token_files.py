@@ -31,7 +31,8 @@ _TOGETHER = 5_000
 # tokenizers, so the words of a text can be encoded one by one.
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _WIDE_SPACE = re.compile(r"\s\s")
-_SPACE = re.compile(r"\s")
+# Words that stay apart when single spaces join them: without a space, and with no other white space at their ends.
+_JOINABLE = re.compile(r"\S(?:[^ ]*\S)?\Z")
 
 _ORC = {
     "compression": "zstd",
@@ -62,7 +63,7 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words that hold no white space, all in one call."""
+        """Encode joinable words, all in one call."""
         ids = self._ids(" " + " ".join(words))
         begins = np.flatnonzero(self.opens[ids])
         ends = np.append(begins[1:], len(ids))
@@ -77,7 +78,7 @@ class WordIds(dict):
             self.held = 0
         split = [_SINGLE_SPACE.split(x) if _WIDE_SPACE.search(x) else x.split(" ") for x in (text or "" for text in texts)]
         new = list(set().union(*(words[1:] for words in split)).difference(self))
-        joined = [word for word in new if word and not _SPACE.search(word)]
+        joined = [word for word in new if _JOINABLE.match(word)]
         for i in range(0, len(joined), _TOGETHER):
             self._learn(joined[i : i + _TOGETHER])
         for word in set(new).difference(self):

@@ -132,7 +132,7 @@ def test_long_texts_without_spaces_take_little_memory():
 def test_remembered_words_are_bounded_in_bytes(monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         encoder = WordIds(file.read())
-    texts = ["<|endoftext|> a <|endoftext|>", "a\xa0b c\u3000d", "x  y \n z", " lead", "trail ", "", None, "it's 's 't", "\t a b\x85 c \x1c d e"]
+    texts = ["<|endoftext|> a <|endoftext|>", "a\xa0b c\u3000d", "x  y \n z", " lead", "trail ", "", None, "it's 's 't", "a b\nc\n\nd e\n f", "a\tb c", "\t a b\x85 c \x1c d e"]
     for room in (10**9, 0):
         monkeypatch.setattr(token_files, "REMEMBERED_BYTES", room)
         for _ in range(2):
