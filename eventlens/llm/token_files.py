@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventlens.llm.text import list_array, rows_from_slices
 
 # Bytes of words and their ids that a worker remembers; it then starts afresh.
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 256 << 20
 # About what a dictionary entry takes besides its characters and ids.
 _ENTRY_BYTES = 180
 # New words encoded in one call.
