@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import logins, orders, traffic
-from eventlens.operators.sensors import temperature_alerts
+from eventlens.operators.ads import DEFAULT_CAP, UTC8
+from eventlens.operators.scans import materialize
+from eventlens.operators.sensors import HOLD_S, temperature_alerts
 from eventlens.plans.ads import ad_click_outputs
 from eventlens.plans.common import fail_if_rejected, feed, output_for, prepare, write_and_read
 from eventlens.plans.orders import write_by_status
@@ -112,55 +114,64 @@ def _ordered(typed: DataFrame) -> DataFrame:
 
 
 def _from_files(spark: SparkSession, input_path: str, output: str, feed_name: str) -> DataFrame:
+    """Parsed rows of one feed in stored order; rejected lines go to ``output/rejects``.
+
+    Jobs that scan the rows more than once materialize them.
+    """
     prepare(spark)
     typed, rejects = parse_landed(spark, input_path, feed_name)
     write_table(rejects, f"{output}/rejects")
-    write_table(typed, f"{output}/loaded")
-    return _ordered(spark.read.parquet(f"{output}/loaded"))
+    return _ordered(typed)
 
 
-def run_page_view_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Hourly page views straight from landed behaviour lines (rejects set aside)."""
+def run_page_view_from_files(spark: SparkSession, input_path: str, output: str, *, size: int = 3600) -> DataFrame:
+    """Page views per window of ``size`` seconds straight from landed behaviour lines (rejects set aside)."""
     rows = _from_files(spark, input_path, output, "user_behavior")
-    return write_and_read(spark, traffic.page_views_hourly(rows), f"{output}/hourly")
+    return write_and_read(spark, traffic.page_views_hourly(rows, size), f"{output}/hourly")
 
 
-def run_unique_visitor_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Exact hourly distinct viewers straight from landed behaviour lines."""
+def run_unique_visitor_from_files(spark: SparkSession, input_path: str, output: str, *, size: int = 3600) -> DataFrame:
+    """Exact distinct viewers per window of ``size`` seconds straight from landed behaviour lines."""
     rows = _from_files(spark, input_path, output, "user_behavior")
-    return write_and_read(spark, traffic.unique_visitors_hourly(rows), f"{output}/hourly")
+    return write_and_read(spark, traffic.unique_visitors_hourly(rows, size), f"{output}/hourly")
 
 
-def run_ad_click_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+def run_ad_click_from_files(
+    spark: SparkSession, input_path: str, output: str, *, cap: int = DEFAULT_CAP, reset_offset_s: int = UTC8
+) -> DataFrame:
     """Click cap, blacklist and province counts straight from landed click lines."""
-    rows = _from_files(spark, input_path, output, "ad_clicks")
-    counts, blacklist = ad_click_outputs(rows)
+    rows = materialize(_from_files(spark, input_path, output, "ad_clicks"))
+    counts, blacklist = ad_click_outputs(rows, cap=cap, reset_offset_s=reset_offset_s)
     write_table(blacklist, f"{output}/blacklist")
     return write_and_read(spark, counts, f"{output}/province_counts")
 
 
-def run_login_failure_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Consecutive-failure alerts straight from landed login lines."""
-    rows = _from_files(spark, input_path, output, "logins")
-    return write_and_read(spark, logins.fail_pairs(rows), f"{output}/alerts")
+def run_login_failure_from_files(spark: SparkSession, input_path: str, output: str, *, gap_s: int = 2) -> DataFrame:
+    """Alerts on consecutive failures under ``gap_s`` apart straight from landed login lines."""
+    rows = materialize(_from_files(spark, input_path, output, "logins"))
+    return write_and_read(spark, logins.fail_pairs(rows, gap_s=gap_s), f"{output}/alerts")
 
 
-def run_order_pattern_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Create-then-pay matching straight from landed order lines, paid and timed-out rows labelled."""
-    rows = _from_files(spark, input_path, output, "order_events")
-    return write_by_status(spark, orders.creates_followed_by_pay(rows), output)
+def run_order_pattern_from_files(
+    spark: SparkSession, input_path: str, output: str, *, timeout_s: int = orders.TIMEOUT_S
+) -> DataFrame:
+    """Creates matched to a pay within ``timeout_s`` straight from landed order lines, paid and timed-out rows labelled."""
+    rows = materialize(_from_files(spark, input_path, output, "order_events"))
+    return write_by_status(spark, orders.creates_followed_by_pay(rows, timeout_s=timeout_s), output)
 
 
-def run_order_state_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+def run_order_state_from_files(
+    spark: SparkSession, input_path: str, output: str, *, timeout_s: int = orders.TIMEOUT_S, grace_s: int | None = None
+) -> DataFrame:
     """Order reconciliation straight from landed order lines, each status labelled."""
     rows = _from_files(spark, input_path, output, "order_events")
-    return write_by_status(spark, orders.reconcile_orders(rows), output)
+    return write_by_status(spark, orders.reconcile_orders(rows, timeout_s=timeout_s, grace_s=grace_s), output)
 
 
-def run_temperature_alert_from_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
-    """Rising-temperature alerts straight from landed sensor lines."""
-    rows = _from_files(spark, input_path, output, "sensor_readings")
-    return write_and_read(spark, temperature_alerts(rows), f"{output}/alerts")
+def run_temperature_alert_from_files(spark: SparkSession, input_path: str, output: str, *, hold_s: int = HOLD_S) -> DataFrame:
+    """Alerts on rises not undone within ``hold_s`` straight from landed sensor lines."""
+    rows = materialize(_from_files(spark, input_path, output, "sensor_readings"))
+    return write_and_read(spark, temperature_alerts(rows, hold_s=hold_s), f"{output}/alerts")
 
 
 def page_view_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

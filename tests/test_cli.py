@@ -40,3 +40,21 @@ def test_cli_runs_a_stream_to_completion(spark):
     hourly = spark.read.parquet(f"{out}/pv/hourly")
     assert hourly.count() > 0
     assert spark.read.json(f"{out}/pv/report").count() == 1
+
+
+def test_jobs_from_landed_files_take_their_rules_parameters(spark):
+    counts = {}
+    for name, param in [
+        ("page_view_from_files", "size=86400"), ("unique_visitor_from_files", "size=86400"), ("ad_click_from_files", "cap=1"),
+        ("login_failure_from_files", "gap_s=60"), ("order_pattern_from_files", "timeout_s=1"), ("order_state_from_files", "timeout_s=1"),
+        ("temperature_alert_from_files", "hold_s=3"),
+    ]:
+        found = []
+        for params in ([], ["--param", param]):
+            out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+            main([name, "--input", f"{data_root()}/sf0.001/landed_lines.parquet", "--output", out, *params])
+            table = {"page": "hourly", "unique": "hourly", "ad": "blacklist", "order": "by_status"}.get(name.split("_")[0], "alerts")
+            rows = spark.read.parquet(f"{out}/{table}")
+            found.append(rows.where("status = 'paid'").count() if table == "by_status" else rows.count())
+        counts[name] = found
+    assert all(before != after for before, after in counts.values()), counts
