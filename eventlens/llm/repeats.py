@@ -1,21 +1,22 @@
 """Remove passages that repeat text of earlier documents.
 
-Each document is parsed relative to a reference (relative Lempel-Ziv parsing):
-all documents with a smaller id. The parse looks for the longest runs of text,
-called factors, that the reference holds too.
+Each document is parsed greedily relative to a reference (relative Lempel-Ziv
+parsing): all documents with a smaller id. The parse writes the repeated parts
+of a document as factors, each a copy of one stretch of an earlier document. A
+factor is followed in that document as far as the copy goes.
 
 A suffix index of the whole corpus would not fit any machine, so the reference
 is indexed in blocks. Every window of ``window`` words has a smallest word
 n-gram, its anchor; consecutive windows with the same anchor form a block.
 Where blocks begin and end depends on the words alone, so copies of a passage
-are cut into the same blocks wherever they stand. The parse then takes whole
-blocks that the reference knows, one after another. Only at the boundaries of a
-factor, in blocks that the reference has in another version, are windows looked
-up one by one.
+are cut into the same blocks wherever they stand. Looking up a document's
+blocks gives the places from which its factors grow. Where a factor ends inside
+a block that the reference has only in another version, the windows of that
+block are looked up one by one.
 
 Each version of a block is looked up once, at its first document. A passage
 that stands in a third of all documents costs one row per document and block,
-never a pair of documents.
+never a pair of documents, and these rows are dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from eventlens.llm.text import (
     grams,
     hash_spans,
     join_words,
+    list_array,
     rows_from_text,
     signed,
     sliding,
@@ -42,7 +44,12 @@ from eventlens.llm.text import (
     words_of,
 )
 
+# Tasks over which the rows of one block, anchor or window are dealt.
+SPREAD = 64
+
 _BLOCKS = "anchor long, block long, id long, part int, start int, windows int"
+_WINDOWS = "hash long, id long, part int, start int, block long, offset int"
+_FACTORS = "array<struct<begin:int,end:int,source:long,source_begin:int>>"
 
 
 def _blocks(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -84,59 +91,110 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
         return [
             signed(hash_spans(words.hashes, at, at + window)),
             np.repeat(part.column("id").to_numpy()[text], size),
+            np.repeat(part.column("part").to_numpy()[text], size),
+            at - np.repeat(words.rows[text], size),
             np.repeat(block, size),
             offset,
         ]
 
-    return rows_from_text(texts, "text", expand, "hash long, id long, block long, offset int")
+    return rows_from_text(texts, "text", expand, _WINDOWS)
+
+
+def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` more than one document has, with ``first``: its place in the first of them.
 
+    Rows of one key are dealt to ``SPREAD`` tasks by their document. Each of
+    these parts is reduced to one row before the parts of a key meet.
+    """
+    dealt = rows.withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
+    parts = dealt.groupBy(key, "deal").agg(F.min(F.struct("id", "part", "start")).alias("first"), F.max("id").alias("last"))
+    whole = parts.groupBy(key).agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first.id < last")
+    return dealt.join(parts.select(key, "deal").join(whole.drop("last"), key), [key, "deal"]).drop("deal")
 
-def _repeated_spans(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """Per text, the begin and end of every block or window that an earlier document has too."""
-    blocks = _blocks(texts, window, gram)
-    # Most anchors occur once in the corpus; their blocks cannot be repeats.
-    shared = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    blocks = stored(blocks.join(shared, "anchor", "left_semi"), "shared_blocks")
 
-    first = blocks.groupBy("anchor", "block").agg(F.min(F.struct("id", "part", "start", "windows")).alias("first"))
+def _matches(texts: DataFrame, window: int, gram: int) -> DataFrame:
+    """Stretches of each text that an earlier document has too: ``begin``, ``end``, and the ``source`` they start at."""
+    blocks = stored(_in_several_documents(_blocks(texts, window, gram), "anchor").drop("first"), "shared_blocks")
     copies = (
-        blocks.join(first.select("block", F.col("first.id").alias("first_id")), "block")
-        .where("first_id < id")
-        .select("id", "part", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + window - 1).alias("end"))
+        _in_several_documents(blocks, "block")
+        .where("first.id < id")
+        .selectExpr("id", "part", "start AS begin", f"start + windows + {window - 1} AS end", "first AS source")
     )
 
-    several = first.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    versions = blocks.groupBy("anchor", "block").agg(F.min(F.struct("id", "part", "start", "windows")).alias("at"))
     listed = (
-        first.join(several, "anchor", "left_semi")
-        .select("first.*", "block")
+        _in_several_documents(versions.select("anchor", "block", "at.*"), "anchor")
         .groupBy("id", "part")
         .agg(F.collect_list(F.struct("start", "windows", "block")).alias("blocks"))
     )
     windows = stored(_windows(texts.join(listed, ["id", "part"]), window), "block_windows")
-    earliest = windows.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    repeated = (
-        windows.join(earliest.where("first_id < last_id").drop("last_id"), "hash")
-        .where("first_id < id")
-        .groupBy("block", "id")
-        .agg(F.collect_set("offset").alias("offsets"))
+    # Windows less than their own length apart that continue the same place are one stretch.
+    stretches = (
+        _in_several_documents(windows, "hash")
+        .where("first.id < id")
+        .withColumn("origin", F.expr(f"struct(first.id, first.part, first.start - offset, offset div {window})"))
+        .groupBy("block", "id", "origin")
+        .agg(F.min(F.struct("offset", "first")).alias("low"), F.max("offset").alias("high"))
     )
-    edges = (
-        blocks.join(repeated, ["block", "id"])
-        .select("id", "part", "start", F.explode("offsets").alias("offset"))
-        .selectExpr("id", "part", "start + offset AS begin", f"start + offset + {window} AS end")
+    edges = blocks.join(stretches, ["block", "id"]).selectExpr(
+        "id", "part", "start + low.offset AS begin", f"start + high + {window} AS end", "low.first AS source"
     )
     return copies.union(edges)
 
 
+def parse(begins: np.ndarray, ends: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy parse of texts laid end to end, from the matches known in them.
+
+    Matches of one origin continue each other in the same earlier document.
+    Those that overlap or touch are joined, so that each reaches as far as the
+    copy goes. From left to right, the parse then takes the match that reaches
+    furthest of all that begin at or before the end of the last factor, or the
+    next one if none leads on. A factor may thus begin inside the one before:
+    this finds the windows across their boundary.
+
+    Returns begin and end of each factor, and the index of a match it begins with.
+    """
+    if not len(begins):
+        return begins, ends, np.empty(0, np.int64)
+    order = np.lexsort((begins, origins))
+    begin, end, origin = begins[order], ends[order], origins[order]
+    # Ends grow along each origin; a match starts a new stretch where it lies beyond all before it.
+    rank = np.cumsum(np.append(0, origin[1:] != origin[:-1])) * (ends.max() + 1)
+    reach = np.maximum.accumulate(end + rank)
+    new = np.append(True, (begin + rank)[1:] > reach[:-1])
+    heads = np.flatnonzero(new)
+    begin, end, match = begin[heads], (reach - rank)[np.append(heads[1:], len(new)) - 1], order[heads]
+
+    order = np.argsort(begin, kind="stable")
+    begin, end, match = begin[order], end[order], match[order]
+    furthest = np.maximum.accumulate(end)
+    best = np.maximum.accumulate(np.where(end > np.append(-1, furthest[:-1]), np.arange(len(end)), 0))
+    # How many matches begin at or before the end of each one.
+    within = np.searchsorted(begin, end, "right")
+    taken = []
+    at = best[np.searchsorted(begin, begin[0], "right") - 1]
+    while True:
+        taken.append(at)
+        after = within[at]
+        if end[best[after - 1]] > end[at]:
+            at = best[after - 1]
+        elif after < len(begin):
+            at = best[np.searchsorted(begin, begin[after], "right") - 1]
+        else:
+            return begin[taken], end[taken], match[taken]
+
+
 def remove_repeats(
     documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", window: int = 50, gram: int = 10
 ) -> DataFrame:
-    """``documents`` with ``n_words``, ``n_removed`` and ``kept_text``.
+    """``documents`` with ``n_words``, ``n_removed``, ``kept_text`` and ``factors``.
 
     A word is removed when it lies in ``window`` consecutive words that also
     stand in a document with a smaller id. Words are separated by white space
     and compared as they are. ``kept_text`` joins the other words by single
     spaces; repeats are judged on the original texts, not on what is left.
+    ``factors`` lists the removed passages by their words, from 0: each equals the
+    words from ``source_begin`` on of the document with id ``source``.
 
     NULL and empty texts have no words. A document without an id counts as the
     last one. Rows that share an id are never repeats of each other. Columns of
@@ -148,25 +206,40 @@ def remove_repeats(
     )
     texts = keyed.select(F.col(key).alias("id"), F.col(part).alias("part"), F.col(text).alias("text"))
     repeats = (
-        _repeated_spans(texts, window, gram)
+        _matches(texts, window, gram)
         .groupBy("id", "part")
-        .agg(F.collect_set(F.struct("begin", "end")).alias(found))
+        .agg(F.collect_set(F.struct("begin", "end", "source")).alias(found))
         .select(F.col("id").alias(key), F.col("part").alias(part), found)
     )
 
     def cut(rows: pa.RecordBatch) -> list[pa.Array]:
         words = words_of(rows.column(text), SPACED)
         listed = rows.column(found)
-        at = np.repeat(words.rows[:-1], listed.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        flat = listed.flatten()
-        gone = covered(at + flat.field(0).to_numpy(), at + flat.field(1).to_numpy(), len(words.hashes))
+        row = np.repeat(np.arange(rows.num_rows), listed.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        begins, ends, source = (listed.flatten().field(i) for i in range(3))
+        begins, ends = begins.to_numpy(), ends.to_numpy()
+        ids, parts, starts = (source.field(i).to_numpy() for i in range(3))
+        keys = np.stack([row, ids, parts, starts - begins])
+        origins = np.unique(keys, axis=1, return_inverse=True)[1].reshape(-1)
+        low, high, match = parse(begins + words.rows[row], ends + words.rows[row], origins)
+        gone = covered(low, high, len(words.hashes))
+        first = words.rows[row[match]]
+        factors = pa.StructArray.from_arrays(
+            [
+                pa.array(low - first, pa.int32()),
+                pa.array(high - first, pa.int32()),
+                pa.array(ids[match], pa.int64()),
+                pa.array(starts[match], pa.int32()),
+            ],
+            ["begin", "end", "source", "source_begin"],
+        )
         return [
             pa.array(words.counts, pa.int64()),
             pa.array(sums(gone, words.rows), pa.int64()),
             join_words(words, ~gone),
+            list_array(factors, np.bincount(row[match], minlength=rows.num_rows)),
         ]
 
     joined = keyed.join(repeats, [key, part], "left")
-    return with_columns_from_text(joined, text, cut, "n_words long, n_removed long, kept_text string").drop(
-        key, part, found
-    )
+    added = f"n_words long, n_removed long, kept_text string, factors {_FACTORS}"
+    return with_columns_from_text(joined, text, cut, added).drop(key, part, found)

@@ -24,7 +24,8 @@ from eventlens.llm.licenses import find_licenses
 from eventlens.llm.mixing import count_words, in_mixed_order, mix_sources, rotating_weights
 from eventlens.llm.near_duplicates import block_similarities, near_duplicates, similarities, without_near_duplicates
 from eventlens.llm.quality import apply_quality_rules, fit_line_model
-from eventlens.llm.repeats import remove_repeats
+from eventlens.llm.repeats import parse, remove_repeats
+from eventlens.llm.text import covered
 from eventlens.llm.token_counts import PieceCounter, Vocabulary, count_tokens
 from eventlens.llm.token_files import WordIds, read_token_files, write_token_files
 from eventlens.llm.urls import judge_urls
@@ -162,6 +163,43 @@ def test_removed_repeats_equal_a_search_for_every_window(documents, nothing, row
     assert remove_repeats(nothing).count() == 0
 
 
+def test_factors_name_the_passages_they_copy(spark):
+    a, b = prose(21, 400).split(), prose(22, 200).split()
+    loop = ("round and round it goes " * 60).split()
+    texts = {
+        1: a,
+        2: b,
+        # Two long copies that touch, then one too short to count.
+        3: [*a[50:300], *b[20:120], "new", *a[10:59]],
+        # Copies of copies, with edges elsewhere; every text has its own surroundings.
+        **{i: [f"own{i}", *a[100 + i : 250 + i], f"end{i}"] for i in range(4, 40)},
+        40: loop,
+        41: ["x", *loop[:130]],
+    }
+    rows = [(i, "  ".join(words)) for i, words in texts.items()]
+    found = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    for doc_id, row in found.items():
+        for x in row.factors:
+            copied = texts[x.source][x.source_begin : x.source_begin + x.end - x.begin]
+            assert x.source < doc_id and x.end - x.begin >= 50 and texts[doc_id][x.begin : x.end] == copied
+        assert row.n_removed == len({i for x in row.factors for i in range(x.begin, x.end)})
+    assert [(x.begin, x.end, x.source, x.source_begin) for x in found[3].factors] == [(0, 250, 1, 50), (250, 350, 2, 20)]
+    assert all(found[i].n_removed == 150 for i in range(4, 40)) and found[41].n_removed == 130
+    assert found[1].factors == found[2].factors == found[40].factors == []
+
+
+def test_the_parse_covers_all_matches_with_few_factors():
+    draw = np.random.default_rng(1)
+    for _ in range(300):
+        begins = draw.integers(0, 60, draw.integers(0, 12))
+        ends, origins = begins + draw.integers(3, 12, len(begins)), draw.integers(0, 4, len(begins))
+        low, high, match = parse(begins, ends, origins)
+        assert (covered(low, high, 80) == covered(begins, ends, 80)).all()
+        assert (np.diff(low) > 0).all() and (np.diff(high) > 0).all() and (low[2:] > high[:-2]).all()
+        for a, b, origin in zip(low, high, origins[match]):
+            assert covered(begins[origins == origin], ends[origins == origin], 80)[a:b].all()
+
+
 def test_quality_counts_and_verdicts(spark, documents, nothing, rows):
     labels = [(100 + i, i % 2) for i in range(40)] + [(None, 1), (3, None)]
     junk = "\n".join(["ka## to$$ su%% mi** " * 4] * 3)
