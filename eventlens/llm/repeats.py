@@ -44,8 +44,13 @@ from eventlens.llm.text import (
     words_of,
 )
 
-# Tasks over which the rows of one block, anchor or window are dealt.
+# Tasks over which the rows of a frequent block, anchor or window are dealt.
 SPREAD = 64
+# A key is frequent if it has more than one in so many rows, so there are never more such keys.
+FREQUENT_KEYS = 10_000
+
+# The bits of a place that hold the word number.
+_WORD = 2**32 - 1
 
 _BLOCKS = "anchor long, block long, id long, part int, start int, windows int"
 _WINDOWS = "hash long, id long, part int, start int, block long, offset int"
@@ -100,44 +105,69 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
     return rows_from_text(texts, "text", expand, _WINDOWS)
 
 
-def _in_several_documents(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` more than one document has, with ``first``: its place in the first of them.
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per key: ``n`` rows, ``first_id`` and ``last_id`` of its documents, and its ``place`` in the first one.
 
-    Rows of one key are dealt to ``SPREAD`` tasks by their document. Each of
-    these parts is reduced to one row before the parts of a key meet.
+    ``place`` packs the text's hash and the word number into one long.
     """
-    dealt = rows.withColumn("deal", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
-    parts = dealt.groupBy(key, "deal").agg(F.min(F.struct("id", "part", "start")).alias("first"), F.max("id").alias("last"))
-    whole = parts.groupBy(key).agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first.id < last")
-    return dealt.join(parts.select(key, "deal").join(whole.drop("last"), key), [key, "deal"]).drop("deal")
+    place = F.shiftleft(F.col("part").cast("long"), 32).bitwiseOR(F.col("start").cast("long"))
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+        F.min_by(place, "id").alias("place"),
+    )
+
+
+def _with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with the ``totals`` of their key; the rows of a frequent key are dealt to ``SPREAD`` tasks."""
+    everything = totals.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") * FREQUENT_KEYS > everything
+    marked = F.broadcast(totals.where(frequent).select(key, F.lit(SPREAD).alias("deals")))
+    deal = F.when(F.col("deals").isNotNull(), F.pmod(F.xxhash64("id", "start"), F.lit(SPREAD))).otherwise(0).cast("int")
+    deals = F.explode(F.sequence(F.lit(0), F.when(frequent, SPREAD - 1).otherwise(0)))
+    dealt = rows.join(marked, key, "left").withColumn("deal", deal).drop("deals")
+    return dealt.join(totals.withColumn("deal", deals).drop("n"), [key, "deal"]).drop("deal")
 
 
 def _matches(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """Stretches of each text that an earlier document has too: ``begin``, ``end``, and the ``source`` they start at."""
-    blocks = stored(_in_several_documents(_blocks(texts, window, gram), "anchor").drop("first"), "shared_blocks")
+    """Stretches of each text that an earlier document, ``source``, has too.
+
+    ``shift`` is the place there of the stretch's first word, less ``begin``.
+    """
+    several = "first_id < last_id"
+    blocks = _blocks(texts, window, gram)
+    # Most anchors occur in one document only; their blocks cannot be repeats.
+    anchors = stored(_totals(blocks, "anchor").where(several).select("anchor", "n"), "shared_anchors")
+    blocks = stored(_with_totals(blocks, anchors, "anchor"), "shared_blocks")
+
+    versions = stored(_totals(blocks, "anchor", "block", "windows"), "block_versions")
     copies = (
-        _in_several_documents(blocks, "block")
-        .where("first.id < id")
-        .selectExpr("id", "part", "start AS begin", f"start + windows + {window - 1} AS end", "first AS source")
+        _with_totals(blocks, versions.where(several).select("block", "n", "first_id", "place"), "block")
+        .where("first_id < id")
+        .selectExpr("id", "part", "start AS begin", f"start + windows + {window - 1} AS end", "first_id AS source", "place - start AS shift")
     )
 
-    versions = blocks.groupBy("anchor", "block").agg(F.min(F.struct("id", "part", "start", "windows")).alias("at"))
+    firsts = versions.selectExpr(
+        "anchor", "block", "windows", "first_id AS id", "int(shiftright(place, 32)) AS part", f"int(place & {_WORD}) AS start"
+    )
+    edged = stored(_totals(firsts, "anchor").where(several).select("anchor", "n"), "edge_anchors")
     listed = (
-        _in_several_documents(versions.select("anchor", "block", "at.*"), "anchor")
+        _with_totals(firsts, edged, "anchor")
         .groupBy("id", "part")
         .agg(F.collect_list(F.struct("start", "windows", "block")).alias("blocks"))
     )
     windows = stored(_windows(texts.join(listed, ["id", "part"]), window), "block_windows")
+    known = stored(_totals(windows, "hash").where(several).select("hash", "n", "first_id", "place"), "shared_windows")
     # Windows less than their own length apart that continue the same place are one stretch.
     stretches = (
-        _in_several_documents(windows, "hash")
-        .where("first.id < id")
-        .withColumn("origin", F.expr(f"struct(first.id, first.part, first.start - offset, offset div {window})"))
-        .groupBy("block", "id", "origin")
-        .agg(F.min(F.struct("offset", "first")).alias("low"), F.max("offset").alias("high"))
+        _with_totals(windows, known, "hash")
+        .where("first_id < id")
+        .groupBy("block", "id", "first_id", F.expr("place - offset").alias("shift"), F.expr(f"offset div {window}").alias("near"))
+        .agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
     )
     edges = blocks.join(stretches, ["block", "id"]).selectExpr(
-        "id", "part", "start + low.offset AS begin", f"start + high + {window} AS end", "low.first AS source"
+        "id", "part", "start + low AS begin", f"start + high + {window} AS end", "first_id AS source", "shift - start AS shift"
     )
     return copies.union(edges)
 
@@ -194,7 +224,8 @@ def remove_repeats(
     and compared as they are. ``kept_text`` joins the other words by single
     spaces; repeats are judged on the original texts, not on what is left.
     ``factors`` lists the removed passages by their words, from 0: each equals the
-    words from ``source_begin`` on of the document with id ``source``.
+    words from ``source_begin`` on of the document with id ``source``. Where that
+    document has the words several times, this is any one of the places.
 
     NULL and empty texts have no words. A document without an id counts as the
     last one. Rows that share an id are never repeats of each other. Columns of
@@ -208,7 +239,7 @@ def remove_repeats(
     repeats = (
         _matches(texts, window, gram)
         .groupBy("id", "part")
-        .agg(F.collect_set(F.struct("begin", "end", "source")).alias(found))
+        .agg(F.collect_set(F.struct("begin", "end", "source", "shift")).alias(found))
         .select(F.col("id").alias(key), F.col("part").alias(part), found)
     )
 
@@ -216,11 +247,8 @@ def remove_repeats(
         words = words_of(rows.column(text), SPACED)
         listed = rows.column(found)
         row = np.repeat(np.arange(rows.num_rows), listed.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        begins, ends, source = (listed.flatten().field(i) for i in range(3))
-        begins, ends = begins.to_numpy(), ends.to_numpy()
-        ids, parts, starts = (source.field(i).to_numpy() for i in range(3))
-        keys = np.stack([row, ids, parts, starts - begins])
-        origins = np.unique(keys, axis=1, return_inverse=True)[1].reshape(-1)
+        begins, ends, source, shift = (listed.flatten().field(i).to_numpy() for i in range(4))
+        origins = np.unique(np.stack([row, source, shift]), axis=1, return_inverse=True)[1].reshape(-1)
         low, high, match = parse(begins + words.rows[row], ends + words.rows[row], origins)
         gone = covered(low, high, len(words.hashes))
         first = words.rows[row[match]]
@@ -228,8 +256,8 @@ def remove_repeats(
             [
                 pa.array(low - first, pa.int32()),
                 pa.array(high - first, pa.int32()),
-                pa.array(ids[match], pa.int64()),
-                pa.array(starts[match], pa.int32()),
+                pa.array(source[match], pa.int64()),
+                pa.array((shift + begins)[match] & _WORD, pa.int32()),
             ],
             ["begin", "end", "source", "source_begin"],
         )
