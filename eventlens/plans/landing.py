@@ -18,7 +18,7 @@ from eventlens.operators.sensors import HOLD_S, temperature_alerts
 from eventlens.plans.ads import ad_click_outputs
 from eventlens.plans.common import fail_if_rejected, feed, output_for, prepare, write_and_read
 from eventlens.plans.orders import write_by_status
-from eventlens.sources.landed import INGEST_RULES, feed_lines, parse_feed_lines
+from eventlens.sources.landed import INGEST_RULES, feed_lines, parse_feed_lines, rejected_lines
 from eventlens.sources.sinks import write_table
 from eventlens.sources.tables import read_feed
 
@@ -49,15 +49,12 @@ def run_landing_ingest_job(spark: SparkSession, input_path: str, output: str, *,
     """
     prepare(spark)
     landed = _landed(spark, input_path)
-    parsed = {name: parse_feed_lines(feed_lines(landed, name), name) for name in INGEST_RULES}
-    all_rejects = None
-    for _, rejects in parsed.values():
-        all_rejects = rejects if all_rejects is None else all_rejects.unionByName(rejects)
+    all_rejects = rejected_lines(landed)
     if strict:
         fail_if_rejected(all_rejects, "landed feeds")
     report = []
-    for name, (typed, _) in parsed.items():
-        write_table(typed, f"{output}/{name}")
+    for name in INGEST_RULES:
+        write_table(parse_feed_lines(feed_lines(landed, name), name)[0], f"{output}/{name}")
         report.append(
             spark.read.parquet(f"{output}/{name}").agg(F.count(F.lit(1)).alias("lines")).select(
                 F.lit(name).alias("feed"), F.lit("loaded").alias("outcome"), "lines"

@@ -10,6 +10,7 @@ to the rejects table, with file name, line number and feed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -81,8 +82,17 @@ def _read_field(fields: Column, rule: FieldRule, trimmed: bool) -> Column:
     return text
 
 
-def _numeric(rule: IngestRule) -> list[str]:
-    return [f.name for f in rule.fields if f.kind in ("bigint", "int", "double")]
+def _fields(rule: IngestRule) -> Column:
+    return split_fields(F.col("line") if rule.trimmed else strip_one_cr(F.col("line")), ",")
+
+
+def _reject_reason(fields: Column, rule: IngestRule) -> Column:
+    """Why a line cannot be loaded; NULL if it can."""
+    reason = F.when(F.size(fields) < rule.min_fields, F.lit("too_few_fields"))
+    for field in rule.fields:
+        if field.kind in ("bigint", "int", "double"):
+            reason = reason.when(_read_field(fields, field, rule.trimmed).isNull(), F.lit("bad_number"))
+    return reason
 
 
 def parse_feed_lines(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
@@ -92,28 +102,20 @@ def parse_feed_lines(lines: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]
     ``feed, file_name, line_no, line, reason``. Lines written twice load twice.
     """
     rule = INGEST_RULES[feed]
-    body = F.col("line") if rule.trimmed else strip_one_cr(F.col("line"))
-    parsed = lines.select("file_name", "line_no", "line", split_fields(body, ",").alias("_f"))
-    enough = F.size("_f") >= rule.min_fields
-    typed_cols = [
-        F.when(enough, _read_field(F.col("_f"), f, rule.trimmed)).alias(f.name) for f in rule.fields
-    ]
-    parsed = parsed.select("file_name", "line_no", "line", enough.alias("_enough"), *typed_cols)
-    ok = F.col("_enough")
-    for name in _numeric(rule):
-        ok = ok & F.col(name).isNotNull()
-    parsed = parsed.withColumn("_ok", ok)
-    typed = parsed.where("_ok").select("file_name", "line_no", *[f.name for f in rule.fields])
-    rejects = parsed.where(~F.col("_ok")).select(
-        F.lit(feed).alias("feed"),
-        "file_name",
-        "line_no",
-        "line",
-        F.when(~F.col("_enough"), F.lit("too_few_fields"))
-        .otherwise(F.lit("bad_number"))
-        .alias("reason"),
+    split = lines.select("file_name", "line_no", _fields(rule).alias("_f"))
+    typed = split.where(_reject_reason(F.col("_f"), rule).isNull()).select(
+        "file_name", "line_no", *(_read_field(F.col("_f"), f, rule.trimmed).alias(f.name) for f in rule.fields)
     )
-    return typed, rejects
+    return typed, rejected_lines(lines.withColumn("feed", F.lit(feed)), [feed])
+
+
+def rejected_lines(landed: DataFrame, feeds: Iterable[str] = tuple(INGEST_RULES)) -> DataFrame:
+    """The lines of all ``feeds`` that cannot be loaded, with the reason, found in one scan."""
+    reason = F.lit(None)
+    for feed in feeds:
+        rule = INGEST_RULES[feed]
+        reason = F.when(F.col("feed") == feed, _reject_reason(_fields(rule), rule)).otherwise(reason)
+    return landed.select("feed", "file_name", "line_no", "line", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def feed_lines(landed: DataFrame, feed: str) -> DataFrame:
