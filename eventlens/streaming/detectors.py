@@ -201,7 +201,7 @@ def run_ad_click_stream(
     """Daily click cap with a blacklist side table, then passed clicks per province.
 
     Two chained queries: the first tags each click (exactly once, into
-    ``output/tagged``); the second streams the passed clicks from that table
+    ``output/tagged``, one folder per tag); the second streams the passed clicks from that table
     into per-province counts over 1-hour windows sliding by 5 s. A run that
     ends with its input also writes ``output/blacklist``, one row per (user,
     ad, day) over all runs so far; ``blacklist_table`` gives the same rows
@@ -221,7 +221,7 @@ def run_ad_click_stream(
         "ts",
     ).where(F.col("user_id").isNotNull() & F.col("advert_id").isNotNull())
     tagged = _apply(keyed, ClickCap(100, 8 * 3600), TAGGED, ["user_id", "advert_id", "day"])
-    _sink(tagged, f"{output}/tagged", f"{output}/_checkpoint_tagged", available_now)
+    _sink(tagged, f"{output}/tagged", f"{output}/_checkpoint_tagged", available_now, partition_by="tag")
     if available_now:
         write_table(blacklist_table(spark, output), f"{output}/blacklist")
 
@@ -250,7 +250,11 @@ def run_ad_click_stream(
 
 
 def blacklist_table(spark: SparkSession, output: str) -> DataFrame:
-    """The blacklist side table of ``run_ad_click_stream``: (user, ad, day) -> flagged time."""
+    """The blacklist side table of ``run_ad_click_stream``: (user, ad, day) -> flagged time.
+
+    Current at any moment of a running stream. It reads the files of blacklisted
+    clicks and none of the others.
+    """
     tagged = read_sink(spark, f"{output}/tagged", TAGGED)
     return (
         tagged.where(F.col("tag") == "blacklisted")
