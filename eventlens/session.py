@@ -16,10 +16,11 @@ RECOMMENDED_CONF = {
 }
 
 # State store of the streaming jobs; transformWithStateInPandas needs RocksDB.
-STATE_STORE_CONF = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
+# With changelogs a micro-batch saves what it changed, not its whole state.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def apply_conf(spark: SparkSession) -> None:

@@ -13,6 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.session import STATE_STORE_CONF, apply_conf
 from eventlens.sources.tables import FEED_SCHEMAS, ORDER_COLS
 
+# ``max_files`` for a stored feed: all its files are there at once, so the first
+# micro-batch takes them all. One by one they would come in the order of their
+# modification times, which need not be the stored one, and rows would be left out as late.
+WHOLE_FEED = None
 
 
 def ship_processors() -> None:
@@ -33,7 +37,8 @@ def configure(spark: SparkSession) -> None:
     """UTC, adaptive execution, and the RocksDB state store that
     ``transformWithStateInPandas`` needs (set before a query first starts)."""
     apply_conf(spark)
-    spark.conf.set(*STATE_STORE_CONF)
+    for key, value in STATE_STORE_CONF.items():
+        spark.conf.set(key, value)
     ship_processors()
 
 

@@ -21,6 +21,7 @@ from eventlens.functions.text import trim_blanks
 from eventlens.operators.orders import order_outcomes
 from eventlens.sources.sinks import write_table
 from eventlens.streaming.common import (
+    WHOLE_FEED,
     behind,
     configure,
     ensure_folder,
@@ -265,29 +266,41 @@ def blacklist_table(spark: SparkSession, output: str) -> DataFrame:
 
 def login_failure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consecutive-failure stream over a data folder's login feed."""
-    return run_login_failure_stream(spark, feed_path(data_dir, "login_events"), run_location(spark, "login_failure_stream"))
+    return run_login_failure_stream(
+        spark, feed_path(data_dir, "login_events"), run_location(spark, "login_failure_stream"), max_files=WHOLE_FEED
+    )
 
 
 def login_fail_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login-burst stream over a data folder's login feed."""
-    return run_login_fail_bursts_stream(spark, feed_path(data_dir, "login_events"), run_location(spark, "login_fail_bursts_stream"))
+    return run_login_fail_bursts_stream(
+        spark, feed_path(data_dir, "login_events"), run_location(spark, "login_fail_bursts_stream"), max_files=WHOLE_FEED
+    )
 
 
 def temperature_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rising-temperature stream over a data folder's sensor feed."""
-    return run_temperature_alert_stream(spark, feed_path(data_dir, "sensor_readings"), run_location(spark, "temperature_alert_stream"))
+    return run_temperature_alert_stream(
+        spark, feed_path(data_dir, "sensor_readings"), run_location(spark, "temperature_alert_stream"), max_files=WHOLE_FEED
+    )
 
 
 def order_pattern_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The create-then-pay stream over a data folder's order feed."""
-    return run_order_pattern_stream(spark, feed_path(data_dir, "order_events"), run_location(spark, "order_pattern_stream"))
+    return run_order_pattern_stream(
+        spark, feed_path(data_dir, "order_events"), run_location(spark, "order_pattern_stream"), max_files=WHOLE_FEED
+    )
 
 
 def order_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order reconciliation stream (one-hour grace) over a data folder's order feed."""
-    return run_order_state_stream(spark, feed_path(data_dir, "order_events"), run_location(spark, "order_state_stream"))
+    return run_order_state_stream(
+        spark, feed_path(data_dir, "order_events"), run_location(spark, "order_state_stream"), max_files=WHOLE_FEED
+    )
 
 
 def ad_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click-cap stream and its province counts over a data folder's click feed."""
-    return run_ad_click_stream(spark, feed_path(data_dir, "ad_clicks"), run_location(spark, "ad_click_stream"))
+    return run_ad_click_stream(
+        spark, feed_path(data_dir, "ad_clicks"), run_location(spark, "ad_click_stream"), max_files=WHOLE_FEED
+    )

@@ -2,11 +2,13 @@
 
 State is Spark's own, per key: a user, a sensor, an order. Rows of a key may
 arrive out of order, within the watermark delay, and spread over micro-batches.
-``OrderedProcessor`` keeps them in map state, by minute, until the watermark has
+``OrderedProcessor`` keeps them in state until the watermark has
 passed their second -- no on-time row can then still come before them -- and
 applies them in (event time, stored order), with the detector's own deadlines
 interleaved. One timer per key wakes it for its next waiting row or deadline,
 so a micro-batch touches only keys with new rows or with something due.
+Each access to state has its cost, so a key's few waiting rows lie in one value
+with the rest of its state; only those of a busy key are spread over a map, by minute.
 
 Event times are whole epoch seconds; the watermark is in milliseconds.
 This module imports only pyspark: it is shipped to Python workers by value.
@@ -28,6 +30,8 @@ MINUTE = "minute LONG"
 WAITING = "events ARRAY<STRUCT<t: LONG, f: STRING, r: LONG, kind: STRING, v: DOUBLE>>"
 # Rows of a key taken from a batch at once.
 PIECE = 10_000
+# Waiting rows of a key that are kept in one value.
+FEW = 1_000
 
 
 class Event(NamedTuple):
@@ -39,7 +43,7 @@ class Event(NamedTuple):
 
 
 class OrderedProcessor(StatefulProcessor):
-    """Let rows wait in map state, then run ``step`` on them in order behind the watermark.
+    """Let rows wait in state, then run ``step`` on them in order behind the watermark.
 
     Rows are ``t, f, r, kind, v`` (time in s, stored order, payload). Subclasses
     define ``STATE`` (the columns of a key's state) and ``OUTPUT`` column names,
@@ -55,49 +59,49 @@ class OrderedProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.waiting = handle.getMapState("waiting", MINUTE, WAITING)
-        self.state = handle.getValueState("state", f"due LONG, {self.STATE}")
+        self.state = handle.getValueState("state", f"due LONG, spread BOOLEAN, {WAITING}, {self.STATE}")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         if key[0] is None:
             return
-        known = self.state.get()
-        new = known is None
+        due, spread, few, *st = self.state.get() or (None, False, [], *self.initial())
+        few = _plain(few)
         first = None
         while piece := list(islice(rows, PIECE)):
-            minutes = defaultdict(list)
-            for row in piece:
-                minutes[row.t // 60].append((row.t, row.f, row.r, row.kind, row.v))
-                first = row.t if first is None else min(first, row.t)
-            for minute, events in minutes.items():
-                self.waiting.updateValue((minute,), (events if new else [*self._waiting(minute), *events],))
-            new = False
-        if first is not None and (known is None or first * 1000 < known[0]):
-            if known is not None:
-                self.handle.deleteTimer(known[0])
-            self.handle.registerTimer(first * 1000)
-            self.state.update((first * 1000, *(self.initial() if known is None else known[1:])))
+            few += [(row.t, row.f, row.r, row.kind, row.v) for row in piece]
+            first = min(row.t for row in piece) if first is None else min(first, *(row.t for row in piece))
+            if spread or len(few) > FEW:
+                self._spread(few, empty=not spread)
+                spread, few = True, []
+        if first is None:
+            return
+        if due is None or first * 1000 < due:
+            if due is not None:
+                self.handle.deleteTimer(due)
+            due = first * 1000
+            self.handle.registerTimer(due)
+        self.state.update((due, spread, few, *st))
         yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         watermark = timerValues.getCurrentWatermarkInMs()
-        st = list(self.state.get()[1:])
+        _, spread, few, *st = self.state.get()
         left = None
-        for minute in sorted(minute for (minute,) in self.waiting.keys()):
+        for minute in sorted(minute for (minute,) in self.waiting.keys()) if spread else ():
             if minute * 60_000 >= watermark:
                 left = minute * 60_000
                 break
-            events = sorted(self._waiting(minute), key=lambda event: event[:3])
-            later = [event for event in events if event[0] * 1000 >= watermark]
-            out: list[tuple] = []
-            for t, _, _, kind, v in events[: len(events) - len(later)]:
-                self.step(key, st, Event(t, kind, v), out)
+            out, later = self._passed(key, st, self._waiting(minute), watermark)
             yield from self._rows(out)
             if later:
                 self.waiting.updateValue((minute,), (later,))
                 left = later[0][0] * 1000
                 break
             self.waiting.removeKey((minute,))
-        out = []
+        spread = left is not None
+        out, few = self._passed(key, st, _plain(few), watermark)
+        if few:
+            left = few[0][0] * 1000
         self.on_watermark(key, st, watermark, out)
         yield from self._rows(out)
         due = min((at for at in (left, None if self.empty(st) else self.deadline(st)) if at is not None), default=None)
@@ -106,12 +110,28 @@ class OrderedProcessor(StatefulProcessor):
             return
         if due is not None:
             self.handle.registerTimer(due)
-        self.state.update((due if due is not None else NEVER, *st))
+        self.state.update((due if due is not None else NEVER, spread, few, *st))
+
+    def _passed(self, key, st: list, events: list[tuple], watermark: int) -> tuple[list[tuple], list[tuple]]:
+        """Apply the events behind the watermark: what was found, and the events that still wait."""
+        events.sort(key=lambda event: event[:3])
+        later = [event for event in events if event[0] * 1000 >= watermark]
+        out: list[tuple] = []
+        for t, _, _, kind, v in events[: len(events) - len(later)]:
+            self.step(key, st, Event(t, kind, v), out)
+        return out, later
+
+    def _spread(self, events: list[tuple], *, empty: bool) -> None:
+        """Add events to the map, which may be known to be empty."""
+        minutes = defaultdict(list)
+        for event in events:
+            minutes[event[0] // 60].append(event)
+        for minute, new in minutes.items():
+            self.waiting.updateValue((minute,), (new if empty else [*self._waiting(minute), *new],))
 
     def _waiting(self, minute: int) -> list[tuple]:
         stored = self.waiting.getValue((minute,))
-        # Nested rows can be read from state but not written back, plain tuples can.
-        return [tuple(event) for event in stored[0]] if stored else []
+        return _plain(stored[0]) if stored else []
 
     def _rows(self, found: list[tuple]) -> Iterator[Row]:
         return (Row(**dict(zip(self.OUTPUT, values))) for values in found)
@@ -120,6 +140,11 @@ class OrderedProcessor(StatefulProcessor):
         pass
 
 
+def _plain(events) -> list[tuple]:
+    """Nested rows can be read from state but not written back, plain tuples can."""
+    return [tuple(event) for event in events]
+
+
 # Due time of a key that waits for nothing but new rows.
 NEVER = 2**62
 

@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eventlens.operators import logins, orders, sensors, traffic
@@ -29,7 +30,7 @@ from eventlens.plans.landing import run_landing_ingest_job
 from eventlens.sources.tables import FEED_SCHEMAS, read_feed
 from eventlens.streaming import detectors, ingest, windows
 from eventlens.streaming.common import configure, dropped_by_watermark
-from eventlens.streaming.processors import ClickCap, CreateThenPay
+from eventlens.streaming.processors import ClickCap, CreateThenPay, FailPairs
 from eventlens.streaming.sliding import PaneWindowCounter
 from tests.conftest import data_root
 
@@ -412,3 +413,42 @@ def test_clicks_of_a_busy_key_pass_by_and_the_first_ones_count():
     assert tags["passed"] == [0, 1] and tags["blacklisted"] == [2] and len(tags["dropped"]) == 997
     assert most < 10
     counter.count.update.assert_called_once_with((1001,))
+
+
+def test_a_stored_feed_loses_no_rows_when_its_files_are_not_dated_in_order(spark, tmp_path):
+    files = [[(user, "10.0.0.1", "fail", T0 + 3600 * part + i) for user in (1, 2) for i in (0, 1)] for part in range(3)]
+    land_rows(f"{tmp_path}/login_events.parquet", "login_events", files)
+    for part in range(3):
+        os.utime(f"{tmp_path}/login_events.parquet/part-{part:03d}.parquet", (1_700_000_000 - part, 1_700_000_000 - part))
+    # Later than all others, so that the last pairs are complete.
+    end = pa.table({"user_id": [3], "ip": ["10.0.0.1"], "event_type": ["ok"], "epoch_s": [T0 + 20_000]})
+    pq.write_table(end, f"{tmp_path}/login_events.parquet/part-003.parquet")
+    found = detectors.login_failure_stream(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, logins.fail_pairs(read_feed(spark, f"{tmp_path}/login_events.parquet", "login_events", stored_order=True)).collect()))
+    assert found.count() == 6
+
+
+def test_rows_of_a_busy_key_wait_in_the_map_and_are_applied_in_order(monkeypatch):
+    monkeypatch.setattr("eventlens.streaming.processors.FEW", 3)
+    stored, values = {}, []
+    handle = MagicMock()
+    minutes, state = handle.getMapState.return_value, handle.getValueState.return_value
+    minutes.keys.side_effect = lambda: list(stored)
+    minutes.getValue.side_effect = stored.get
+    minutes.updateValue.side_effect = stored.__setitem__
+    minutes.removeKey.side_effect = stored.pop
+    state.get.side_effect = lambda: values[-1] if values else None
+    state.update.side_effect = values.append
+    state.clear.side_effect = values.clear
+    pairs, now = FailPairs(2), MagicMock()
+    pairs.init(handle)
+    times = [300, 181, 60, 180, 61, 301]
+    rows = [Row(t=t, f="a", r=i, kind="fail", v=None) for i, t in enumerate(times)]
+    assert list(pairs.handleInputRows((7,), iter(rows[:2]), now)) == [] and not stored
+    assert list(pairs.handleInputRows((7,), iter(rows[2:]), now)) == []
+    assert sorted(stored) == [(1,), (3,), (5,)] and values[-1][0] == 60_000
+    now.getCurrentWatermarkInMs.return_value = 181_000
+    assert [tuple(x) for x in pairs.handleExpiredTimer((7,), now, None)] == [(7, 60, 61)]
+    now.getCurrentWatermarkInMs.return_value = 400_000
+    assert [tuple(x) for x in pairs.handleExpiredTimer((7,), now, None)] == [(7, 180, 181), (7, 300, 301)]
+    assert not stored and not values
