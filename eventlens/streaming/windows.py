@@ -9,6 +9,7 @@ from eventlens.catalog import feed_path
 from eventlens.session import run_location
 from eventlens.sources.access_log import parse_access_log
 from eventlens.streaming.common import (
+    WHOLE_FEED,
     batch_folder_writer,
     behind,
     configure,
@@ -186,19 +187,27 @@ def run_hot_pages_stream(
 
 def page_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly page-view stream over a data folder's behaviour feed."""
-    return run_page_view_stream(spark, feed_path(data_dir, "user_behavior"), run_location(spark, "page_view_stream"))
+    return run_page_view_stream(
+        spark, feed_path(data_dir, "user_behavior"), run_location(spark, "page_view_stream"), max_files=WHOLE_FEED
+    )
 
 
 def unique_visitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact hourly visitor stream over a data folder's behaviour feed."""
-    return run_unique_visitor_stream(spark, feed_path(data_dir, "user_behavior"), run_location(spark, "unique_visitor_stream"))
+    return run_unique_visitor_stream(
+        spark, feed_path(data_dir, "user_behavior"), run_location(spark, "unique_visitor_stream"), max_files=WHOLE_FEED
+    )
 
 
 def app_marketing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-day sliding marketing stream over a data folder's marketing feed."""
-    return run_app_marketing_stream(spark, feed_path(data_dir, "market_events"), run_location(spark, "app_marketing_stream"))
+    return run_app_marketing_stream(
+        spark, feed_path(data_dir, "market_events"), run_location(spark, "app_marketing_stream"), max_files=WHOLE_FEED
+    )
 
 
 def hot_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot-pages stream over a data folder's access log."""
-    return run_hot_pages_stream(spark, feed_path(data_dir, "access_log"), run_location(spark, "hot_pages_stream"))
+    return run_hot_pages_stream(
+        spark, feed_path(data_dir, "access_log"), run_location(spark, "hot_pages_stream"), max_files=WHOLE_FEED
+    )
