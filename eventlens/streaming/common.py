@@ -27,9 +27,9 @@ def ship_processors() -> None:
     """
     from pyspark import cloudpickle
 
-    from eventlens.streaming import processors, sliding
+    from eventlens.streaming import buckets, processors, sliding
 
-    for module in (sliding, processors):
+    for module in (sliding, processors, buckets):
         cloudpickle.register_pickle_by_value(module)
 
 

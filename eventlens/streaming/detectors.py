@@ -2,9 +2,15 @@
 
 Each job reads its feed as a stream in stored order, sets the feed's
 watermark, and applies a per-key rule (user, sensor, order, or user-ad-day)
-with ``transformWithState`` in event-time mode, grouped by the key itself. Rows with a NULL key still pass through, so they
+in event-time mode. Rows with a NULL key still pass through, so they
 move the watermark as in the feed's time declaration; the processors ignore
 them.
+
+``buckets`` says how state is grouped, and is fixed for the life of a checkpoint.
+None keeps one state per key: a micro-batch then touches only keys with new rows
+or something due, which suits a running stream with many idle keys. A number
+keeps that many hash buckets of keys: this suits micro-batches that bring rows for
+many keys, as a stored feed does.
 """
 
 from __future__ import annotations
@@ -20,6 +26,7 @@ from eventlens.session import run_location
 from eventlens.functions.text import trim_blanks
 from eventlens.operators.orders import order_outcomes
 from eventlens.sources.sinks import write_table
+from eventlens.streaming.buckets import OrderedBuckets
 from eventlens.streaming.common import (
     WHOLE_FEED,
     behind,
@@ -57,7 +64,17 @@ def _ordered_input(df: DataFrame, key: str, kind, value, delay: str) -> DataFram
     )
 
 
-def _apply(df: DataFrame, processor, output: str, keys: Sequence[str] = ("k",)) -> DataFrame:
+def _apply(df: DataFrame, processor, output: str, keys: Sequence[str] = ("k",), buckets: int | None = None) -> DataFrame:
+    if buckets is not None:
+        key_type = df.schema["k"].dataType.simpleString()
+        return df.select(
+            F.pmod(F.hash("k"), F.lit(buckets)).alias("bucket"),
+            F.coalesce("k", F.lit(0).cast(key_type)).alias("k"),
+            F.col("k").isNotNull().alias("known"),
+            *("t", "f", "r", "kind", "v", "ts"),
+        ).groupBy("bucket").transformWithStateInPandas(
+            statefulProcessor=OrderedBuckets(processor, key_type), outputStructType=output, outputMode="Append", timeMode="EventTime"
+        )
     return df.groupBy(*keys).transformWithState(
         statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode="EventTime"
     )
@@ -82,11 +99,12 @@ def _login_stream(spark, input_path, max_files):
 
 
 def run_login_failure_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Two consecutive failures under 2 s, in event-time order, tolerating 3 s of disorder."""
     configure(spark)
-    alerts = _apply(_login_stream(spark, input_path, max_files), FailPairs(2), "user_id LONG, first_s LONG, last_s LONG")
+    alerts = _apply(_login_stream(spark, input_path, max_files), FailPairs(2), "user_id LONG, first_s LONG, last_s LONG", buckets=buckets)
     rows = alerts.select("user_id", F.timestamp_seconds("first_s").alias("first_fail_ts"), F.timestamp_seconds("last_s").alias("last_fail_ts"))
     late = _sink(rows, f"{output}/alerts", f"{output}/_checkpoint", available_now)
     if available_now:
@@ -95,7 +113,8 @@ def run_login_failure_stream(
 
 
 def run_login_fail_bursts_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Bursts of 2+ failures within 2 s of the first, one deadline per burst."""
     configure(spark)
@@ -103,6 +122,7 @@ def run_login_fail_bursts_stream(
         _login_stream(spark, input_path, max_files),
         FailBursts(2, 2),
         "user_id LONG, first_s LONG, last_s LONG, fail_count LONG",
+        buckets=buckets,
     )
     rows = bursts.select(
         "user_id",
@@ -115,14 +135,15 @@ def run_login_fail_bursts_stream(
 
 
 def run_temperature_alert_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rises not undone within a 1 s hold, tolerating 1 s of disorder."""
     configure(spark)
     readings = read_stream(spark, input_path, "sensor_readings", max_files_per_trigger=max_files)
     readings = readings.withColumn("sensor_id", trim_blanks(F.col("sensor_id"))).where(F.col("temperature").isNotNull())
     ordered = _ordered_input(readings, "sensor_id", F.lit("reading"), F.col("temperature"), behind(1))
-    alerts = _apply(ordered, TemperatureRises(1, 1), "sensor_id STRING, rise_s LONG, alert_s LONG")
+    alerts = _apply(ordered, TemperatureRises(1, 1), "sensor_id STRING, rise_s LONG, alert_s LONG", buckets=buckets)
     rows = alerts.select(
         "sensor_id", F.timestamp_seconds("rise_s").alias("rise_ts"), F.timestamp_seconds("alert_s").alias("alert_ts")
     )
@@ -136,7 +157,8 @@ def _order_stream(spark, input_path, max_files):
 
 
 def run_order_pattern_stream(
-    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Creates matched to the next pay within 15 min; timeouts at their deadline.
 
@@ -147,6 +169,7 @@ def run_order_pattern_stream(
         _order_stream(spark, input_path, max_files),
         CreateThenPay(900),
         "order_id LONG, status STRING, create_s LONG, pay_s LONG, deadline_s LONG",
+        buckets=buckets,
     )
     rows = matched.select(
         "order_id",
@@ -168,6 +191,7 @@ def run_order_state_stream(
     grace_s: int = 3600,
     max_files: int | None = 1,
     available_now: bool = True,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Order reconciliation with a finite grace; ``paid`` and each other status under its own label."""
     configure(spark)
@@ -175,6 +199,7 @@ def run_order_state_stream(
         _order_stream(spark, input_path, max_files),
         Reconcile(900, grace_s),
         "order_id LONG, status STRING, create_s LONG, pay_s LONG",
+        buckets=buckets,
     )
     rows = settled.select(
         "order_id",
@@ -267,14 +292,16 @@ def blacklist_table(spark: SparkSession, output: str) -> DataFrame:
 def login_failure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consecutive-failure stream over a data folder's login feed."""
     return run_login_failure_stream(
-        spark, feed_path(data_dir, "login_events"), run_location(spark, "login_failure_stream"), max_files=WHOLE_FEED
+        spark, feed_path(data_dir, "login_events"), run_location(spark, "login_failure_stream"), max_files=WHOLE_FEED,
+        buckets=DEFAULT_BUCKETS,
     )
 
 
 def login_fail_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The login-burst stream over a data folder's login feed."""
     return run_login_fail_bursts_stream(
-        spark, feed_path(data_dir, "login_events"), run_location(spark, "login_fail_bursts_stream"), max_files=WHOLE_FEED
+        spark, feed_path(data_dir, "login_events"), run_location(spark, "login_fail_bursts_stream"), max_files=WHOLE_FEED,
+        buckets=DEFAULT_BUCKETS,
     )
 
 
