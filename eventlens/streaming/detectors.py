@@ -315,7 +315,8 @@ def temperature_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_pattern_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The create-then-pay stream over a data folder's order feed."""
     return run_order_pattern_stream(
-        spark, feed_path(data_dir, "order_events"), run_location(spark, "order_pattern_stream"), max_files=WHOLE_FEED
+        spark, feed_path(data_dir, "order_events"), run_location(spark, "order_pattern_stream"), max_files=WHOLE_FEED,
+        buckets=DEFAULT_BUCKETS,
     )
 
 
