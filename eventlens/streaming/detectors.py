@@ -308,7 +308,8 @@ def login_fail_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rising-temperature stream over a data folder's sensor feed."""
     return run_temperature_alert_stream(
-        spark, feed_path(data_dir, "sensor_readings"), run_location(spark, "temperature_alert_stream"), max_files=WHOLE_FEED
+        spark, feed_path(data_dir, "sensor_readings"), run_location(spark, "temperature_alert_stream"), max_files=WHOLE_FEED,
+        buckets=DEFAULT_BUCKETS,
     )
 
 

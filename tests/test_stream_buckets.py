@@ -9,13 +9,14 @@ import pytest
 
 from eventlens.streaming import detectors
 from eventlens.streaming.buckets import OrderedBuckets
-from eventlens.streaming.processors import CreateThenPay, FailBursts
+from eventlens.streaming.processors import CreateThenPay, FailBursts, TemperatureRises
 from tests.test_streaming import replay
 
 
 @pytest.mark.parametrize("feed, run", [
     ("login_events", detectors.run_login_fail_bursts_stream),
     ("order_events", detectors.run_order_pattern_stream),
+    ("sensor_readings", detectors.run_temperature_alert_stream),
     ("login_events", detectors.run_login_failure_stream),
 ])
 def test_buckets_give_the_rows_of_single_keys(spark, feed, run):
@@ -50,6 +51,7 @@ class State:
 @pytest.mark.parametrize("rule, kinds", [
     (FailBursts(2, 2), ["fail", "fail"]),
     (CreateThenPay(900), ["create", "pay"]),
+    (TemperatureRises(1, 1), ["reading", "reading"]),
 ])
 def test_accesses_to_state_do_not_grow_with_the_keys(rule, kinds):
     used = []
