@@ -324,7 +324,8 @@ def order_pattern_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order reconciliation stream (one-hour grace) over a data folder's order feed."""
     return run_order_state_stream(
-        spark, feed_path(data_dir, "order_events"), run_location(spark, "order_state_stream"), max_files=WHOLE_FEED
+        spark, feed_path(data_dir, "order_events"), run_location(spark, "order_state_stream"), max_files=WHOLE_FEED,
+        buckets=DEFAULT_BUCKETS,
     )
 
 

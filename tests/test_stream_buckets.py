@@ -9,7 +9,7 @@ import pytest
 
 from eventlens.streaming import detectors
 from eventlens.streaming.buckets import OrderedBuckets
-from eventlens.streaming.processors import CreateThenPay, FailBursts, TemperatureRises
+from eventlens.streaming.processors import CreateThenPay, FailBursts, Reconcile, TemperatureRises
 from tests.test_streaming import replay
 
 
@@ -17,6 +17,7 @@ from tests.test_streaming import replay
     ("login_events", detectors.run_login_fail_bursts_stream),
     ("order_events", detectors.run_order_pattern_stream),
     ("sensor_readings", detectors.run_temperature_alert_stream),
+    ("order_events", detectors.run_order_state_stream),
     ("login_events", detectors.run_login_failure_stream),
 ])
 def test_buckets_give_the_rows_of_single_keys(spark, feed, run):
@@ -52,6 +53,7 @@ class State:
     (FailBursts(2, 2), ["fail", "fail"]),
     (CreateThenPay(900), ["create", "pay"]),
     (TemperatureRises(1, 1), ["reading", "reading"]),
+    (Reconcile(900, 3600), ["create", "pay"]),
 ])
 def test_accesses_to_state_do_not_grow_with_the_keys(rule, kinds):
     used = []
