@@ -30,7 +30,9 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 # decides which state group a key's panes live in.
 DEFAULT_BUCKETS = 256
 
-PANES = "key STRING, pane LONG, n LONG"
+# Each entry holds many panes, as every entry costs its own write. Keys are few, so they are numbered.
+PANES = "names ARRAY<STRING>, key ARRAY<LONG>, pane ARRAY<LONG>, n ARRAY<LONG>"
+PANES_IN_ENTRY = 50_000
 MARK = "emitted LONG, timer LONG"
 OUTPUT = "key STRING, first_end LONG, last_end LONG, count LONG"
 
@@ -45,44 +47,31 @@ def window_runs(panes: pd.DataFrame, size: int, slide: int, lo: int, hi: int) ->
         return pd.DataFrame({"key": [], "first_end": [], "last_end": [], "count": []}).astype(
             {"key": object, "first_end": "int64", "last_end": "int64", "count": "int64"}
         )
-    adds = pd.DataFrame({"key": panes["key"], "at": panes["pane"], "d": panes["n"]})
-    subs = pd.DataFrame({"key": panes["key"], "at": panes["pane"] + size, "d": -panes["n"]})
-    ch = pd.concat([adds, subs]).groupby(["key", "at"], as_index=False, sort=True)["d"].sum()
-    ch = ch[ch["d"] != 0]
-    ch["count"] = ch.groupby("key")["d"].cumsum()
-    ch["next"] = ch.groupby("key")["at"].shift(-1)
-    runs = ch[ch["count"] > 0].copy()
-    first = np.maximum(runs["at"].to_numpy(dtype="int64"), lo)
-    last = np.minimum(runs["next"].to_numpy(dtype="int64") - slide, hi)
-    keep = last >= first
+    codes, names = pd.factorize(panes["key"])
+    pane, n = (panes[name].to_numpy(dtype="int64") for name in ("pane", "n"))
+    key, at, change = np.tile(codes, 2), np.concatenate([pane, pane + size]), np.concatenate([n, -n])
+    order = np.lexsort((at, key))
+    key, at, change = key[order], at[order], change[order]
+    new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (at[1:] != at[:-1])])
+    key, at, change = key[new], at[new], np.add.reduceat(change, new)
+    key, at, change = (values[change != 0] for values in (key, at, change))
+    # The changes of a key add up to 0, so one running sum serves all keys.
+    count = np.cumsum(change)
+    first = np.maximum(at, lo)
+    last = np.minimum(np.r_[at[1:], 0] - slide, hi)
+    keep = (count > 0) & (last >= first)
     return pd.DataFrame(
         {
-            "key": runs["key"].to_numpy()[keep],
+            "key": np.asarray(names, dtype=object)[key[keep]],
             "first_end": first[keep],
             "last_end": last[keep],
-            "count": runs["count"].to_numpy(dtype="int64")[keep],
+            "count": count[keep],
         }
     )
 
 
-def window_counts(panes: pd.DataFrame, size: int, slide: int, lo: int, hi: int) -> pd.DataFrame:
-    """Counts of every window end in ``[lo, hi]`` with at least one event: ``key, window_end, count``."""
-    runs = window_runs(panes, size, slide, lo, hi)
-    first = runs["first_end"].to_numpy(dtype="int64")
-    last = runs["last_end"].to_numpy(dtype="int64")
-    keys = runs["key"].to_numpy()
-    counts = runs["count"].to_numpy(dtype="int64")
-    lengths = (last - first) // slide + 1
-    total = int(lengths.sum())
-    starts = np.repeat(first, lengths)
-    offsets = np.arange(total, dtype="int64") - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return pd.DataFrame(
-        {
-            "key": np.repeat(keys, lengths),
-            "window_end": starts + offsets * slide,
-            "count": np.repeat(counts, lengths),
-        }
-    )
+def _summed(panes: pd.DataFrame) -> pd.DataFrame:
+    return panes.groupby(["key", "pane"], as_index=False, sort=False)["n"].sum()
 
 
 class PaneWindowCounter(StatefulProcessor):
@@ -93,8 +82,8 @@ class PaneWindowCounter(StatefulProcessor):
     ``counted`` false only move the watermark.
     """
 
-    def __init__(self, size: int, slide: int, unit_ms: int, top_n: int | None = None):
-        self.size, self.slide, self.unit_ms, self.top_n = size, slide, unit_ms, top_n
+    def __init__(self, size: int, slide: int, unit_ms: int):
+        self.size, self.slide, self.unit_ms = size, slide, unit_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -102,29 +91,27 @@ class PaneWindowCounter(StatefulProcessor):
         self.mark = handle.getValueState("mark", MARK)
 
     def _load(self) -> pd.DataFrame:
-        rows = list(self.panes.get()) if self.panes.exists() else []
-        return pd.DataFrame(rows, columns=["key", "pane", "n"]).astype({"pane": "int64", "n": "int64"})
+        entries = self.panes.get() if self.panes.exists() else ()
+        panes = [
+            pd.DataFrame({"key": np.array(names, dtype=object)[key], "pane": pane, "n": n}) for names, key, pane, n in entries
+        ]
+        return pd.concat(panes, ignore_index=True) if panes else pd.DataFrame({"key": [], "pane": [], "n": []}).astype(
+            {"key": object, "pane": "int64", "n": "int64"}
+        )
+
+    def _entries(self, panes: pd.DataFrame) -> Iterator[tuple]:
+        for start in range(0, len(panes), PANES_IN_ENTRY):
+            part = panes.iloc[start : start + PANES_IN_ENTRY]
+            key, names = pd.factorize(part["key"])
+            yield list(names), key.tolist(), part["pane"].tolist(), part["n"].tolist()
 
     def _flush(self, panes: pd.DataFrame, watermark_ms: int) -> Iterator[pd.DataFrame]:
         emitted, timer = self.mark.get() if self.mark.exists() else (None, None)
         wm = watermark_ms // self.unit_ms if watermark_ms >= 0 else -1
         hi = wm - wm % self.slide  # largest window end at or below the watermark
         lo = -(2**62) if emitted is None else emitted + self.slide
-        if self.top_n:
-            # The global top N of a window end is among the top N of each
-            # bucket (ties by key, in code-point order, which is UTF-8 byte order).
-            ends = window_counts(panes, self.size, self.slide, lo, hi)
-            ends = (
-                ends.sort_values(["window_end", "count", "key"], ascending=[True, False, True], kind="mergesort")
-                .groupby("window_end", sort=False)
-                .head(self.top_n)
-            )
-            out = pd.DataFrame(
-                {"key": ends["key"], "first_end": ends["window_end"], "last_end": ends["window_end"], "count": ends["count"]}
-            )
-        else:
-            # Runs of equal counts; Spark expands them to one row per window.
-            out = window_runs(panes, self.size, self.slide, lo, hi)
+        # Runs of equal counts; Spark expands them to one row per window.
+        out = window_runs(panes, self.size, self.slide, lo, hi)
         if len(out):
             yield out
         if emitted is None or hi > emitted:
@@ -132,7 +119,7 @@ class PaneWindowCounter(StatefulProcessor):
         panes = panes[panes["pane"] + self.size - self.slide > emitted]
         self.panes.clear()
         if len(panes):
-            self.panes.put(list(panes.itertuples(index=False, name=None)))
+            self.panes.put(list(self._entries(panes)))
         if timer is not None:
             self.handle.deleteTimer(timer)
             timer = None
@@ -143,14 +130,18 @@ class PaneWindowCounter(StatefulProcessor):
         self.mark.update((emitted, timer))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        panes = self._load()
+        panes, fresh = self._load(), []
         # Piece by piece, so memory holds pane counts and not all rows of a busy key.
         for piece in rows:
             counted = piece[piece["counted"]]
             if len(counted):
                 t = counted["t"].astype("int64")
-                fresh = pd.DataFrame({"key": counted["key"], "pane": t - t % self.slide + self.slide, "n": 1})
-                panes = pd.concat([panes, fresh]).groupby(["key", "pane"], as_index=False)["n"].sum()
+                fresh.append(_summed(pd.DataFrame({"key": counted["key"], "pane": t - t % self.slide + self.slide, "n": 1})))
+            # Adding up is left until as many panes came as are known, so that it stays in proportion.
+            if sum(map(len, fresh)) > len(panes):
+                panes, fresh = _summed(pd.concat([panes, *fresh])), []
+        if fresh:
+            panes = _summed(pd.concat([panes, *fresh]))
         yield from self._flush(panes, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -163,7 +154,7 @@ class PaneWindowCounter(StatefulProcessor):
         pass
 
 
-def stream_sliding_counts(
+def stream_count_runs(
     events: DataFrame,
     key: Column,
     t: Column,
@@ -174,14 +165,12 @@ def stream_sliding_counts(
     slide: int,
     unit_ms: int,
     buckets: int = DEFAULT_BUCKETS,
-    top_n: int | None = None,
 ) -> DataFrame:
-    """``key, window_end, count`` (``window_end`` in the time unit) for a watermarked stream.
+    """Runs of window ends with one count, ``key, first_end, last_end, count``, for a watermarked stream.
 
     ``event_time`` is the watermarked timestamp column; it is kept so that
     rows behind the watermark are dropped (and reported) before counting.
-    With ``top_n``, each bucket emits only its ``top_n`` keys per window end:
-    enough for an exact top ``top_n`` over all keys downstream.
+    All runs of a micro-batch cover the same window ends: those it closes.
     """
     keyed = events.select(
         F.pmod(F.hash(key), F.lit(buckets)).alias("bucket"),
@@ -190,13 +179,17 @@ def stream_sliding_counts(
         F.coalesce(counted, F.lit(False)).alias("counted"),
         F.col(event_time),
     )
-    runs = keyed.groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=PaneWindowCounter(size, slide, unit_ms, top_n),
+    return keyed.groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=PaneWindowCounter(size, slide, unit_ms),
         outputStructType=OUTPUT,
         outputMode="Append",
         timeMode="EventTime",
     )
-    return runs.select(
+
+
+def stream_sliding_counts(events: DataFrame, key: Column, t: Column, counted: Column, *, slide: int, **options) -> DataFrame:
+    """``key, window_end, count`` (``window_end`` in the time unit): the runs of ``stream_count_runs``, one row per window."""
+    return stream_count_runs(events, key, t, counted, slide=slide, **options).select(
         "key", F.explode(F.sequence("first_end", "last_end", F.lit(slide).cast("bigint"))).alias("window_end"), "count"
     )
 

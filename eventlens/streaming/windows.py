@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.catalog import feed_path
+from eventlens.operators.ranking import top_n_sliding
 from eventlens.session import run_location
 from eventlens.sources.access_log import parse_access_log
 from eventlens.streaming.common import (
@@ -21,7 +22,7 @@ from eventlens.streaming.common import (
     run,
     write_report,
 )
-from eventlens.streaming.sliding import DEFAULT_BUCKETS, key_struct_json, stream_sliding_counts
+from eventlens.streaming.sliding import DEFAULT_BUCKETS, key_struct_json, stream_count_runs, stream_sliding_counts
 
 HOURLY = "window_start TIMESTAMP, window_end TIMESTAMP, count BIGINT"
 HOURLY_UV = "window_start TIMESTAMP, window_end TIMESTAMP, uv BIGINT"
@@ -128,12 +129,8 @@ def run_app_marketing_stream(
     )
 
 
-def _rank_batch(batch: DataFrame) -> DataFrame:
-    w = Window.partitionBy("window_end").orderBy(F.col("count").desc(), F.col("url").asc())
-    ranked = batch.select("window_end", "url", "count", F.row_number().over(w).alias("rank"))
-    return ranked.where(F.col("rank") <= 3).select(
-        F.timestamp_seconds("window_end").alias("window_end"), F.col("rank").cast("int").alias("rank"), "url", "count"
-    )
+def _rank_batch(runs: DataFrame) -> DataFrame:
+    return top_n_sliding(runs, "url", 3, 5).select(F.timestamp_seconds("_end").alias("window_end"), "rank", "url", "count")
 
 
 def run_hot_pages_stream(
@@ -148,10 +145,9 @@ def run_hot_pages_stream(
     """Top 3 URLs per 10-minute window sliding by 5 s, tolerating 1 s of disorder.
 
     Two queries over the same lines: one appends rejected lines as they
-    arrive; the other keeps per-URL pane counts, each key bucket emits its
-    top 3 URLs of every window end it closes, and each micro-batch ranks
-    those candidates (all of a window end's rows close together) and writes
-    them to ``output/ranked/batch_id=<n>``.
+    arrive; the other keeps per-URL pane counts and emits them as runs of window
+    ends with one count. Each micro-batch ranks the runs of the window ends it closes,
+    as the batch job does, and writes the ranking to ``output/ranked/batch_id=<n>``.
     """
     configure(spark)
 
@@ -164,7 +160,7 @@ def run_hot_pages_stream(
 
     parsed, _ = parse_access_log(lines())
     parsed = parsed.withWatermark("ts", behind(1))
-    counts = stream_sliding_counts(
+    runs = stream_count_runs(
         parsed,
         F.col("url"),
         F.unix_seconds("ts"),
@@ -174,9 +170,8 @@ def run_hot_pages_stream(
         slide=5,
         unit_ms=1000,
         buckets=buckets,
-        top_n=3,
     ).withColumnRenamed("key", "url")
-    writer = counts.writeStream.foreachBatch(batch_folder_writer(f"{output}/ranked", transform=_rank_batch))
+    writer = runs.writeStream.foreachBatch(batch_folder_writer(f"{output}/ranked", transform=_rank_batch))
     late = run(writer, f"{output}/_checkpoint", available_now=available_now)
     if available_now:
         write_report(spark, f"{output}/report", {"late_lines_dropped": late})

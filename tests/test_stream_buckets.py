@@ -10,6 +10,7 @@ import pytest
 from eventlens.streaming import detectors
 from eventlens.streaming.buckets import OrderedBuckets
 from eventlens.streaming.processors import CreateThenPay, FailBursts, Reconcile, TemperatureRises
+from eventlens.streaming.sliding import PaneWindowCounter
 from tests.test_streaming import replay
 
 
@@ -71,3 +72,30 @@ def test_accesses_to_state_do_not_grow_with_the_keys(rule, kinds):
         assert len(found) == keys and not state.map
         used.append(state.used)
     assert used[0] == used[1] < 20
+
+
+def test_panes_are_saved_many_at_a_time():
+    state, now = MagicMock(), MagicMock()
+    state.getListState.return_value.exists.return_value = state.getValueState.return_value.exists.return_value = False
+    counter = PaneWindowCounter(600, 5, 1000)
+    counter.init(state)
+    now.getCurrentWatermarkInMs.return_value = 0
+    rows = pd.DataFrame({"key": ["a", "b"] * 1000, "t": range(5000, 7000), "counted": True})
+    assert list(counter.handleInputRows(None, iter([rows]), now)) == []
+    (saved,) = counter.panes.put.call_args.args
+    assert len(saved) == 1 and sum(saved[0][3]) == 2000
+    counter.panes.exists.return_value, counter.panes.get.return_value = True, iter(saved)
+    now.getCurrentWatermarkInMs.return_value = 10_000_000
+    (runs,) = counter.handleExpiredTimer(None, now, None)
+    counts = sum(runs["count"] * ((runs["last_end"] - runs["first_end"]) // 5 + 1))
+    assert counts == 2000 * 120
+
+
+def test_a_page_is_emitted_as_runs_and_not_once_per_window():
+    state, now = MagicMock(), MagicMock()
+    state.getListState.return_value.exists.return_value = state.getValueState.return_value.exists.return_value = False
+    counter = PaneWindowCounter(600, 5, 1000)
+    counter.init(state)
+    now.getCurrentWatermarkInMs.return_value = 10_000_000
+    (runs,) = counter.handleInputRows(None, iter([pd.DataFrame({"key": ["/a"], "t": [1002], "counted": True})]), now)
+    assert runs.values.tolist() == [["/a", 1005, 1600, 1]]
