@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from datetime import date
 
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -138,3 +139,69 @@ class OrderedBuckets(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+class ClickCapBuckets(StatefulProcessor):
+    """The rule of ``ClickCap`` for all (user, ad) pairs of a bucket and day.
+
+    Clicks come in pieces. Of each pair at most ``cap + 1`` clicks are held, the
+    earliest ones by (time, stored order); the others are dropped as they pass.
+    The pairs' counts are forgotten at the end of the day.
+    """
+
+    PAIR = ["user_id", "advert_id"]
+
+    def __init__(self, cap: int = 100, offset_s: int = 8 * 3600):
+        self.cap, self.offset_s = cap, offset_s
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.counts = handle.getValueState("counts", "user_id ARRAY<LONG>, advert_id ARRAY<LONG>, n ARRAY<LONG>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        day = key[1]
+        known = self.counts.get()
+        before = pd.DataFrame(dict(zip([*self.PAIR, "before"], known or ([], [], []))), dtype="int64")
+        held, fresh, totals = None, [], before.rename(columns={"before": "n"})
+        for piece in rows:
+            fresh.append(piece)
+            # Sorting is left until as many clicks came as are held, so that it stays in proportion.
+            if sum(map(len, fresh)) >= max(HELD, 0 if held is None else len(held)):
+                held, totals, dropped = self._rank(held, fresh, before, totals)
+                fresh = []
+                yield from self._tagged(dropped, day, "dropped")
+        held, totals, dropped = self._rank(held, fresh, before, totals)
+        yield from self._tagged(dropped, day, "dropped")
+        yield from self._tagged(held[held["place"] < self.cap], day, "passed")
+        yield from self._tagged(held[held["place"] == self.cap], day, "blacklisted")
+        if known is None:
+            self.handle.registerTimer(self._day_end(day) * 1000)
+        self.counts.update(tuple(totals[name].tolist() for name in [*self.PAIR, "n"]))
+
+    def _rank(self, held, fresh: list, before: pd.DataFrame, totals: pd.DataFrame):
+        """Clicks that may still pass, the pairs' counts, and clicks that are over the cap whatever follows."""
+        if fresh:
+            new = pd.concat(fresh)
+            counted = new.groupby(self.PAIR, as_index=False).size().rename(columns={"size": "n"})
+            totals = pd.concat([totals, counted]).groupby(self.PAIR, as_index=False)["n"].sum()
+            new = new.merge(before, on=self.PAIR, how="left") if len(before) else new.assign(before=0)
+            held = new if held is None else pd.concat([held, new])
+        held = held.sort_values([*self.PAIR, "epoch_s", "f", "r"])
+        held["place"] = held.groupby(self.PAIR).cumcount() + held["before"].fillna(0).astype("int64")
+        over = held["place"] > self.cap
+        return held[~over], totals, held[over]
+
+    def _tagged(self, clicks: pd.DataFrame, day: date, tag: str) -> Iterator[pd.DataFrame]:
+        if len(clicks):
+            yield clicks[[*self.PAIR, "epoch_s", "province"]].assign(day=day, tag=tag)[
+                [*self.PAIR, "day", "epoch_s", "province", "tag"]
+            ]
+
+    def _day_end(self, day: date) -> int:
+        return ((day - date(1970, 1, 1)).days + 1) * 86400 - self.offset_s
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.counts.clear()
+        yield from ()
+
+    def close(self) -> None:
+        pass

@@ -26,7 +26,7 @@ from eventlens.session import run_location
 from eventlens.functions.text import trim_blanks
 from eventlens.operators.orders import order_outcomes
 from eventlens.sources.sinks import write_table
-from eventlens.streaming.buckets import OrderedBuckets
+from eventlens.streaming.buckets import ClickCapBuckets, OrderedBuckets
 from eventlens.streaming.common import (
     WHOLE_FEED,
     behind,
@@ -217,12 +217,15 @@ def run_order_state_stream(
     return order_outcomes(earliest, timeout_s=900, grace_s=grace_s)
 
 
+# Hash buckets of each day's click counts for a stored feed.
+CAP_BUCKETS = 64
+
 TAGGED = "user_id BIGINT, advert_id BIGINT, day DATE, epoch_s BIGINT, province STRING, tag STRING"
 
 
 def run_ad_click_stream(
     spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = DEFAULT_BUCKETS, cap_buckets: int | None = None,
 ) -> DataFrame:
     """Daily click cap with a blacklist side table, then passed clicks per province.
 
@@ -231,7 +234,8 @@ def run_ad_click_stream(
     into per-province counts over 1-hour windows sliding by 5 s. A run that
     ends with its input also writes ``output/blacklist``, one row per (user,
     ad, day) over all runs so far; ``blacklist_table`` gives the same rows
-    while a stream keeps running.
+    while a stream keeps running. ``cap_buckets`` is the number of hash buckets, in each day,
+    that the click counts are kept in; None keeps one state per (user, ad, day).
     """
     configure(spark)
     clicks = read_stream(spark, input_path, "ad_clicks", max_files_per_trigger=max_files)
@@ -246,7 +250,13 @@ def run_ad_click_stream(
         F.col("src_row").alias("r"),
         "ts",
     ).where(F.col("user_id").isNotNull() & F.col("advert_id").isNotNull())
-    tagged = _apply(keyed, ClickCap(100, 8 * 3600), TAGGED, ["user_id", "advert_id", "day"])
+    if cap_buckets is None:
+        tagged = _apply(keyed, ClickCap(100, 8 * 3600), TAGGED, ["user_id", "advert_id", "day"])
+    else:
+        bucket = F.pmod(F.hash("user_id", "advert_id"), F.lit(cap_buckets)).alias("bucket")
+        tagged = keyed.select("*", bucket).groupBy("bucket", "day").transformWithStateInPandas(
+            statefulProcessor=ClickCapBuckets(100, 8 * 3600), outputStructType=TAGGED, outputMode="Append", timeMode="EventTime"
+        )
     _sink(tagged, f"{output}/tagged", f"{output}/_checkpoint_tagged", available_now, partition_by="tag")
     if available_now:
         write_table(blacklist_table(spark, output), f"{output}/blacklist")
@@ -332,5 +342,6 @@ def order_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click-cap stream and its province counts over a data folder's click feed."""
     return run_ad_click_stream(
-        spark, feed_path(data_dir, "ad_clicks"), run_location(spark, "ad_click_stream"), max_files=WHOLE_FEED
+        spark, feed_path(data_dir, "ad_clicks"), run_location(spark, "ad_click_stream"), max_files=WHOLE_FEED,
+        cap_buckets=CAP_BUCKETS,
     )

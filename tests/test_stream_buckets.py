@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
 from unittest.mock import MagicMock
 
 import pandas as pd
 import pytest
 
 from eventlens.streaming import detectors
-from eventlens.streaming.buckets import OrderedBuckets
+from eventlens.streaming.buckets import ClickCapBuckets, OrderedBuckets
 from eventlens.streaming.processors import CreateThenPay, FailBursts, Reconcile, TemperatureRises
 from eventlens.streaming.sliding import PaneWindowCounter
 from tests.test_streaming import replay
@@ -74,6 +75,38 @@ def test_accesses_to_state_do_not_grow_with_the_keys(rule, kinds):
     assert used[0] == used[1] < 20
 
 
+def test_click_cap_counts_all_pairs_of_a_bucket_at_once(monkeypatch):
+    monkeypatch.setattr("eventlens.streaming.buckets.HELD", 10)
+    cap = ClickCapBuckets(cap=3)
+    cap.init(MagicMock())
+    # Pair (1, 1) has two clicks from before; pair (2, 1) is new and clicks in reverse order.
+    cap.counts.get.return_value = ([1], [1], [2])
+    clicks = [(1, 1, t, "a", t, "x") for t in range(30)] + [(2, 1, 100 - t, "a", t, None) for t in range(30)]
+    pieces = (
+        pd.DataFrame(clicks[i : i + 7], columns=["user_id", "advert_id", "epoch_s", "f", "r", "province"])
+        for i in range(0, len(clicks), 7)
+    )
+    found = pd.concat(cap.handleInputRows((0, date(2025, 6, 2)), pieces, None))
+    tags = found.groupby(["user_id", "tag"])["epoch_s"].apply(sorted).to_dict()
+    assert tags[1, "passed"] == [0] and tags[1, "blacklisted"] == [1] and len(tags[1, "dropped"]) == 28
+    assert tags[2, "passed"] == [71, 72, 73] and tags[2, "blacklisted"] == [74] and len(tags[2, "dropped"]) == 26
+    cap.counts.update.assert_called_once_with(([1, 2], [1, 1], [32, 30]))
+
+
+def test_click_cap_buckets_give_the_rows_of_single_pairs(spark):
+    def tagged(**options):
+        out = []
+
+        def run(spark, landing, output):
+            out.append(output)
+            return detectors.run_ad_click_stream(spark, landing, output, **options)
+
+        counts, _ = replay(spark, "ad_clicks", run)
+        return sorted(map(str, spark.read.parquet(f"{out[0]}/tagged").collect())), counts.count()
+
+    assert tagged(cap_buckets=4) == tagged()
+
+
 def test_panes_are_saved_many_at_a_time():
     state, now = MagicMock(), MagicMock()
     state.getListState.return_value.exists.return_value = state.getValueState.return_value.exists.return_value = False
