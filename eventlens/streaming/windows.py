@@ -22,7 +22,7 @@ from eventlens.streaming.common import (
     run,
     write_report,
 )
-from eventlens.streaming.sliding import DEFAULT_BUCKETS, key_struct_json, stream_count_runs, stream_sliding_counts
+from eventlens.streaming.sliding import DEFAULT_BUCKETS, key_struct_json, stream_count_runs
 
 HOURLY = "window_start TIMESTAMP, window_end TIMESTAMP, count BIGINT"
 HOURLY_UV = "window_start TIMESTAMP, window_end TIMESTAMP, uv BIGINT"
@@ -101,7 +101,7 @@ def run_app_marketing_stream(
     events = read_stream(spark, input_path, "market_events", max_files_per_trigger=max_files, stored_order=False)
     events = events.where(F.col("epoch_ms").isNotNull()).withColumn("ts", F.timestamp_millis("epoch_ms"))
     events = events.withWatermark("ts", "1 millisecond")
-    counts = stream_sliding_counts(
+    runs = stream_count_runs(
         events,
         key_struct_json(["channel", "behavior"]),
         F.col("epoch_ms"),
@@ -112,10 +112,12 @@ def run_app_marketing_stream(
         unit_ms=1,
         buckets=buckets,
     )
-    parsed = F.from_json("key", "channel STRING, behavior STRING")
-    rows = counts.select(
-        parsed["channel"].alias("channel"),
-        parsed["behavior"].alias("behavior"),
+    # Keys are parsed once per run, before it becomes one row per window.
+    parsed = runs.withColumn("parsed", F.from_json("key", "channel STRING, behavior STRING"))
+    window_ends = F.explode(F.sequence("first_end", "last_end", F.lit(5_000).cast("bigint"))).alias("window_end")
+    rows = parsed.select("parsed", window_ends, "count").select(
+        "parsed.channel",
+        "parsed.behavior",
         F.timestamp_millis(F.col("window_end") - F.lit(86_400_000)).alias("window_start"),
         F.timestamp_millis("window_end").alias("window_end"),
         "count",

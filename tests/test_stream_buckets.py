@@ -8,7 +8,7 @@ from unittest.mock import MagicMock
 import pandas as pd
 import pytest
 
-from eventlens.streaming import detectors
+from eventlens.streaming import detectors, sliding
 from eventlens.streaming.buckets import ClickCapBuckets, OrderedBuckets
 from eventlens.streaming.processors import CreateThenPay, FailBursts, Reconcile, TemperatureRises
 from eventlens.streaming.sliding import PaneWindowCounter
@@ -132,3 +132,16 @@ def test_a_page_is_emitted_as_runs_and_not_once_per_window():
     now.getCurrentWatermarkInMs.return_value = 10_000_000
     (runs,) = counter.handleInputRows(None, iter([pd.DataFrame({"key": ["/a"], "t": [1002], "counted": True})]), now)
     assert runs.values.tolist() == [["/a", 1005, 1600, 1]]
+
+
+def test_work_on_panes_stays_in_proportion_to_the_rows(monkeypatch):
+    summed = []
+    monkeypatch.setattr(sliding, "_summed", lambda panes, own=sliding._summed: summed.append(len(panes)) or own(panes))
+    state, now = MagicMock(), MagicMock()
+    state.getListState.return_value.exists.return_value = state.getValueState.return_value.exists.return_value = False
+    now.getCurrentWatermarkInMs.return_value = 0
+    counter = PaneWindowCounter(86_400_000, 5_000, 1)
+    counter.init(state)
+    pieces = (pd.DataFrame({"key": "a", "t": range(i * 500_000, (i + 1) * 500_000, 5_000), "counted": True}) for i in range(100))
+    assert list(counter.handleInputRows(None, pieces, now)) == []
+    assert sum(summed) < 5 * 10_000
