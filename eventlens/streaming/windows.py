@@ -66,18 +66,20 @@ def run_page_view_stream(
 def run_unique_visitor_stream(
     spark: SparkSession, input_path: str, output: str, *, max_files: int | None = 1, available_now: bool = True
 ) -> DataFrame:
-    """Exact hourly distinct viewers: (hour, user) pairs first, then pairs per hour.
+    """Exact hourly distinct viewers: the viewers of each hash bucket of users first, then their number per hour.
 
-    Two chained watermarked aggregations keep the count exact in append mode.
+    Two chained watermarked aggregations keep the count exact in append mode. A
+    bucket's viewers are one row of state, as every row costs its own access.
     """
     configure(spark)
     events = _behavior_stream(spark, input_path, max_files)
     viewed = (F.col("behavior") == "pv") & F.col("user_id").isNotNull()
-    per_user = events.groupBy(F.window("ts", "1 hour").alias("w"), "user_id").agg(
-        F.max(F.when(viewed, 1).otherwise(0)).alias("viewed")
+    bucket = F.pmod(F.hash("user_id"), F.lit(DEFAULT_BUCKETS)).alias("bucket")
+    per_bucket = events.groupBy(F.window("ts", "1 hour").alias("w"), bucket).agg(
+        F.size(F.collect_set(F.when(viewed, F.col("user_id")))).alias("viewed")
     )
     hourly = (
-        per_user.groupBy("w")
+        per_bucket.groupBy("w")
         .agg(F.sum("viewed").cast("bigint").alias("uv"))
         .where(F.col("uv") > 0)
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv")

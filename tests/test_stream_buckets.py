@@ -8,11 +8,11 @@ from unittest.mock import MagicMock
 import pandas as pd
 import pytest
 
-from eventlens.streaming import detectors, sliding
+from eventlens.streaming import detectors, sliding, windows
 from eventlens.streaming.buckets import ClickCapBuckets, OrderedBuckets
 from eventlens.streaming.processors import CreateThenPay, FailBursts, Reconcile, TemperatureRises
 from eventlens.streaming.sliding import PaneWindowCounter
-from tests.test_streaming import replay
+from tests.test_streaming import T0, land_rows, replay
 
 
 @pytest.mark.parametrize("feed, run", [
@@ -145,3 +145,18 @@ def test_work_on_panes_stays_in_proportion_to_the_rows(monkeypatch):
     pieces = (pd.DataFrame({"key": "a", "t": range(i * 500_000, (i + 1) * 500_000, 5_000), "counted": True}) for i in range(100))
     assert list(counter.handleInputRows(None, pieces, now)) == []
     assert sum(summed) < 5 * 10_000
+
+
+def test_visitors_of_an_hour_share_few_rows_of_state(spark, tmp_path, monkeypatch):
+    rows = []
+
+    def watch(query):
+        query.awaitTermination()
+        rows.extend(op["numRowsTotal"] for p in query.recentProgress for op in p["stateOperators"])
+        return 0
+
+    monkeypatch.setattr("eventlens.streaming.common.dropped_by_watermark", watch)
+    views = [(user, 1, 1, "pv", T0 + user % 3600) for user in range(5000)] * 2
+    land_rows(f"{tmp_path}/landing", "user_behavior", [views, [(1, 1, 1, "buy", T0 + 7200)]])
+    (hour,) = windows.run_unique_visitor_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out").collect()
+    assert hour.uv == 5000 and 0 < max(rows) < 1000
