@@ -10,6 +10,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.llm import queries, secret_scan
 from eventlens.llm.secret_scan import calibrate, find_secrets, fit_secret_model, free_stretches, rule_findings, slopes, start_network, windows
@@ -104,6 +105,37 @@ def test_no_model_without_findings(spark):
     assert fit_secret_model(table) is None and fit_secret_model(table.limit(0)) is None
 
 
+def test_secrets_of_any_document_are_learnt_from(spark):
+    ids = spark.range(25_000)
+    last = ids.orderBy(F.xxhash64("id").desc()).limit(60).withColumn("secret", F.concat(F.lit("key "), F.sha1(F.col("id").cast("string"))))
+    texts = ids.join(last, "id", "left").select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("internationalisation"), F.col("id") % 900, "secret").alias("text")
+    )
+    assert fit_secret_model(texts) is not None
+
+
+def test_groups_learn_one_model_in_any_order(spark, rows, monkeypatch):
+    monkeypatch.setattr(secret_scan, "GROUP_WINDOWS", 400)
+    documents = spark.createDataFrame(rows, "doc_id long, text string, secrets string")
+    model, again = fit_secret_model(documents), fit_secret_model(documents.repartition(5))
+    assert all(np.array_equal(a, b) for a, b in zip(model.network, again.network)) and model[1:] == again[1:]
+    draw = random.Random(3)
+    hidden = [(i, f"{prose(draw, 9)} {made_up(draw, '0123456789ABCDEF', 32)} {prose(draw, 9)}") for i in range(40)]
+    clean = [(i, prose(draw, 200)) for i in range(40, 80)]
+    found = {r.doc_id for r in find_secrets(spark.createDataFrame(hidden + clean, "doc_id long, text string"), model).collect() if r.secrets}
+    assert sum(i < 40 for i in found) >= 20 and sum(i >= 40 for i in found) <= 2
+
+
+def test_kinds_are_those_of_the_first_finding_that_touches():
+    draw = random.Random(5)
+    for _ in range(200):
+        found = sorted((a, draw.randrange(3), a + draw.randint(1, 30)) for a in (draw.randrange(100) for _ in range(draw.randrange(6))))
+        cuts = sorted(draw.sample(range(130), 8))
+        stretches = list(zip(cuts[::2], cuts[1::2]))
+        expected = [next((k for s, k, e in found if s < b and a < e), -1) for a, b in stretches]
+        assert secret_scan.touching_kinds(np.array(stretches), found).tolist() == expected
+
+
 def test_free_stretches_touch_no_finding():
     text = "aaaaaaaaaaaaaa password=bbbbbbbbbbbbbb cccccccccccccc-" + "0" * 20 + " dddddddddddddd"
     free = free_stretches(text, rule_findings(text))
