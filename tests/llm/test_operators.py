@@ -143,6 +143,27 @@ def test_remembered_words_are_bounded_in_bytes(monkeypatch):
     assert not encoder and encoder.held == 0
 
 
+def test_ids_of_words_are_those_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = WordIds(file.read())
+    # Texts made up of what begins and ends words, and of white space of all kinds.
+    parts = [*" \n\t\r.,;:!?)('\"-_|0", "  ", "\n\n", "\x0b", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u202f", "\u205f", "\u3000",
+             "a", "Word", "'s", "'ll", "é", "à", "ß", "²", "…", "“", "’", "语", "か", "、", "한", "ế", "🙂", "e\u0301", "\x00", "<|endoftext|>", "12"]
+    draw = random.Random(8)
+    texts = ["".join(draw.choices(parts, [6, 3] + [1] * (len(parts) - 2), k=draw.randrange(14))) for _ in range(30_000)]
+    for some in (texts[:10], texts[10:]):
+        expected = encoder.tokenizer.encode_batch(some, add_special_tokens=False)
+        wrong = [text for text, ids, whole in zip(some, encoder.encode(some), expected, strict=True) if ids.tolist() != whole.ids]
+        assert not wrong
+
+
+def test_words_are_remembered_without_what_follows_them():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = WordIds(file.read())
+    encoder.encode(["a cat, a cat. a cat\nis a cat"])
+    assert set(encoder) == {"a", " a", " cat", ",", ".", "\n", "is"}
+
+
 def test_removed_repeats_equal_a_search_for_every_window(documents, nothing, rows):
     last = 2**63
     first = {}
