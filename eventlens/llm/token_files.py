@@ -124,7 +124,7 @@ class WordIds(dict):
         starts = word_starts(data, offsets, self.marks)
         buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
-        different = words.dictionary.to_pylist()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn([word for word in different if word not in self])
         ids = pa.array([self[word] for word in different], pa.large_binary()).take(words.indices)
         _, ends, found = ids.buffers()
